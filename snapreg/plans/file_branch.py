@@ -19,7 +19,7 @@ from snapreg.functions.text import county_key, upper_status
 from snapreg.operators.dedup import first_per_key
 from snapreg.operators.summary import LICENSED, licensing_summary, order_summary
 from snapreg.plans.oracle_sql import WITH_CLEAN, rate_sql
-from snapreg.sources.sinks import write_csv
+from snapreg.sources.sinks import read_csv, write_csv
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
 
@@ -84,16 +84,15 @@ def county_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def write_file_branch(spark: SparkSession, root: str, out_dir: str,
                       run_ts: datetime | None = None) -> dict[str, str]:
-    """Write the clean rows and the summary as CSV files with headers.
+    """Write the clean rows and the summary as CSV tables with headers.
 
     Raises NoSnapshotError (a failed run) when no dump exists.  The clean
-    rows are written first and read back, so the summary does not repeat
-    the dedup.
+    rows are written once and read back, so the summary does not repeat
+    the dedup.  Each CSV replaces the previous one as a new version.
     """
     clean = newest_clean(spark, root, run_ts)
     clean_path = write_csv(clean, f"{out_dir.rstrip('/')}/facilities_clean")
-    written = (spark.read.options(header="true", escape='"')
-               .schema(clean.schema).csv(clean_path))
+    written = read_csv(spark, clean_path, schema=clean.schema)
     summary_path = write_csv(summarize_county_type(written), f"{out_dir.rstrip('/')}/county_summary")
     return {"facilities_clean": clean_path, "county_summary": summary_path}
 

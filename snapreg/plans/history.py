@@ -425,15 +425,6 @@ SELECT FACID AS facility_id, min(snapshot_date) AS first_seen, max(snapshot_date
 FROM r GROUP BY FACID
 """
 
-UPSERT_CURRENT_FACILITIES_SQL = f"""WITH {EARLIEST_BY_DATE.strip()}
-SELECT FACID AS facility_id, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
-       max(snapshot_date) = (SELECT max(snapshot_date) FROM facility_listing) AS is_active,
-       arg_max(FACNAME, snapshot_date) AS FACNAME, arg_max(COUNTY_NAME, snapshot_date) AS COUNTY_NAME,
-       arg_max(LICENSED_CERTIFIED, snapshot_date) AS LICENSED_CERTIFIED,
-       arg_max(CAPACITY, snapshot_date) AS CAPACITY, arg_max(NPI, snapshot_date) AS NPI
-FROM dedup_d GROUP BY FACID
-"""
-
 NORMALIZE_COUNTY_SQL = f"""
 SELECT COUNTY_NAME AS raw_value, trim(lower(COUNTY_NAME), ' ') AS county,
        regexp_replace(lower(COUNTY_NAME), '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g') AS county_strict,

@@ -1,14 +1,23 @@
 """Writers for result tables.
 
-CSV output is a directory of part files with a header, quoting like the
-common CSV dialect: quotes are doubled, nothing is trimmed and an empty
-string stays an empty quoted field.  Tables are written as Parquet; a job
-that replaces a table writes it whole with mode('overwrite').
+A table is a folder of versions: replacing it writes a new version folder
+(named so that name order is write order) and readers take the newest one
+whose write committed.  Nothing is ever deleted or overwritten, so a stopped
+write cannot damage the version before it.
+
+CSV output is a folder of part files with a header, quoting like the common
+CSV dialect: quotes are doubled, nothing is trimmed and an empty string
+stays an empty quoted field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapreg.sources import store
 
 CSV_OPTIONS = {
     "header": "true",
@@ -28,22 +37,42 @@ CSV_READ_OPTIONS = {
 }
 
 
+def new_version(path: str) -> str:
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{path.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder of a table, or None."""
+    versions = [d for d in store.complete_batches(spark, path) if d.rstrip("/").rsplit("/", 1)[-1].startswith("v-")]
+    return versions[-1] if versions else None
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Replace a Parquet table's schema and rows with a new version; returns its folder."""
+    folder = new_version(path)
+    df.write.parquet(folder)
+    return folder
+
+
+def read_table_version(spark: SparkSession, path: str) -> DataFrame:
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.parquet(folder)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Replace the CSV at ``path`` (a directory of parts) with ``df``."""
+    """Replace the CSV table at ``path`` with ``df`` as a new version folder."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
+    folder = new_version(path)
+    out.write.options(**CSV_OPTIONS).csv(folder)
+    return folder
 
 
-def read_csv(spark, path: str, multi_line: bool = False, schema=None) -> DataFrame:
-    """Read a CSV written by write_csv (or any landed CSV) as text columns."""
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False, schema=None) -> DataFrame:
+    """Read a CSV folder (or any landed CSV) as text columns."""
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
-
-
-def replace_table(df: DataFrame, path: str) -> str:
-    """Replace a Parquet table's schema and rows."""
-    df.write.mode("overwrite").parquet(path)
-    return path
