@@ -1,0 +1,75 @@
+"""Streaming runs that keep compact per-batch partial aggregates.
+
+A file stream of dump lines is processed with Structured Streaming; each
+micro-batch is reduced to small partial tables (counts per copy and
+county, one row per id and copy, ...) written with ``foreachBatch`` under
+a folder named by the batch id.  The stream's checkpoint records which
+files each batch read, so after a restart a batch is either skipped or
+replayed with the same files; a replayed batch writes a second copy under
+the same batch id, and readers keep exactly one committed copy per batch
+id.  Nothing is lost and nothing counts twice.
+
+Final answers combine the partials with ordinary batch aggregates, which
+makes them independent of the order in which lines arrived.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapreg.sources import store
+from snapreg.sources.tables import FACILITY_LISTING
+
+_BATCH = re.compile(r"/b(\d{12})-[0-9a-f]+$")
+
+Partial = Callable[[DataFrame], DataFrame]
+
+
+def stream_source_path(root: str, name: str = FACILITY_LISTING) -> str:
+    """A glob naming exactly the landed table, whether it is a file or a folder."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def listing_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """facility_listing read as a stream of its files."""
+    schema = spark.read.parquet(f"{root.rstrip('/')}/{FACILITY_LISTING}.parquet").schema
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(root))
+
+
+def run_partials(stream: DataFrame, partials: dict[str, Partial], work: str, query_name: str | None = None) -> None:
+    """Drain the stream once (availableNow), writing each partial per batch."""
+    work = work.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, fn in partials.items():
+                fn(batch).write.parquet(f"{work}/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        finally:
+            batch.unpersist()
+
+    writer = (stream.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", f"{work}/_checkpoint")
+              .trigger(availableNow=True))
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer.start().awaitTermination()
+
+
+def read_partial(spark: SparkSession, work: str, name: str, schema: str) -> DataFrame:
+    """Union of one committed copy per batch id of a partial table."""
+    chosen: dict[str, str] = {}
+    for folder in store.complete_batches(spark, f"{work.rstrip('/')}/{name}"):
+        m = _BATCH.search(folder.rstrip("/"))
+        if m and m.group(1) not in chosen:
+            chosen[m.group(1)] = folder
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[chosen[k] for k in sorted(chosen)])
