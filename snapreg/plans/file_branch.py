@@ -18,7 +18,7 @@ from snapreg.functions.numbers import parse_decimal, rate_pct
 from snapreg.functions.text import county_key, upper_status
 from snapreg.operators.dedup import first_per_key
 from snapreg.operators.summary import LICENSED, licensing_summary, order_summary
-from snapreg.plans.oracle_sql import WITH_CLEAN, rate_sql
+from snapreg.plans.oracle_sql import NEWEST_COPY, WITH_CLEAN, parse_decimal_sql, rate_sql
 from snapreg.sources.sinks import read_csv, write_csv
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
@@ -303,3 +303,27 @@ SELECT substr(zip_code, 1, 5) AS zip5, list_sort(list_distinct(list(county))) AS
 FROM clean WHERE county IS NOT NULL AND zip_code IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT county) >= 2
 """
+
+QUARANTINE_ROWS_SQL = f"""WITH {NEWEST_COPY.strip()},
+r AS (SELECT *, row_number() OVER (PARTITION BY FACID ORDER BY line_no) AS rn,
+             {parse_decimal_sql('CAPACITY', 'DOUBLE')} AS cap FROM newest),
+f AS (SELECT line_no, FACID AS facility_id, list_filter([
+        CASE WHEN FACID IS NULL THEN 'null_id' END,
+        CASE WHEN FACID IS NOT NULL AND rn > 1 THEN 'duplicate_id' END,
+        CASE WHEN FACNAME IS NULL THEN 'null_name' END,
+        CASE WHEN COUNTY_NAME IS NULL THEN 'null_county' END,
+        CASE WHEN trim(lower(COUNTY_NAME), ' ') = '' THEN 'blank_county' END,
+        CASE WHEN LICENSED_CERTIFIED IS NULL THEN 'null_status' END,
+        CASE WHEN CAPACITY IS NOT NULL AND (cap IS NULL OR cap < 0) THEN 'bad_capacity' END],
+        lambda x: x IS NOT NULL) AS reasons FROM r)
+SELECT * FROM f WHERE len(reasons) > 0
+"""
+
+DUPLICATE_IDS_REPORT_SQL = f"""WITH {NEWEST_COPY.strip()}
+SELECT FACID AS facility_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT (FACNAME, FAC_TYPE_CODE, COUNTY_NAME, ZIP, CITY, ADDRESS, LICENSED_CERTIFIED, CAPACITY,
+                            CONTACT_PHONE_NUMBER, COUNTY_CODE, DISTRICT_NAME, NPI, LICENSE_NUMBER,
+                            LICENSE_EXPIRATION_DATE, LATITUDE, LONGITUDE)) AS BIGINT) AS versions,
+       min(line_no) AS first_line_no
+FROM newest WHERE FACID IS NOT NULL GROUP BY FACID HAVING count(*) > 1
+"""

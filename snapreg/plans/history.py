@@ -18,7 +18,7 @@ from snapreg.operators.dedup import first_per_key
 from snapreg.operators.joins import localize_if_small
 from snapreg.operators.summary import licensing_summary
 from snapreg.sources.snapshots import copy_manifest, earliest_copies, newest_dump, two_newest_dates
-from snapreg.plans.oracle_sql import EARLIEST_COPIES, WS_CLASS, parse_decimal_sql, rate_sql
+from snapreg.plans.oracle_sql import EARLIEST_COPIES, NEWEST_COPY, WS_CLASS, parse_decimal_sql, rate_sql
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
 
 DEDUP_COLUMNS = ["snapshot_date", "FACID", "line_no", "landed_at", "FACNAME", "FAC_TYPE_CODE",
@@ -436,3 +436,33 @@ PARSE_CAPACITY_SQL = f"""
 SELECT CAPACITY AS raw_value, {parse_decimal_sql('CAPACITY')} AS capacity, CAST(count(*) AS BIGINT) AS rows
 FROM facility_listing WHERE CAPACITY IS NOT NULL GROUP BY CAPACITY
 """
+
+
+def licensed_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Licensed percentage per county for every snapshot, with the change since the previous one.
+
+    Built on the per-snapshot clean rows (earliest copy per date, one row per
+    id, county key, upper-cased status).  prev_rate_pct is the county's rate
+    at the previous feed date where the county had facilities.
+    """
+    rows = snapshot_clean(spark, root).where(F.col("county").isNotNull())
+    rates = licensing_summary(rows, ["snapshot_date", "county"])
+    w = Window.partitionBy("county").orderBy("snapshot_date")
+    prev = F.lag("compliance_rate_pct").over(w)
+    return rates.select("snapshot_date", "county", "total_facilities", "licensed_count", "compliance_rate_pct",
+                        prev.alias("prev_rate_pct"), (F.col("compliance_rate_pct") - prev).alias("rate_change"))
+
+
+LICENSED_RATE_TREND_SQL = f"""WITH {EARLIEST_BY_DATE.strip()},
+r AS (SELECT snapshot_date, trim(lower(COUNTY_NAME), ' ') AS county, CAST(count(*) AS BIGINT) AS total_facilities,
+             CAST({_LICENSED} AS BIGINT) AS licensed_count,
+             {rate_sql(_LICENSED, "count(*)")} AS compliance_rate_pct
+      FROM dedup_d WHERE COUNTY_NAME IS NOT NULL GROUP BY 1, 2)
+SELECT *, lag(compliance_rate_pct) OVER (PARTITION BY county ORDER BY snapshot_date) AS prev_rate_pct,
+       compliance_rate_pct - lag(compliance_rate_pct) OVER (PARTITION BY county ORDER BY snapshot_date) AS rate_change
+FROM r
+"""
+
+SAMPLE_HEAD_SQL = f"""WITH {NEWEST_COPY.strip()}
+SELECT line_no, {", ".join(LISTING_RAW_COLUMNS)} FROM newest ORDER BY line_no LIMIT 3
+"""

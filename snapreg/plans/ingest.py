@@ -217,3 +217,15 @@ def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
              warehouse.STAGING_VIEW, warehouse.MART_VIEW, "first_model", "second_model", "data_test_results"]
     counts = [(n, table(n).count()) for n in names]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB): the availability manifest after landing.
+LAND_SNAPSHOTS_SQL = """
+WITH f AS (SELECT source_file, snapshot_date, landed_at, count(*) AS rows FROM facility_listing GROUP BY 1, 2, 3),
+k AS (SELECT * FROM f WHERE landed_at = (SELECT min(landed_at) FROM f f2 WHERE f2.source_file = f.source_file))
+SELECT 'facility_locations' AS dataset, snapshot_date, source_file AS file_name, landed_at, CAST(rows AS BIGINT) AS rows
+FROM k
+UNION ALL
+SELECT 'facility_services', snapshot_date, source_file, CAST(NULL AS TIMESTAMPTZ), CAST(count(*) AS BIGINT)
+FROM service_listing GROUP BY 2, 3
+"""

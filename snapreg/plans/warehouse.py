@@ -18,7 +18,7 @@ from snapreg.functions.text import county_key, normalized_names, null_token_to_n
 from snapreg.operators import quality
 from snapreg.operators.summary import licensing_summary, order_summary
 from snapreg.plans.file_branch import iso_instant, run_instant, summarize_county_type, newest_clean
-from snapreg.plans.oracle_sql import NEWEST_COPY, rate_sql
+from snapreg.plans.oracle_sql import CLEAN, NEWEST_COPY, rate_sql
 from snapreg.functions.text import NULL_TOKENS
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
@@ -222,3 +222,19 @@ t(model, column_name, test, failures) AS (
 )
 SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t
 """
+
+BRANCH_COMPARISON_SQL = STAGING_SQL_BODY + f""", {CLEAN.strip()},
+c AS (SELECT county, facility_type, count(*) AS n,
+             count(CASE WHEN license_status = 'LICENSED' THEN 1 END) AS k
+      FROM clean WHERE county IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT county, facility_type, count(*) AS n,
+             count(CASE WHEN license_status = 'LICENSED' THEN 1 END) AS k
+      FROM staging WHERE county IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(c.county, m.county) AS county,
+       CASE WHEN c.n IS NOT NULL THEN c.facility_type ELSE m.facility_type END AS facility_type,
+       CAST(c.n AS BIGINT) AS clean_total, CAST(m.n AS BIGINT) AS mart_total,
+       CAST(c.k AS BIGINT) AS clean_licensed, CAST(m.k AS BIGINT) AS mart_licensed,
+       coalesce(c.n IS NOT NULL AND m.n IS NOT NULL AND c.n = m.n AND c.k = m.k, false) AS same
+FROM c FULL OUTER JOIN m ON c.county IS NOT DISTINCT FROM m.county
+                        AND c.facility_type IS NOT DISTINCT FROM m.facility_type
+"""

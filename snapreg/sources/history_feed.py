@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from snapreg.functions.text import normalize_header_col, normalized_names, null_token_to_null
 from snapreg.operators.joins import localize_if_small
-from snapreg.operators.scan import running_aggregate
+from snapreg.operators.scan import BLOCK_SIZE, running_aggregate
 from snapreg.sources.snapshots import landing_dir
 
 # One field after a separator: a quoted field (doubled quotes inside) or
@@ -51,7 +51,7 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Rebuild CSV records from physical lines.
 
     Returns file_name, line_no (first line), last_line_no, record (lines
@@ -59,10 +59,10 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """
     d = lines.select("file_name", "line_no", "line",
                      (quote_count(F.col("line")) % 2).cast("long").alias("_odd"))
-    d = running_aggregate(d, "file_name", "line_no", "_odd", "sum", "_odd_through")
+    d = running_aggregate(d, "file_name", "line_no", "_odd", "sum", "_odd_through", block_size)
     d = d.withColumn("_start", ((F.col("_odd_through") - F.col("_odd")) % 2) == 0)
     d = d.withColumn("_start_no", F.when(F.col("_start"), F.col("line_no")))
-    d = running_aggregate(d, "file_name", "line_no", "_start_no", "max", "rec_start")
+    d = running_aggregate(d, "file_name", "line_no", "_start_no", "max", "rec_start", block_size)
     grouped = d.groupBy("file_name", "rec_start").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
         F.max("line_no").alias("last_line_no"),
@@ -73,13 +73,13 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         ((F.col("_odd_total") % 2) == 1).alias("open_quote"))
 
 
-def parsed_records(lines: DataFrame) -> DataFrame:
+def parsed_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Records with their fields and their file's header.
 
     Adds fields (array), header (raw names), columns (normalised names),
     is_header and malformed.
     """
-    recs = assemble_records(lines).withColumn("fields", split_fields(F.col("record")))
+    recs = assemble_records(lines, block_size).withColumn("fields", split_fields(F.col("record")))
     headers = recs.where(F.col("line_no") == 1).select(
         "file_name", F.col("fields").alias("header"),
         F.transform("fields", normalize_header_col).alias("columns"))
