@@ -65,7 +65,6 @@ def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) ->
                else spark.createDataFrame([], SCHEMA))
     dates = [r["snapshot_date"] for r in listing.select("snapshot_date").distinct()
              .orderBy("snapshot_date").collect()]
-    latest = versions[-1][1] if versions else None
     for d in dates:
         if done is not None and d.isoformat() <= done:
             continue
@@ -74,7 +73,8 @@ def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) ->
         latest = f"{table_dir.rstrip('/')}/v-{d.isoformat()}-{uuid.uuid4().hex}"
         merged.write.parquet(latest)
         current = spark.read.schema(SCHEMA).parquet(latest)
-    return latest
+    versions = stored_versions(spark, table_dir)
+    return versions[-1][1] if versions else None
 
 
 def upsert_current_facilities(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:

@@ -262,12 +262,19 @@ def current_state(rows: DataFrame, newest_date) -> DataFrame:
                       *[F.col(f"_v.{c}").alias(c) for c in TRACKED + ["NPI"]])
 
 
-def approx_distinct_facilities(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per snapshot and county."""
+def approx_distinct_facilities(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct ids per snapshot and county from mergeable HLL sketches.
+
+    Each task builds one sketch per group and sketches merge across tasks,
+    so no group's ids are ever gathered.  The DataSketches HLL keeps an
+    exact coupon list while a group is small and switches to 2^lg_k
+    registers (relative error about 1.04 / 2^(lg_k/2)) only when it grows.
+    """
     rows = earliest_copies(listing(spark, root), by="snapshot_date").withColumn(
         "county", county_key("COUNTY_NAME")).where(F.col("county").isNotNull())
-    return rows.groupBy("snapshot_date", "county").agg(
-        F.approx_count_distinct("FACID", rsd).cast("double").alias("approx_ids"))
+    agg = rows.groupBy("snapshot_date", "county").agg(F.hll_sketch_agg("FACID", lg_k).alias("_s"))
+    return agg.select("snapshot_date", "county",
+                      F.hll_sketch_estimate("_s").cast("double").alias("approx_ids"))
 
 
 def normalize_county(spark: SparkSession, root: str) -> DataFrame:
