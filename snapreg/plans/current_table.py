@@ -54,25 +54,31 @@ def stored_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, str]
     return sorted(out)
 
 
-def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) -> str:
+def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) -> str | None:
     """Merge every snapshot newer than the stored table, in date order.
 
-    Returns the folder of the newest version.
+    The dedup rows of all unmerged snapshots are computed in one pass and
+    staged partitioned by snapshot_date, so each monthly merge reads only
+    its own partition instead of rescanning the listing.  Returns the
+    folder of the newest version.
     """
+    table_dir = table_dir.rstrip("/")
     versions = stored_versions(spark, table_dir)
     done = versions[-1][0] if versions else None
     current = (spark.read.schema(SCHEMA).parquet(versions[-1][1]) if versions
                else spark.createDataFrame([], SCHEMA))
-    dates = [r["snapshot_date"] for r in listing.select("snapshot_date").distinct()
-             .orderBy("snapshot_date").collect()]
-    for d in dates:
-        if done is not None and d.isoformat() <= done:
-            continue
-        rows = dedup_rows(earliest_copies(listing.where(F.col("snapshot_date") == F.lit(d)), by="snapshot_date"))
-        merged = merge_snapshot(current, rows, d)
-        latest = f"{table_dir.rstrip('/')}/v-{d.isoformat()}-{uuid.uuid4().hex}"
-        merged.write.parquet(latest)
-        current = spark.read.schema(SCHEMA).parquet(latest)
+    todo = listing if done is None else listing.where(F.col("snapshot_date") > F.lit(done).cast("date"))
+    dates = [r["snapshot_date"] for r in todo.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    if dates:
+        staged = f"{table_dir}/_staged-{uuid.uuid4().hex}"
+        rows = dedup_rows(earliest_copies(todo, by="snapshot_date")).select("snapshot_date", "FACID", *VALUES)
+        rows.write.partitionBy("snapshot_date").parquet(staged)
+        pending = spark.read.parquet(staged)
+        for d in dates:
+            merged = merge_snapshot(current, pending.where(F.col("snapshot_date") == F.lit(d)), d)
+            folder = f"{table_dir}/v-{d.isoformat()}-{uuid.uuid4().hex}"
+            merged.write.parquet(folder)
+            current = spark.read.schema(SCHEMA).parquet(folder)
     versions = stored_versions(spark, table_dir)
     return versions[-1][1] if versions else None
 

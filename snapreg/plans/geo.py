@@ -71,18 +71,22 @@ def polygon_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How the county totals cover the state's outlines, in one row."""
-    boundaries = state_boundaries(spark, root)
-    totals = strict_totals(county_summary(spark, root))
-    local_totals, _ = localize_if_small(totals)
-    local_bounds, _ = localize_if_small(boundaries.select("GEOID", "county"))
-    chor = choropleth_rows(local_bounds, local_totals)
-    unmatched = local_totals.join(local_bounds, "county", "left_anti")
-    return (local_totals.agg(F.count_distinct("county").alias("summary_counties"))
-            .crossJoin(local_bounds.agg(F.count(F.lit(1)).alias("boundaries")))
-            .crossJoin(chor.agg(F.count(F.lit(1)).alias("joined_rows"),
-                                F.count_if(F.col("total_facilities") > 0).alias("counties_with_data")))
-            .crossJoin(unmatched.agg(F.count_distinct("county").alias("unmatched_totals"))))
+    """How the county totals cover the state's outlines, in one row.
+
+    One full outer join of totals (one row per name) with outlines on the
+    name, then a single aggregate: every boundary keeps exactly one row, so
+    boundary-side counts equal the map join's rows.
+    """
+    totals = strict_totals(county_summary(spark, root)).withColumn("_t", F.lit(True))
+    bounds = state_boundaries(spark, root).select("GEOID", "county").withColumn("_b", F.lit(True))
+    j = join_small(totals, bounds, "county", "full_outer")
+    has_t, has_b = F.col("_t").isNotNull(), F.col("_b").isNotNull()
+    return j.agg(
+        F.count_distinct(F.when(has_t, F.col("county"))).alias("summary_counties"),
+        F.count_if(has_b).alias("boundaries"),
+        F.count_if(has_b).alias("joined_rows"),
+        F.count_if(has_b & (F.coalesce("total_facilities", F.lit(0)) > 0)).alias("counties_with_data"),
+        F.count_distinct(F.when(has_t & ~has_b, F.col("county"))).alias("unmatched_totals"))
 
 
 def unmatched_counties(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,12 @@ newline inside quotes continues the record on the next line.
 Records are rebuilt without a single-threaded reader:
 
 1. each line's quote count is odd or even; a line starts a record exactly
-   when the lines before it in its file hold an even number of quotes (a
-   blocked running sum, see operators.scan);
-2. each line gets the line number of the record start before it (a blocked
-   running maximum);
-3. lines are grouped by (file, record start) and joined with newlines;
+   when the lines before it in its file hold an even number of quotes, so
+   the odd lines, ranked by a blocked running count (operators.scan), pair
+   up into the spans of multi-line records;
+2. each line inside a span gets the span's first line number;
+3. lines of multi-line records are grouped by (file, record start) and
+   joined with newlines; single-line records pass through in place;
 4. fields are cut with one regular expression and unquoted, JVM-side.
 
 A record is malformed when it ends inside an open quote or its field count
@@ -56,21 +57,43 @@ def assemble_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 
     Returns file_name, line_no (first line), last_line_no, record (lines
     joined by newlines) and open_quote (the record ends inside quotes).
+
+    Only lines with an odd number of quotes change the in-quote state, and
+    they alternate: in each file the 1st, 3rd, ... such line opens a
+    multi-line record and the next one closes it.  Ranking those lines is a
+    blocked running count over that small subset; the lines between each
+    pair (or up to the end of the file for an unclosed quote) are tagged
+    through a broadcast of that membership.  Every other line is a whole
+    record on its own and never leaves its task; only continuation lines
+    are grouped.
     """
-    d = lines.select("file_name", "line_no", "line",
-                     (quote_count(F.col("line")) % 2).cast("long").alias("_odd"))
-    d = running_aggregate(d, "file_name", "line_no", "_odd", "sum", "_odd_through", block_size)
-    d = d.withColumn("_start", ((F.col("_odd_through") - F.col("_odd")) % 2) == 0)
-    d = d.withColumn("_start_no", F.when(F.col("_start"), F.col("line_no")))
-    d = running_aggregate(d, "file_name", "line_no", "_start_no", "max", "rec_start", block_size)
-    grouped = d.groupBy("file_name", "rec_start").agg(
+    base = lines.select("file_name", "line_no", "line",
+                        ((quote_count(F.col("line")) % 2) == 1).alias("_odd"))
+    odd = base.where(F.col("_odd")).select("file_name", "line_no", F.lit(1).cast("long").alias("_one"))
+    odd = running_aggregate(odd, "file_name", "line_no", "_one", "sum", "_k", block_size)
+    opens = odd.where(F.col("_k") % 2 == 1).select(
+        "file_name", F.col("line_no").alias("_open"), ((F.col("_k") + 1) / 2).cast("long").alias("_pair"))
+    closes = odd.where(F.col("_k") % 2 == 0).select(
+        "file_name", F.col("line_no").alias("_close"), (F.col("_k") / 2).cast("long").alias("_pair"))
+    ends = base.groupBy("file_name").agg(F.max("line_no").alias("_end"))
+    spans = (opens.join(closes, ["file_name", "_pair"], "left").join(ends, "file_name", "left")
+             .select("file_name", "_open", F.coalesce("_close", "_end").alias("_last"),
+                     F.col("_close").isNull().alias("_unclosed")))
+    members = spans.select("file_name", F.col("_open").alias("rec_start"), "_unclosed",
+                           F.explode(F.sequence("_open", "_last")).alias("line_no"))
+    local, small = localize_if_small(members)
+    tagged = base.join(F.broadcast(local) if small else local, ["file_name", "line_no"], "left")
+    single = tagged.where(F.col("rec_start").isNull()).select(
+        "file_name", "line_no", F.col("line_no").alias("last_line_no"), F.col("line").alias("record"),
+        F.lit(False).alias("open_quote"))
+    multi = tagged.where(F.col("rec_start").isNotNull()).groupBy("file_name", "rec_start").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
         F.max("line_no").alias("last_line_no"),
-        F.sum("_odd").alias("_odd_total"))
-    return grouped.select(
+        F.max("_unclosed").alias("open_quote"))
+    multi = multi.select(
         "file_name", F.col("rec_start").alias("line_no"), "last_line_no",
-        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
-        ((F.col("_odd_total") % 2) == 1).alias("open_quote"))
+        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"), "open_quote")
+    return single.unionByName(multi)
 
 
 def parsed_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
