@@ -82,7 +82,9 @@ def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
 def kept_history(spark: SparkSession, root: str) -> DataFrame:
     """One record per (facility_id, year): the smallest (file_name, line_no)."""
     rows = history_rows(spark, root).where(F.col("facility_id").isNotNull() & F.col("year").isNotNull())
-    return first_per_key(rows, ["facility_id", "year"], ["file_name", "line_no"])
+    # Clustered by id once: the dedup window and the per-facility status
+    # window below share this shuffle.
+    return first_per_key(rows.repartition("facility_id"), ["facility_id", "year"], ["file_name", "line_no"])
 
 
 def crosswalk_status_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -47,9 +47,17 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*cols)
 
 
-def snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
-    """dedup_by_key rows of every snapshot date (earliest copy per date)."""
-    return dedup_rows(earliest_copies(listing(spark, root), by="snapshot_date"))
+def snapshot_rows(spark: SparkSession, root: str, by_id: bool = False) -> DataFrame:
+    """dedup_by_key rows of every snapshot date (earliest copy per date).
+
+    ``by_id`` hash-partitions the rows by FACID before the dedup: the dedup
+    window, later per-facility windows and per-facility aggregates then all
+    reuse that one shuffle.
+    """
+    rows = earliest_copies(listing(spark, root), by="snapshot_date")
+    if by_id:
+        rows = rows.repartition("FACID")
+    return dedup_rows(rows)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -170,28 +178,35 @@ def compared_columns(df: DataFrame) -> list[str]:
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Facilities added, removed or changed between the two newest snapshots."""
+    """Facilities added, removed or changed between the two newest snapshots.
+
+    One aggregate per FACID over both dates' earliest copies picks each
+    date's first line (min_by on line_no), so the whole diff is a single
+    shuffle on the id, with no join.
+    """
     all_rows = listing(spark, root)
     dates = two_newest_dates(all_rows)
     cols = compared_columns(all_rows)
     schema = "facility_id string, change string, changed_columns array<string>"
     if len(dates) < 2:
         return spark.createDataFrame([], schema)
-    rows = dedup_rows(earliest_copies(all_rows.where(F.col("snapshot_date").isin(*dates)),
-                                      by="snapshot_date"))
-    new = rows.where(F.col("snapshot_date") == F.lit(dates[0])).select(
-        "FACID", *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_in_new"))
-    old = rows.where(F.col("snapshot_date") == F.lit(dates[1])).select(
-        "FACID", *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_in_old"))
-    j = new.join(old, "FACID", "full_outer")
-    diffs = F.filter(F.array(*[F.when(~F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}")), F.lit(c))
-                              for c in cols]), lambda x: x.isNotNull())
-    change = (F.when(F.col("_in_old").isNull(), "added")
-              .when(F.col("_in_new").isNull(), "removed")
-              .when(F.size(diffs) > 0, "changed"))
-    out = j.select(F.col("FACID").alias("facility_id"), change.alias("change"),
-                   F.when(F.col("_in_old").isNull() | F.col("_in_new").isNull(),
-                          F.array().cast("array<string>")).otherwise(diffs).alias("changed_columns"))
+    newer, older = F.lit(dates[0]), F.lit(dates[1])
+    rows = earliest_copies(all_rows.where(F.col("snapshot_date").isin(*dates)), by="snapshot_date")
+    rows = rows.where(F.col("FACID").isNotNull())
+    state = F.struct(*cols)
+    d = F.col("snapshot_date")
+    per_id = rows.groupBy("FACID").agg(
+        F.min_by(state, F.when(d == newer, F.col("line_no"))).alias("n"),
+        F.min_by(state, F.when(d == older, F.col("line_no"))).alias("o"),
+        F.max((d == newer).cast("int")).alias("_in_new"),
+        F.max((d == older).cast("int")).alias("_in_old"))
+    diffs = F.filter(F.array(*[F.when(~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")), F.lit(c)) for c in cols]),
+                     lambda x: x.isNotNull())
+    added, removed = F.col("_in_old") == 0, F.col("_in_new") == 0
+    change = F.when(added, "added").when(removed, "removed").when(F.size(diffs) > 0, "changed")
+    out = per_id.select(F.col("FACID").alias("facility_id"), change.alias("change"),
+                        F.when(added | removed, F.array().cast("array<string>")).otherwise(diffs)
+                        .alias("changed_columns"))
     return out.where(F.col("change").isNotNull())
 
 
@@ -230,7 +245,7 @@ def versioned_history(spark: SparkSession, rows: DataFrame, cal: DataFrame) -> D
 
 def facility_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of every facility across monthly snapshots."""
-    rows = snapshot_rows(spark, root)
+    rows = snapshot_rows(spark, root, by_id=True)
     cal = snapshot_calendar(spark, listing(spark, root))
     return versioned_history(spark, rows, cal)
 
@@ -240,7 +255,7 @@ def facility_lifespans(spark: SparkSession, root: str) -> DataFrame:
     all_rows = listing(spark, root)
     cal = snapshot_calendar(spark, all_rows)
     present = (earliest_copies(all_rows, by="snapshot_date").where(F.col("FACID").isNotNull())
-               .select("FACID", "snapshot_date").distinct()
+               .select("FACID", "snapshot_date").repartition("FACID").distinct()
                .join(F.broadcast(cal.select("snapshot_date", "idx")), "snapshot_date"))
     w = Window.partitionBy("FACID").orderBy("idx")
     gap = (F.col("idx") - F.lag("idx").over(w) > 1).cast("int")
