@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from snapreg.plans import current_table, file_branch, geo, history, ingest, profile, services, warehouse
+from snapreg.plans import current_table, file_branch, geo, history, ingest, licenses, profile, services, warehouse
 from snapreg.streaming import monitors
 
 CASES = {
@@ -56,6 +56,9 @@ CASES = {
     "stream_current_facilities": (monitors.stream_current_facilities, monitors.STREAM_CURRENT_FACILITIES_SQL),
     "stream_daily_landings": (monitors.stream_daily_landings, monitors.STREAM_DAILY_LANDINGS_SQL),
     "stream_quality_monitor": (monitors.stream_quality_monitor, monitors.STREAM_QUALITY_MONITOR_SQL),
+    "license_expiry_watch": (licenses.license_expiry_watch, licenses.LICENSE_EXPIRY_WATCH_SQL),
+    "license_expiry_by_county": (licenses.license_expiry_by_county, licenses.LICENSE_EXPIRY_BY_COUNTY_SQL),
+    "phone_formats": (licenses.phone_formats, licenses.PHONE_FORMATS_SQL),
 }
 
 
@@ -67,7 +70,7 @@ def test_matches_duckdb_sf001(spark, sf001, name):
 
 ODD_CASES = ["county_summary", "access_mart", "data_tests", "dedup_by_key", "check_unique", "snapshot_diff",
              "facility_history_scd2", "quarantine_rows", "service_status_mismatch", "county_choropleth",
-             "stream_quality_monitor", "upsert_current_facilities"]
+             "stream_quality_monitor", "upsert_current_facilities", "license_expiry_watch", "phone_formats"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
