@@ -1,41 +1,23 @@
 """Frequent values of many columns without counting every distinct value.
 
-A value that holds more than a share ``s`` of all rows holds more than
-``s`` of at least one chunk of rows, whatever the chunking.  So each Arrow
-batch proposes its own locally frequent values (at most 1/s per column),
-the proposals are deduplicated, and only those candidates are counted
-exactly over all rows.  Near-unique columns never reach the shuffle, which
-an exact count of every (column, value) pair would do.
+Candidates come from ``DataFrame.stat.freqItems``: the one-pass frequent
+items algorithm of Karp, Schenker and Papadimitriou, run JVM-side with at
+most 1/s counters per column in each partition and merged across
+partitions.  Every value above a share ``s`` of the rows is among the
+candidates (false positives are possible, false negatives are not).  Only
+the candidates are then counted exactly over all rows, through a
+size-checked broadcast semi-join, so near-unique columns never reach a
+shuffle, which an exact count of every (column, value) pair would need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapreg.operators.joins import join_small
 
 
-def _local_candidates(columns: list[str], share: float):
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            out_cols, out_vals = [], []
-            for c in columns:
-                counts = pdf[c].dropna().value_counts()
-                hot = counts[counts > share * n]
-                out_cols.extend([c] * len(hot))
-                out_vals.extend(hot.index.astype(str).tolist())
-            if out_cols:
-                yield pd.DataFrame({"column_name": out_cols, "value": out_vals})
-    return propose
-
-
 def unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) for every non-null cell of the text columns."""
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
@@ -43,6 +25,17 @@ def unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(cells.alias("_c")).select("_c.column_name", "_c.value").where(F.col("value").isNotNull())
 
 
+def candidates(df: DataFrame, columns: list[str], share: float) -> DataFrame:
+    """(column_name, value) pairs that may hold more than ``share`` of the rows."""
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    items = text.stat.freqItems(columns, share)
+    exploded = items.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}_freqItems`").alias("vals")) for c in columns]))
+        .alias("_c"))
+    return (exploded.select("_c.column_name", F.explode("_c.vals").alias("value"))
+            .where(F.col("value").isNotNull()).distinct())
+
+
 def heavy_hitters(df: DataFrame, columns: list[str], share: float = 0.01, per_column: int = 20) -> DataFrame:
     """Values above ``share`` of all rows per column, with exact counts.
 
@@ -50,11 +43,8 @@ def heavy_hitters(df: DataFrame, columns: list[str], share: float = 0.01, per_co
     the most frequent first (ties by value).
     """
     total = df.count()
-    proposals = (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-                 .mapInPandas(_local_candidates(columns, share), "column_name string, value string")
-                 .distinct())
-    cells = unpivot_text(df, columns)
-    counted = (join_small(cells, proposals, ["column_name", "value"], "left_semi")
+    counted = (join_small(unpivot_text(df, columns), candidates(df, columns, share),
+                          ["column_name", "value"], "left_semi")
                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
     hot = counted.where(F.col("count") > F.lit(share * total))
     w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))

@@ -19,7 +19,7 @@ from snapreg.functions.text import county_key, upper_status
 from snapreg.operators.dedup import first_per_key
 from snapreg.operators.summary import LICENSED, licensing_summary, order_summary
 from snapreg.plans.oracle_sql import NEWEST_COPY, WITH_CLEAN, parse_decimal_sql, rate_sql
-from snapreg.sources.sinks import read_csv, write_csv
+from snapreg.sources.sinks import read_csv, replace_table, write_csv
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
 
@@ -221,6 +221,14 @@ def split_quarantine(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def write_quarantine(spark: SparkSession, root: str, out_dir: str) -> tuple[str, DataFrame]:
+    """Store the newest dump's quarantined lines (all columns plus reasons) as a
+    table; return its folder and the passing lines, unchanged, for the next step."""
+    dump = newest_dump(read_table(spark, root, FACILITY_LISTING))
+    good, bad = split_quarantine(dump)
+    return replace_table(bad, f"{out_dir.rstrip('/')}/quarantined_lines"), good
+
+
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the newest dump that break a cleaning rule, with all reasons."""
     dump = newest_dump(read_table(spark, root, FACILITY_LISTING))

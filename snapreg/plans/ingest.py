@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapreg.operators.quality import run_column_tests, verdict
+from snapreg.operators.quality import row_count_checks, run_column_tests, verdict
 from snapreg.plans import crosswalk, file_branch, profile, warehouse
 from snapreg.sources import store
 from snapreg.sources.sinks import read_table_version, replace_table, write_csv
@@ -106,9 +106,29 @@ def load_tables(spark: SparkSession, root: str, out: str, run_ts: datetime) -> d
         except (ValueError, RuntimeError) as exc:
             log.warning("loading %s failed: %s", name, exc)
             counts[name] = None
+    # Malformed history-feed records are kept, with file and line numbers.
+    replace_table(crosswalk.crosswalk_quarantine(spark, root), f"{out.rstrip('/')}/{crosswalk.RAW_HISTORY}_quarantine")
     return counts
 
 
+def load_report(spark: SparkSession, counts: dict[str, int | None]) -> DataFrame:
+    """Rows loaded per table (0 when a table could not load) and their total."""
+    rows = [(name, int(n or 0)) for name, n in counts.items()]
+    rows.append(("total", sum(n for _, n in rows)))
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
+
+
+def load_and_validate(spark: SparkSession, root: str, out: str,
+                      run_ts: datetime | None = None) -> tuple[DataFrame, DataFrame, bool]:
+    """Load both raw tables, then validate: (load report, checks, verdict)."""
+    counts = load_tables(spark, root, out, file_branch.run_instant(run_ts))
+    checks = row_count_checks(spark, counts)
+    ok = all(n is not None and n > 0 for n in counts.values())
+    if not ok:
+        log.warning("load validation failed: %s", counts)
+    return load_report(spark, counts), checks, ok
+
+
 def day_one_ingest(spark: SparkSession, root: str, out: str | None = None,
                    run_ts: datetime | None = None) -> DataFrame:
     """Land, profile, load and validate; one row per dataset with the load outcome."""

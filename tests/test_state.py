@@ -76,3 +76,34 @@ def test_day_one_reports_each_feed(spark, sf001, scratch_dir):
     assert rows["facility_locations"].passed and rows["across_time"].passed
     assert rows["facility_locations"].latest_name == max(
         r[0] for r in spark.read.parquet(f"{sf001}/facility_listing.parquet").select("source_file").collect())
+
+
+def test_history_extends_without_rewriting(spark, sf001, scratch_dir):
+    from snapreg.plans import history, history_store
+    listing = spark.read.parquet(f"{sf001}/facility_listing.parquet")
+    dates = sorted(r[0] for r in listing.select("snapshot_date").distinct().collect())
+    history_store.extend_history(spark, listing.where(F.col("snapshot_date") <= dates[6]), scratch_dir)
+    closed_before = store.complete_batches(spark, f"{scratch_dir}/closed")
+    history_store.extend_history(spark, listing, scratch_dir)
+    history_store.extend_history(spark, listing, scratch_dir)  # reprocessing changes nothing
+    assert store.complete_batches(spark, f"{scratch_dir}/closed")[:len(closed_before)] == closed_before
+    got = sorted(tuple(r) for r in history_store.stored_history(spark, scratch_dir).collect())
+    want = sorted(tuple(r) for r in history.facility_history_scd2(spark, sf001).collect())
+    assert got == want
+
+
+def test_load_report_and_quarantines(spark, sf001, scratch_dir):
+    from snapreg.plans import file_branch
+    report, checks, ok = ingest.load_and_validate(spark, sf001, scratch_dir)
+    rows = dict(tuple(r) for r in report.collect())
+    assert ok and rows["total"] == rows["raw_facility_locations"] + rows["raw_across_time_summary"]
+    assert {r.table_name: r.passed for r in checks.collect()} == {"raw_facility_locations": True,
+                                                                  "raw_across_time_summary": True}
+    folder, good = file_branch.write_quarantine(spark, sf001, scratch_dir)
+    bad = spark.read.parquet(folder)
+    assert bad.count() == file_branch.quarantine_rows(spark, sf001).count()
+    dump = spark.read.parquet(f"{sf001}/facility_listing.parquet")
+    newest = dump.agg(F.max("source_file")).first()[0]
+    first = dump.where(F.col("source_file") == newest).agg(F.min("landed_at")).first()[0]
+    assert good.count() + bad.count() == dump.where(
+        (F.col("source_file") == newest) & (F.col("landed_at") == first)).count()
