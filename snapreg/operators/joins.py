@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 # A side with at most this many rows is shipped to every task; it is
 # materialised on the driver first, so the limit bounds driver memory too.
@@ -19,11 +20,19 @@ def localize_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     size.  Otherwise the DataFrame is returned unchanged and the caller's
     join falls back to a shuffle join.
     """
-    rows = small.limit(max_rows + 1).collect()
+    # Instants travel as epoch microseconds: a Python datetime would pass
+    # through the driver's local time zone, where an hour repeated at a
+    # daylight-saving change is ambiguous.
+    instants = [f.name for f in small.schema.fields if isinstance(f.dataType, TimestampType)]
+    plain = small.select(*[F.unix_micros(F.col(f"`{c}`")).alias(c) if c in instants else F.col(f"`{c}`")
+                           for c in small.columns])
+    rows = plain.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return small, False
     spark = small.sparkSession
-    return spark.createDataFrame(rows, small.schema), True
+    local = spark.createDataFrame(rows, plain.schema)
+    return local.select(*[F.timestamp_micros(F.col(f"`{c}`")).alias(c) if c in instants else F.col(f"`{c}`")
+                          for c in local.columns]), True
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

@@ -30,22 +30,27 @@ def newest_records(spark: SparkSession, root: str) -> DataFrame:
     return feed.parsed_records(lines)
 
 
-def history_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed records of the newest landing, with file_name and line_no kept."""
-    recs = newest_records(spark, root)
+def history_rows(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
+    """Well-formed records of the newest landing, with file_name and line_no kept.
+
+    ``records`` may pass records already parsed by newest_records (for a run
+    that uses them several times); otherwise they are parsed here.
+    """
+    recs = newest_records(spark, root) if records is None else records
     return feed.typed_records(recs, feed.header_layout(recs))
 
 
-def load_crosswalk(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+def load_crosswalk(spark: SparkSession, root: str, run_ts: datetime | None = None,
+                   records: DataFrame | None = None) -> DataFrame:
     """The raw history table: one text row per well-formed record, plus loaded_at."""
-    rows = history_rows(spark, root)
+    rows = history_rows(spark, root, records)
     names = [c for c in rows.columns if c not in ("file_name", "line_no")]
     return rows.select(*names, loaded_at_literal(run_instant(run_ts)).alias("loaded_at"))
 
 
-def crosswalk_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def crosswalk_quarantine(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
     """Malformed records of the newest landing with file name and line numbers."""
-    return feed.malformed_records(newest_records(spark, root))
+    return feed.malformed_records(newest_records(spark, root) if records is None else records)
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from snapreg.sources import store
 from snapreg.sources.sinks import read_table_version, replace_table, write_csv
 from snapreg.sources.snapshots import earliest_copies, newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, SERVICE_LISTING, read_table
-from snapreg.workspace import work_dir
+from snapreg.workspace import checkpoint_root, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -92,12 +92,20 @@ def land_snapshots(spark: SparkSession, root: str, landing: str | None = None) -
     return run_landing(spark, root, landing or work_dir(spark, "landing", fresh=True))
 
 
-def load_tables(spark: SparkSession, root: str, out: str, run_ts: datetime) -> dict[str, int | None]:
+def parsed_history(spark: SparkSession, root: str) -> DataFrame:
+    """The newest history landing parsed once and checkpointed for reuse in one run."""
+    checkpoint_root(spark)
+    return crosswalk.newest_records(spark, root).checkpoint()
+
+
+def load_tables(spark: SparkSession, root: str, out: str, run_ts: datetime,
+                records: DataFrame | None = None) -> dict[str, int | None]:
     """Replace both raw tables; rows loaded per table (None when it could not load)."""
     counts: dict[str, int | None] = {}
+    records = parsed_history(spark, root) if records is None else records
     jobs: dict[str, Callable[[], DataFrame]] = {
         warehouse.RAW_FACILITIES: lambda: warehouse.load_raw_tables(spark, root, run_ts),
-        crosswalk.RAW_HISTORY: lambda: crosswalk.load_crosswalk(spark, root, run_ts),
+        crosswalk.RAW_HISTORY: lambda: crosswalk.load_crosswalk(spark, root, run_ts, records),
     }
     for name, build in jobs.items():
         try:
@@ -107,7 +115,8 @@ def load_tables(spark: SparkSession, root: str, out: str, run_ts: datetime) -> d
             log.warning("loading %s failed: %s", name, exc)
             counts[name] = None
     # Malformed history-feed records are kept, with file and line numbers.
-    replace_table(crosswalk.crosswalk_quarantine(spark, root), f"{out.rstrip('/')}/{crosswalk.RAW_HISTORY}_quarantine")
+    replace_table(crosswalk.crosswalk_quarantine(spark, root, records),
+                  f"{out.rstrip('/')}/{crosswalk.RAW_HISTORY}_quarantine")
     return counts
 
 
@@ -135,9 +144,10 @@ def day_one_ingest(spark: SparkSession, root: str, out: str | None = None,
     out = out or work_dir(spark, "day_one", fresh=True)
     run_ts = file_branch.run_instant(run_ts)
     run_landing(spark, root, f"{out}/landing")
-    replace_table(profile.profile_datasets(spark, root), f"{out}/profile")
-    replace_table(profile.top_value_counts(spark, root), f"{out}/top_values")
-    counts = load_tables(spark, root, f"{out}/warehouse", run_ts)
+    records = parsed_history(spark, root)
+    replace_table(profile.profile_datasets(spark, root, records), f"{out}/profile")
+    replace_table(profile.top_value_counts(spark, root, records=records), f"{out}/top_values")
+    counts = load_tables(spark, root, f"{out}/warehouse", run_ts, records)
     checks = [(name, n or 0) for name, n in counts.items()]
     ok = all(n > 0 for _, n in checks)
     if not ok:

@@ -37,10 +37,12 @@ def newest_services(services: DataFrame) -> DataFrame | None:
     return services.where(F.col("source_file") == F.lit(name))
 
 
-def history_raw_records(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]] | None:
+def history_raw_records(spark: SparkSession, root: str,
+                        records: DataFrame | None = None) -> tuple[DataFrame, list[str]] | None:
     """Newest-landing records keyed by header names exactly as written."""
-    lines = feed.newest_landing_lines(read_table(spark, root, CROSSWALK_LINES))
-    recs = feed.parsed_records(lines)
+    if records is None:
+        records = feed.parsed_records(feed.newest_landing_lines(read_table(spark, root, CROSSWALK_LINES)))
+    recs = records
     heads = (recs.where(F.col("is_header")).select("file_name", "header").orderBy("file_name").collect())
     if not heads:
         return None
@@ -54,7 +56,8 @@ def history_raw_records(spark: SparkSession, root: str) -> tuple[DataFrame, list
     return good.select(*[by_name[F.lit(n)].alias(n) for n in names]), names
 
 
-def newest_datasets(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, list[str]]]:
+def newest_datasets(spark: SparkSession, root: str,
+                    records: DataFrame | None = None) -> dict[str, tuple[DataFrame, list[str]]]:
     """dataset -> (rows of its newest snapshot, raw column names); absent ones skipped."""
     out: dict[str, tuple[DataFrame, list[str]]] = {}
     dump = newest_dump(read_table(spark, root, FACILITY_LISTING), required=False)
@@ -63,7 +66,7 @@ def newest_datasets(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame
     services = newest_services(read_table(spark, root, SERVICE_LISTING))
     if services is not None:
         out["facility_services"] = (services, raw_columns(services))
-    hist = history_raw_records(spark, root)
+    hist = history_raw_records(spark, root, records)
     if hist is not None:
         out["across_time"] = hist
     return out
@@ -95,9 +98,9 @@ def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFram
     return out
 
 
-def profile_datasets(spark: SparkSession, root: str) -> DataFrame:
+def profile_datasets(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
     """Null profile of every column of each dataset's newest snapshot."""
-    parts = [column_profile(n, df, cols) for n, (df, cols) in newest_datasets(spark, root).items()]
+    parts = [column_profile(n, df, cols) for n, (df, cols) in newest_datasets(spark, root, records).items()]
     return _union(parts, spark, "dataset string, column_name string, position int, data_type string, "
                                 "row_count bigint, null_count bigint, null_pct double")
 
@@ -113,14 +116,14 @@ def present_key_columns(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, column_name string, candidate_order int")
 
 
-def top_value_counts(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_value_counts(spark: SparkSession, root: str, k: int = 5, records: DataFrame | None = None) -> DataFrame:
     """The k most frequent values of each present key column.
 
     Values are counted with a partial aggregate; the per-column top-k uses
     row_number, which Spark turns into a map-side WindowGroupLimit.
     """
     parts = []
-    for name, (df, cols) in newest_datasets(spark, root).items():
+    for name, (df, cols) in newest_datasets(spark, root, records).items():
         present = [c for c, _ in present_columns(cols)]
         if not present:
             continue

@@ -140,3 +140,24 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = {tuple(r) for r in summarize_county_type(clean_rows(dump)).collect()}
     b = {tuple(r) for r in summarize_county_type(clean_rows(dump.repartition(13, F.rand(5)))).collect()}
     assert a == b
+
+
+def test_localized_instants_survive_any_driver_time_zone(spark):
+    import os
+    import time
+    from snapreg.operators.joins import localize_if_small
+    # An instant inside the hour repeated when daylight saving ends in New York.
+    df = spark.sql("SELECT TIMESTAMP'2026-11-01 05:30:00 UTC' AS t, 'x' AS k")
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        local, small = localize_if_small(df)
+    finally:
+        if old is None:
+            os.environ.pop("TZ")
+        else:
+            os.environ["TZ"] = old
+        time.tzset()
+    assert small
+    assert local.join(df, ["t", "k"]).count() == 1
