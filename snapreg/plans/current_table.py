@@ -58,8 +58,8 @@ def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) ->
     """Merge every snapshot newer than the stored table, in date order.
 
     The dedup rows of all unmerged snapshots are computed in one pass and
-    staged partitioned by snapshot_date, so each monthly merge reads only
-    its own partition instead of rescanning the listing.  Returns the
+    staged sorted by snapshot_date, so each monthly merge reads only its
+    own row groups instead of rescanning the listing.  Returns the
     folder of the newest version.
     """
     table_dir = table_dir.rstrip("/")
@@ -72,7 +72,9 @@ def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) ->
     if dates:
         staged = f"{table_dir}/_staged-{uuid.uuid4().hex}"
         rows = dedup_rows(earliest_copies(todo, by="snapshot_date")).select("snapshot_date", "FACID", *VALUES)
-        rows.write.partitionBy("snapshot_date").parquet(staged)
+        # Sorted by date inside each task, so Parquet row-group statistics
+        # let each monthly merge skip other months without a further shuffle.
+        rows.sortWithinPartitions("snapshot_date").write.parquet(staged)
         pending = spark.read.parquet(staged)
         for d in dates:
             merged = merge_snapshot(current, pending.where(F.col("snapshot_date") == F.lit(d)), d)

@@ -86,7 +86,7 @@ def extend_history(spark: SparkSession, listing: DataFrame, base: str) -> str |
     if dates:
         staged = f"{base}/_staged-{uuid.uuid4().hex}"
         dedup_rows(earliest_copies(todo, by="snapshot_date")).select("snapshot_date", "FACID", *cols) \
-            .write.partitionBy("snapshot_date").parquet(staged)
+            .sortWithinPartitions("snapshot_date").write.parquet(staged)
         pending = spark.read.parquet(staged)
         for d in dates:
             new_head, closed = extend_once(head, pending.where(F.col("snapshot_date") == F.lit(d)), d, cols)

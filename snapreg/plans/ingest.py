@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapreg.operators.joins import join_small, localize_if_small
 from snapreg.operators.quality import row_count_checks, run_column_tests, verdict
 from snapreg.plans import crosswalk, file_branch, profile, warehouse
 from snapreg.sources import store
@@ -46,19 +47,32 @@ def _stored_files(spark: SparkSession, base: str) -> set[str]:
     return out
 
 
-def land_dataset(spark: SparkSession, df: DataFrame, base: str) -> None:
+# Target rows per stored file; a day with more rows is spread over several files.
+ROWS_PER_FILE = 2_000_000
+
+
+def land_dataset(spark: SparkSession, df: DataFrame, base: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Store every not-yet-stored kept copy, partitioned by its dated file name.
 
     All new days go out in one write job; the job's commit marker is what
-    makes them count, so a stopped write leaves nothing that counts.
+    makes them count, so a stopped write leaves nothing that counts.  Rows
+    are first clustered by file name plus a salt sized from each day's row
+    count, so every task writes into one day only: the number of files
+    stays near rows / rows_per_file instead of tasks x days.
     """
     stored = _stored_files(spark, base)
     todo = kept_copies(df)
     if stored:
         todo = todo.where(~F.col("source_file").isin(*sorted(stored)))
-    if todo.limit(1).count() == 0:
+    sizes = todo.groupBy("source_file").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files"))
+    sizes, _ = localize_if_small(sizes)
+    if sizes.limit(1).count() == 0:
         return
-    todo.write.partitionBy("source_file").parquet(store.new_batch(base))
+    salted = join_small(todo, sizes, "source_file", "inner").withColumn(
+        "_salt", F.pmod(F.xxhash64("line_no"), F.col("_files")))
+    (salted.repartition("source_file", "_salt").drop("_salt", "_files")
+     .write.partitionBy("source_file").parquet(store.new_batch(base)))
 
 
 def landed_manifest(spark: SparkSession, base: str, dataset: str) -> DataFrame:
