@@ -19,6 +19,7 @@ JOBS = {
         history.status_values, history.snapshot_county_summary, history.county_trend, history.snapshot_diff,
         history.facility_history_scd2, history.facility_lifespans, history.approx_distinct_facilities,
         history.normalize_county, history.parse_capacity, history.sample_head, history.licensed_rate_trend,
+        history.status_transitions,
         crosswalk.load_crosswalk, crosswalk.schema_drift_report, crosswalk.normalize_headers,
         crosswalk.crosswalk_status_changes, crosswalk.beds_by_county_year, crosswalk.crosswalk_vs_listing,
         profile.profile_datasets, profile.present_key_columns, profile.top_value_counts, profile.table_shape,

@@ -488,3 +488,34 @@ FROM r
 SAMPLE_HEAD_SQL = f"""WITH {NEWEST_COPY.strip()}
 SELECT line_no, {", ".join(LISTING_RAW_COLUMNS)} FROM newest ORDER BY line_no LIMIT 3
 """
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities whose upper-cased licence status changed between consecutive feed dates.
+
+    One row per (snapshot_date, from_status, to_status) with the number of
+    facilities present on that date and on the feed date just before it
+    whose status differs (a null status counts as a value).  The rows are
+    clustered by id once, so the dedup and the per-facility lag share one
+    shuffle; the final counts are a partial aggregate.
+    """
+    rows = snapshot_rows(spark, root, by_id=True)
+    cal = snapshot_calendar(spark, listing(spark, root))
+    r = rows.select("snapshot_date", "FACID", upper_status("LICENSED_CERTIFIED").alias("status")).join(
+        F.broadcast(cal.select("snapshot_date", "idx")), "snapshot_date")
+    w = Window.partitionBy("FACID").orderBy("idx")
+    r = r.select("*", F.lag("idx").over(w).alias("_pidx"), F.lag("status").over(w).alias("from_status"))
+    moved = r.where((F.col("_pidx") == F.col("idx") - 1) & ~F.col("status").eqNullSafe(F.col("from_status")))
+    return moved.groupBy("snapshot_date", "from_status", F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("facilities"))
+
+
+STATUS_TRANSITIONS_SQL = f"""WITH {EARLIEST_BY_DATE.strip()},
+cal AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS idx
+        FROM (SELECT DISTINCT snapshot_date FROM facility_listing)),
+r AS (SELECT d.snapshot_date, d.FACID, upper(d.LICENSED_CERTIFIED) AS status, cal.idx FROM dedup_d d JOIN cal USING (snapshot_date)),
+l AS (SELECT *, lag(idx) OVER (PARTITION BY FACID ORDER BY idx) AS pidx,
+             lag(status) OVER (PARTITION BY FACID ORDER BY idx) AS from_status FROM r)
+SELECT snapshot_date, from_status, status AS to_status, CAST(count(*) AS BIGINT) AS facilities
+FROM l WHERE pidx = idx - 1 AND status IS DISTINCT FROM from_status GROUP BY 1, 2, 3
+"""

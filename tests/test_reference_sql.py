@@ -41,6 +41,7 @@ CASES = {
     "parse_capacity": (history.parse_capacity, history.PARSE_CAPACITY_SQL),
     "licensed_rate_trend": (history.licensed_rate_trend, history.LICENSED_RATE_TREND_SQL),
     "sample_head": (history.sample_head, history.SAMPLE_HEAD_SQL),
+    "status_transitions": (history.status_transitions, history.STATUS_TRANSITIONS_SQL),
     "latest_snapshot": (profile.latest_snapshot, profile.LATEST_SNAPSHOT_SQL),
     "services_per_facility": (services.services_per_facility, services.SERVICES_PER_FACILITY_SQL),
     "service_mix_by_county": (services.service_mix_by_county, services.SERVICE_MIX_BY_COUNTY_SQL),
