@@ -23,10 +23,6 @@ from snapreg.sources.sinks import read_csv, replace_table, write_csv
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
 
-CLEAN_COLUMNS = ["facility_id", "facility_name", "facility_type", "county", "zip_code", "city",
-                 "address", "license_status", "capacity", "phone", "county_code", "processed_at"]
-
-
 def run_instant(run_ts: datetime | None = None) -> datetime:
     """One UTC run instant (naive, in UTC) shared by every row a run stamps."""
     if run_ts is None:

@@ -170,17 +170,6 @@ def approx_top_values(spark: SparkSession, root: str, share: float = 0.01, per_c
 
 
 # Reference SQL (DuckDB) for the jobs above.
-TABLE_SHAPE_SQL = """
-WITH f AS (SELECT * FROM facility_listing
-           WHERE source_file = (SELECT max(source_file) FROM facility_listing)
-             AND landed_at = (SELECT min(landed_at) FROM facility_listing
-                              WHERE source_file = (SELECT max(source_file) FROM facility_listing)))
-SELECT 'facility_locations' AS dataset, CAST(count(*) AS BIGINT) AS row_count, 17 AS column_count FROM f
-UNION ALL
-SELECT 'facility_services', CAST(count(*) AS BIGINT), 7 FROM service_listing
-WHERE source_file = (SELECT max(source_file) FROM service_listing)
-"""
-
 LATEST_SNAPSHOT_SQL = """
 SELECT 'facility_locations' AS dataset, max(source_file) AS latest_name FROM facility_listing
 UNION ALL SELECT 'facility_services', max(source_file) FROM service_listing

@@ -14,12 +14,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapreg.functions.text import county_key, normalized_names, null_token_to_null
+from snapreg.functions.text import NULL_TOKENS, county_key, normalized_names, null_token_to_null
 from snapreg.operators import quality
 from snapreg.operators.summary import licensing_summary, order_summary
-from snapreg.plans.file_branch import iso_instant, run_instant, summarize_county_type, newest_clean
+from snapreg.plans.file_branch import iso_instant, newest_clean, run_instant, summarize_county_type
 from snapreg.plans.oracle_sql import CLEAN, NEWEST_COPY, rate_sql
-from snapreg.functions.text import NULL_TOKENS
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
 
