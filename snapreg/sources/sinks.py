@@ -28,10 +28,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading keeps the write's distinction: an unquoted empty field is null,
+# a quoted empty field ("") is the empty string.  The null marker is a
+# character that never occurs in the text, so "" is not mistaken for it.
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
