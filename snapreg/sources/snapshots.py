@@ -47,18 +47,19 @@ def _micros_literal(micros: int) -> Column:
 
 
 def newest_copy_key(listing: DataFrame) -> tuple[str, int | None] | None:
-    """(greatest source_file, micros of its earliest landed_at), or None."""
-    has_landed = "landed_at" in listing.columns
-    aggs = [F.max("source_file").alias("source_file")]
-    newest = listing.agg(*aggs).first()
-    if newest is None or newest["source_file"] is None:
+    """(greatest source_file, micros of its earliest landed_at), or None.
+
+    One global aggregate, no shuffle: the maximum of (file name, -landing
+    micros) is the greatest name paired with its earliest landing.
+    """
+    if "landed_at" not in listing.columns:
+        row = listing.agg(F.max("source_file").alias("f")).first()
+        return None if row is None or row["f"] is None else (row["f"], None)
+    key = F.struct(F.col("source_file").alias("f"), (-F.unix_micros("landed_at")).alias("neg"))
+    row = listing.where(F.col("source_file").isNotNull()).agg(F.max(key).alias("k")).first()
+    if row is None or row["k"] is None:
         return None
-    name = newest["source_file"]
-    if not has_landed:
-        return name, None
-    first = (listing.where(F.col("source_file") == F.lit(name))
-             .agg(F.unix_micros(F.min("landed_at")).alias("us")).first())
-    return name, first["us"]
+    return row["k"]["f"], -row["k"]["neg"]
 
 
 def newest_dump(listing: DataFrame, required: bool = True) -> DataFrame | None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-os.environ.setdefault("TZ", "UTC")
 import sys
 import tempfile
 from pathlib import Path
@@ -12,6 +11,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+# Python-side datetimes of collected rows are compared in UTC.
+os.environ.setdefault("TZ", "UTC")
 
 
 def data_dir() -> str:
