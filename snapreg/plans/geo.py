@@ -101,34 +101,37 @@ def unmatched_counties(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cell_index(boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """(cell_x, cell_y) -> candidate outlines whose bounding box meets the cell."""
+    """(cell_x, cell_y, GEOID) for every grid cell an outline's bounding box meets."""
     b = boundaries.withColumn("_bb", geo.bounding_box("rings"))
     xs = F.sequence(F.floor(F.col("_bb.min_x") / cell).cast("int"), F.floor(F.col("_bb.max_x") / cell).cast("int"))
     ys = F.sequence(F.floor(F.col("_bb.min_y") / cell).cast("int"), F.floor(F.col("_bb.max_y") / cell).cast("int"))
-    cells = b.select("GEOID", "NAME", "rings", F.explode(xs).alias("cell_x"), ys.alias("_ys"))
-    cells = cells.select("GEOID", "NAME", "rings", "cell_x", F.explode("_ys").alias("cell_y"))
-    return cells.groupBy("cell_x", "cell_y").agg(
-        F.collect_list(F.struct("GEOID", "NAME", "rings")).alias("candidates"))
+    cells = b.select("GEOID", F.explode(xs).alias("cell_x"), ys.alias("_ys"))
+    return cells.select("cell_x", F.explode("_ys").alias("cell_y"), "GEOID")
 
 
-def locate_points(points: DataFrame, boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+def locate_points(points: DataFrame, boundaries: DataFrame, keys: list[str],
+                  cell: float = CELL_DEGREES) -> DataFrame:
     """Add located_geoid and located_name: the smallest GEOID whose outline holds (px, py).
 
-    Each point looks up the outlines listed for its grid cell (a broadcast
-    equi-join on the cell; no pairs beyond the cell's candidates) and tests
-    them in-row with the even-odd rule.
+    Each point meets only the outlines listed for its grid cell (an
+    equi-join on the cell, no other pairs).  Cells list GEOIDs only and each
+    outline is broadcast once, keyed by GEOID, however many cells it covers.
+    The even-odd test runs in-row; the smallest containing GEOID per point is
+    an aggregate on ``keys``, which should be the columns the points are
+    already partitioned by, so it needs no further shuffle.
     """
-    index, small = localize_if_small(cell_index(boundaries, cell))
-    if small:
-        index = F.broadcast(index)
+    index, small_index = localize_if_small(cell_index(boundaries, cell))
+    outlines, small_outlines = localize_if_small(boundaries.select("GEOID", "NAME", "rings"))
     pts = (points.withColumn("cell_x", F.floor(F.col("px") / cell).cast("int"))
            .withColumn("cell_y", F.floor(F.col("py") / cell).cast("int")))
-    j = pts.join(index, ["cell_x", "cell_y"], "left")
-    inside = F.expr("filter(candidates, c -> " + geo.contains_point_sql("c.rings", "px", "py") + ")")
-    hit = F.array_min(F.transform(inside, lambda c: F.struct(c["GEOID"].alias("g"), c["NAME"].alias("n"))))
-    return (j.withColumn("_hit", hit)
-            .withColumn("located_geoid", F.col("_hit.g")).withColumn("located_name", F.col("_hit.n"))
-            .drop("_hit", "candidates", "cell_x", "cell_y"))
+    j = pts.join(F.broadcast(index) if small_index else index, ["cell_x", "cell_y"], "left")
+    j = j.join(F.broadcast(outlines) if small_outlines else outlines, "GEOID", "left")
+    inside = F.coalesce(geo.contains_point("rings", "px", "py"), F.lit(False))
+    hit = F.when(inside, F.struct(F.col("GEOID").alias("g"), F.col("NAME").alias("n")))
+    others = [c for c in points.columns if c not in keys]
+    agg = j.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others], F.min(hit).alias("_hit"))
+    return (agg.withColumn("located_geoid", F.col("_hit.g")).withColumn("located_name", F.col("_hit.n"))
+            .drop("_hit"))
 
 
 def locate_facilities_in_counties(spark: SparkSession, root: str) -> DataFrame:
@@ -137,12 +140,12 @@ def locate_facilities_in_counties(spark: SparkSession, root: str) -> DataFrame:
     newest = newest_snapshot_date(listing)
     rows = dedup_rows(earliest_copies(listing.where(F.col("snapshot_date") == F.lit(newest)),
                                       by="snapshot_date"))
-    pts = rows.select(F.col("FACID").alias("facility_id"),
+    pts = rows.select("snapshot_date", F.col("FACID").alias("facility_id"),
                       county_key_strict("COUNTY_NAME").alias("stated_county"),
                       parse_decimal("LONGITUDE", "double").alias("px"),
                       parse_decimal("LATITUDE", "double").alias("py")).where(
         F.col("px").isNotNull() & F.col("py").isNotNull())
-    located = locate_points(pts, state_boundaries(spark, root))
+    located = locate_points(pts, state_boundaries(spark, root), ["snapshot_date", "facility_id"])
     loc_county = county_key_strict("located_name")
     agrees = F.coalesce(F.col("stated_county") == loc_county, F.lit(False))
     return located.select("facility_id", "stated_county", "located_geoid",
