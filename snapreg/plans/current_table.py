@@ -54,13 +54,36 @@ def stored_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, str]
     return sorted(out)
 
 
-def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) -> str | None:
+def catch_up(current: DataFrame, pending: DataFrame, dates: list) -> DataFrame:
+    """All pending snapshots merged at once, equal to merging them one by one.
+
+    For each id: first_seen is the earliest date it was seen, last_seen the
+    latest, its values come from the row of its latest date, and it is
+    active when that date is the newest one merged.  Every pending date is
+    newer than anything in ``current``, so one aggregate over the stored
+    rows and the pending rows is the fixed point of the sequential merges.
+    """
+    newest = F.lit(max(dates)).cast("date")
+    stored = current.select("facility_id", "first_seen", F.col("last_seen").alias("_d"), *VALUES)
+    rows = pending.select(F.col("FACID").alias("facility_id"), F.col("snapshot_date").alias("first_seen"),
+                          F.col("snapshot_date").alias("_d"), *VALUES)
+    both = stored.unionByName(rows)
+    agg = both.groupBy("facility_id").agg(
+        F.min("first_seen").alias("first_seen"), F.max("_d").alias("last_seen"),
+        F.max_by(F.struct(*VALUES), "_d").alias("_v"))
+    return agg.select("facility_id", "first_seen", "last_seen", (F.col("last_seen") == newest).alias("is_active"),
+                      *[F.col(f"_v.{c}").alias(c) for c in VALUES])
+
+
+def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str, one_by_one: bool = False) -> str | None:
     """Merge every snapshot newer than the stored table, in date order.
 
     The dedup rows of all unmerged snapshots are computed in one pass and
-    staged sorted by snapshot_date, so each monthly merge reads only its
-    own row groups instead of rescanning the listing.  Returns the
-    folder of the newest version.
+    staged sorted by snapshot_date.  With ``one_by_one`` each snapshot is a
+    separate MERGE and version; otherwise the pending snapshots are merged
+    in one aggregate (catch_up) and written as one version named for the
+    newest date.  A monthly run has one pending snapshot either way.
+    Returns the folder of the newest version.
     """
     table_dir = table_dir.rstrip("/")
     versions = stored_versions(spark, table_dir)
@@ -76,11 +99,14 @@ def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str) ->
         # let each monthly merge skip other months without a further shuffle.
         rows.sortWithinPartitions("snapshot_date").write.parquet(staged)
         pending = spark.read.parquet(staged)
-        for d in dates:
-            merged = merge_snapshot(current, pending.where(F.col("snapshot_date") == F.lit(d)), d)
-            folder = f"{table_dir}/v-{d.isoformat()}-{uuid.uuid4().hex}"
-            merged.write.parquet(folder)
-            current = spark.read.schema(SCHEMA).parquet(folder)
+        if one_by_one:
+            for d in dates:
+                merged = merge_snapshot(current, pending.where(F.col("snapshot_date") == F.lit(d)), d)
+                folder = f"{table_dir}/v-{d.isoformat()}-{uuid.uuid4().hex}"
+                merged.write.parquet(folder)
+                current = spark.read.schema(SCHEMA).parquet(folder)
+        else:
+            catch_up(current, pending, dates).write.parquet(f"{table_dir}/v-{max(dates).isoformat()}-{uuid.uuid4().hex}")
     versions = stored_versions(spark, table_dir)
     return versions[-1][1] if versions else None
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,12 +92,18 @@ def landed_manifest(spark: SparkSession, base: str, dataset: str) -> DataFrame:
 
 
 def run_landing(spark: SparkSession, root: str, landing: str) -> DataFrame:
-    """Land both dump feeds into ``landing`` and return the availability manifest."""
-    parts = []
-    for dataset, table in FEEDS.items():
+    """Land both dump feeds into ``landing`` and return the availability manifest.
+
+    The feeds are independent, so their write jobs run concurrently.
+    """
+    def land(item: tuple[str, str]) -> DataFrame:
+        dataset, table = item
         base = f"{landing.rstrip('/')}/{dataset}"
         land_dataset(spark, read_table(spark, root, table), base)
-        parts.append(landed_manifest(spark, base, dataset))
+        return landed_manifest(spark, base, dataset)
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        parts = list(pool.map(land, FEEDS.items()))
     manifest = parts[0].unionByName(parts[1])
     return spark.read.parquet(replace_table(manifest, f"{landing.rstrip('/')}/_manifest"))
 
@@ -159,9 +166,17 @@ def day_one_ingest(spark: SparkSession, root: str, out: str | None = None,
     run_ts = file_branch.run_instant(run_ts)
     run_landing(spark, root, f"{out}/landing")
     records = parsed_history(spark, root)
-    replace_table(profile.profile_datasets(spark, root, records), f"{out}/profile")
-    replace_table(profile.top_value_counts(spark, root, records=records), f"{out}/top_values")
-    counts = load_tables(spark, root, f"{out}/warehouse", run_ts, records)
+    # Profiles and loads read the same inputs and write different tables:
+    # their Spark jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        profiled = pool.submit(lambda: replace_table(profile.profile_datasets(spark, root, records),
+                                                     f"{out}/profile"))
+        topped = pool.submit(lambda: replace_table(profile.top_value_counts(spark, root, records=records),
+                                                   f"{out}/top_values"))
+        loaded = pool.submit(load_tables, spark, root, f"{out}/warehouse", run_ts, records)
+        profiled.result()
+        topped.result()
+        counts = loaded.result()
     checks = [(name, n or 0) for name, n in counts.items()]
     ok = all(n > 0 for _, n in checks)
     if not ok:

@@ -24,9 +24,10 @@ def test_upsert_resumes_after_stop(spark, sf001, scratch_dir):
     listing = spark.read.parquet(f"{sf001}/facility_listing.parquet")
     dates = sorted(r[0] for r in listing.select("snapshot_date").distinct().collect())
     # Stop after the first half of the months, then resume over all of them.
-    current_table.merge_snapshots(spark, listing.where(F.col("snapshot_date") <= dates[5]), scratch_dir)
+    current_table.merge_snapshots(spark, listing.where(F.col("snapshot_date") <= dates[5]), scratch_dir,
+                                  one_by_one=True)
     n_versions = len(current_table.stored_versions(spark, scratch_dir))
-    latest = current_table.merge_snapshots(spark, listing, scratch_dir)
+    latest = current_table.merge_snapshots(spark, listing, scratch_dir, one_by_one=True)
     assert len(current_table.stored_versions(spark, scratch_dir)) == n_versions + len(dates) - 6
     again = current_table.merge_snapshots(spark, listing, scratch_dir)
     assert again == latest
@@ -107,3 +108,15 @@ def test_load_report_and_quarantines(spark, sf001, scratch_dir):
     first = dump.where(F.col("source_file") == newest).agg(F.min("landed_at")).first()[0]
     assert good.count() + bad.count() == dump.where(
         (F.col("source_file") == newest) & (F.col("landed_at") == first)).count()
+
+
+def test_catch_up_equals_one_by_one(spark, sf001, scratch_dir):
+    listing = spark.read.parquet(f"{sf001}/facility_listing.parquet")
+    dates = sorted(r[0] for r in listing.select("snapshot_date").distinct().collect())
+    one = current_table.merge_snapshots(spark, listing, f"{scratch_dir}/one", one_by_one=True)
+    # Stop after four months, then catch up on the rest in one pass.
+    current_table.merge_snapshots(spark, listing.where(F.col("snapshot_date") <= dates[3]), f"{scratch_dir}/all")
+    both = current_table.merge_snapshots(spark, listing, f"{scratch_dir}/all")
+    a = sorted(tuple(r) for r in spark.read.parquet(one).collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(both).collect())
+    assert a == b
