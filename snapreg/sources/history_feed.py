@@ -22,7 +22,7 @@ differs from its file's header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapreg.functions.text import normalize_header_col, normalized_names, null_token_to_null
@@ -70,7 +70,13 @@ def assemble_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     base = lines.select("file_name", "line_no", "line",
                         ((quote_count(F.col("line")) % 2) == 1).alias("_odd"))
     odd = base.where(F.col("_odd")).select("file_name", "line_no", F.lit(1).cast("long").alias("_one"))
-    odd = running_aggregate(odd, "file_name", "line_no", "_one", "sum", "_k", block_size)
+    local_odd, few = localize_if_small(odd)
+    if few:
+        # Few such lines: rank them in one small local window.
+        odd = local_odd.withColumn("_k", F.row_number().over(
+            Window.partitionBy("file_name").orderBy("line_no")).cast("long"))
+    else:
+        odd = running_aggregate(odd, "file_name", "line_no", "_one", "sum", "_k", block_size)
     opens = odd.where(F.col("_k") % 2 == 1).select(
         "file_name", F.col("line_no").alias("_open"), ((F.col("_k") + 1) / 2).cast("long").alias("_pair"))
     closes = odd.where(F.col("_k") % 2 == 0).select(
@@ -100,7 +106,8 @@ def parsed_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Records with their fields and their file's header.
 
     Adds fields (array), header (raw names), columns (normalised names),
-    is_header and malformed.
+    is_header and malformed.  The header table (one row per file) is
+    collected once, after a size check, and broadcast.
     """
     recs = assemble_records(lines, block_size).withColumn("fields", split_fields(F.col("record")))
     headers = recs.where(F.col("line_no") == 1).select(
