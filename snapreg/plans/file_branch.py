@@ -66,16 +66,20 @@ def clean_facilities(spark: SparkSession, root: str, run_ts: datetime | None = N
     return newest_clean(spark, root, run_ts)
 
 
-def summarize_county_type(clean: DataFrame) -> DataFrame:
-    """Facilities, licensed facilities and licensed rate per county and type."""
+def summarize_county_type(clean: DataFrame, accepted: tuple[str, ...] = (LICENSED,)) -> DataFrame:
+    """Facilities, licensed facilities and licensed rate per county and type.
+
+    ``accepted`` lists the (upper-cased) status values that count as
+    licensed; by default only the exact text 'LICENSED'.
+    """
     rows = clean.where(F.col("county").isNotNull())
-    summary = licensing_summary(rows, ["county", "facility_type"])
+    summary = licensing_summary(rows, ["county", "facility_type"], accepted=accepted)
     return order_summary(summary)
 
 
-def county_summary(spark: SparkSession, root: str) -> DataFrame:
+def county_summary(spark: SparkSession, root: str, accepted: tuple[str, ...] = (LICENSED,)) -> DataFrame:
     """County by type summary of the cleaned newest dump (the flagship job)."""
-    return summarize_county_type(newest_clean(spark, root))
+    return summarize_county_type(newest_clean(spark, root), accepted)
 
 
 def write_file_branch(spark: SparkSession, root: str, out_dir: str,
@@ -93,10 +97,10 @@ def write_file_branch(spark: SparkSession, root: str, out_dir: str,
     return {"facilities_clean": clean_path, "county_summary": summary_path}
 
 
-def licensed_rate_by_county(spark: SparkSession, root: str) -> DataFrame:
+def licensed_rate_by_county(spark: SparkSession, root: str, accepted: tuple[str, ...] = (LICENSED,)) -> DataFrame:
     """Total, licensed count and rate per county over all types."""
     rows = newest_clean(spark, root).where(F.col("county").isNotNull())
-    return licensing_summary(rows, ["county"]).orderBy("county")
+    return licensing_summary(rows, ["county"], accepted=accepted).orderBy("county")
 
 
 def county_totals(summary: DataFrame) -> DataFrame:

@@ -161,3 +161,14 @@ def test_localized_instants_survive_any_driver_time_zone(spark):
         time.tzset()
     assert small
     assert local.join(df, ["t", "k"]).count() == 1
+
+
+def test_accepted_statuses_are_a_parameter(spark):
+    from snapreg.plans.file_branch import summarize_county_type
+    # Made-up clean rows: statuses as the file branch upper-cases them.
+    rows = [("a", "X", "LICENSED"), ("a", "X", "LICENSED AND CERTIFIED"), ("a", "X", "LICENSED "), ("a", "X", None)]
+    df = spark.createDataFrame(rows, "county string, facility_type string, license_status string")
+    exact = summarize_county_type(df).first()
+    wide = summarize_county_type(df, ("LICENSED", "LICENSED AND CERTIFIED")).first()
+    assert (exact.total_facilities, exact.licensed_count, exact.compliance_rate_pct) == (4, 1, 25.0)
+    assert (wide.licensed_count, wide.compliance_rate_pct) == (2, 50.0)
