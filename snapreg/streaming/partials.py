@@ -25,6 +25,7 @@ from snapreg.sources import store
 from snapreg.sources.tables import FACILITY_LISTING
 
 _BATCH = re.compile(r"/b(\d{12})-[0-9a-f]+$")
+_COMPACTED = re.compile(r"/c(\d{12})-[0-9a-f]+$")
 
 Partial = Callable[[DataFrame], DataFrame]
 
@@ -63,13 +64,59 @@ def run_partials(stream: DataFrame, partials: dict[str, Partial], work: str, que
     writer.start().awaitTermination()
 
 
-def read_partial(spark: SparkSession, work: str, name: str, schema: str) -> DataFrame:
-    """Union of one committed copy per batch id of a partial table."""
-    chosen: dict[str, str] = {}
+def _batches(spark: SparkSession, work: str, name: str) -> dict[int, str]:
+    """One committed folder per batch id (the first in name order)."""
+    chosen: dict[int, str] = {}
     for folder in store.complete_batches(spark, f"{work.rstrip('/')}/{name}"):
         m = _BATCH.search(folder.rstrip("/"))
-        if m and m.group(1) not in chosen:
-            chosen[m.group(1)] = folder
-    if not chosen:
+        if m and int(m.group(1)) not in chosen:
+            chosen[int(m.group(1))] = folder
+    return chosen
+
+
+def _compactions(spark: SparkSession, work: str, name: str) -> list[tuple[int, str]]:
+    out = []
+    for folder in store.complete_batches(spark, f"{work.rstrip('/')}/{name}_compacted"):
+        m = _COMPACTED.search(folder.rstrip("/"))
+        if m:
+            out.append((int(m.group(1)), folder))
+    return sorted(out)
+
+
+def read_partial(spark: SparkSession, work: str, name: str, schema: str) -> DataFrame:
+    """A partial table: its newest compaction plus every later batch, one copy per batch id."""
+    compacted = _compactions(spark, work, name)
+    upto, folders = -1, []
+    if compacted:
+        upto, folder = compacted[-1]
+        folders.append(folder)
+    batches = _batches(spark, work, name)
+    folders += [batches[b] for b in sorted(batches) if b > upto]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[chosen[k] for k in sorted(chosen)])
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def compact_partial(spark: SparkSession, work: str, name: str, schema: str,
+                    reduce: Callable[[DataFrame], DataFrame] | None = None) -> str | None:
+    """Rewrite a partial table's folders into one compacted folder (write-once).
+
+    ``reduce`` may combine rows on the way (for example summing counts per
+    key), so a long-running stream keeps its partials small.  The folder
+    name records the last batch id it covers; batch folders are left in
+    place and simply stop being read.
+    """
+    batches = _batches(spark, work, name)
+    if not batches:
+        return None
+    upto = max(batches)
+    # One listing decides what the compaction covers, so a batch that
+    # commits meanwhile is neither included nor skipped.
+    compacted = _compactions(spark, work, name)
+    done = compacted[-1][0] if compacted else -1
+    folders = ([compacted[-1][1]] if compacted else []) + [batches[b] for b in sorted(batches) if done < b <= upto]
+    df = spark.read.schema(schema).parquet(*folders)
+    out = reduce(df) if reduce else df
+    folder = f"{work.rstrip('/')}/{name}_compacted/c{upto:012d}-{uuid.uuid4().hex[:12]}"
+    out.write.parquet(folder)
+    return folder

@@ -120,3 +120,20 @@ def test_catch_up_equals_one_by_one(spark, sf001, scratch_dir):
     a = sorted(tuple(r) for r in spark.read.parquet(one).collect())
     b = sorted(tuple(r) for r in spark.read.parquet(both).collect())
     assert a == b
+
+
+def test_compacted_partials_read_the_same(spark, sf001, scratch_dir):
+    from snapreg.streaming import partials
+    root = _scrambled_copy(spark, sf001, n_files=4)
+    before = sorted(tuple(r) for r in monitors.stream_quality_monitor(
+        spark, root, work=scratch_dir, files_per_trigger=1).collect())
+    schema = ("source_file string, landed_at timestamp, lines bigint, null_id bigint, null_name bigint, "
+              "null_county bigint, null_status bigint")
+    summed = ["lines", "null_id", "null_name", "null_county", "null_status"]
+    folder = partials.compact_partial(
+        spark, scratch_dir, "counts", schema,
+        lambda df: df.groupBy("source_file", "landed_at").agg(*[F.sum(c).cast("bigint").alias(c) for c in summed]))
+    assert folder is not None
+    after = sorted(tuple(r) for r in monitors.stream_quality_monitor(
+        spark, root, work=scratch_dir, files_per_trigger=1).collect())
+    assert after == before
