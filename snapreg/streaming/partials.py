@@ -44,8 +44,15 @@ def listing_stream(spark: SparkSession, root: str, files_per_trigger: int | None
     return reader.parquet(stream_source_path(root))
 
 
-def run_partials(stream: DataFrame, partials: dict[str, Partial], work: str, query_name: str | None = None) -> None:
-    """Drain the stream once (availableNow), writing each partial per batch."""
+def run_partials(stream: DataFrame, partials: dict[str, Partial], work: str, query_name: str | None = None,
+                 every: str | None = None):
+    """Write each partial per micro-batch.
+
+    By default the stream is drained once (availableNow) and the call
+    returns when it is done.  With ``every`` (for example '10 minutes') the
+    query keeps running on that processing-time trigger and its handle is
+    returned; the same partials and readers apply.
+    """
     work = work.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -56,12 +63,15 @@ def run_partials(stream: DataFrame, partials: dict[str, Partial], work: str, que
         finally:
             batch.unpersist()
 
-    writer = (stream.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", f"{work}/_checkpoint")
-              .trigger(availableNow=True))
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{work}/_checkpoint")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    writer.start().awaitTermination()
+    query = writer.start()
+    if every:
+        return query
+    query.awaitTermination()
+    return None
 
 
 def _batches(spark: SparkSession, work: str, name: str) -> dict[int, str]:
