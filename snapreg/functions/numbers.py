@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snapreg.functions.text import col, strip_white
 
 # Optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 # Optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 

@@ -4,6 +4,8 @@ Each job's reference query is a constant beside the job's code; these
 fragments hold the common steps (newest copy, clean rows) written once.
 """
 
+from snapreg.functions.numbers import DECIMAL_PATTERN
+
 # Unicode white space, as a character class for the RE2 engine.
 WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -12,7 +14,7 @@ def strip_white_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
 
 
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_RE = DECIMAL_PATTERN
 
 
 def parse_decimal_sql(expr: str, dtype: str = "FLOAT") -> str:

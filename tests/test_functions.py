@@ -16,9 +16,11 @@ def one_col(spark, values, dtype="string"):
 
 
 def test_parse_decimal(spark):
-    vals = ["12", "12.0", " 12 ", "-1", "1,200", "N/A", "", None, "1e3", "unknown", "Infinity", "1f", "\t7\t"]
+    vals = ["12", "12.0", " 12 ", "-1", "1,200", "N/A", "", None, "1e3", "unknown", "Infinity", "1f", "\t7\t",
+            ".5", "+3.5E-1"]
     got = [r[0] for r in one_col(spark, vals).select(parse_decimal("v", "float")).collect()]
-    assert got == [12.0, 12.0, 12.0, -1.0, None, None, None, None, 1000.0, None, None, None, 7.0]
+    assert got == [12.0, 12.0, 12.0, -1.0, None, None, None, None, 1000.0, None, None, None, 7.0, None,
+                   pytest.approx(0.35)]
 
 
 def test_parse_integer(spark):
