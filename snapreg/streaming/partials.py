@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,10 +57,16 @@ def run_partials(stream: DataFrame, partials: dict[str, Partial], work: str, que
     work = work.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is cached once and its partials are written as
+        # concurrent Spark jobs.
         batch.persist()
+
+        def write(item: tuple[str, Partial]) -> None:
+            name, fn = item
+            fn(batch).write.parquet(f"{work}/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
         try:
-            for name, fn in partials.items():
-                fn(batch).write.parquet(f"{work}/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+            with ThreadPoolExecutor(max_workers=len(partials)) as pool:
+                list(pool.map(write, partials.items()))
         finally:
             batch.unpersist()
 
