@@ -145,3 +145,25 @@ def test_decoded_layer_equals_boundary_table(spark, sf001):
     for name in names:
         layer = decoded.where(F.col("archive_name") == name).drop("archive_name")
         assert layer.exceptAll(table).count() == 0 and table.exceptAll(layer).count() == 0
+
+
+def test_header_collision_raises(spark):
+    from snapreg.sources import history_feed as feed
+    # Made-up feed lines whose header names collide once normalised.
+    lines = ["A B,a-b,c", "1,2,3"]
+    df = spark.createDataFrame([("d_20260101/part-00000.csv", i + 1, t) for i, t in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    with pytest.raises(ValueError):
+        feed.header_layout(feed.parsed_records(df))
+
+
+def test_truncated_record_is_quarantined(spark):
+    from conftest import data_dir
+    root = f"{data_dir()}/sf0.1"
+    bad = crosswalk.crosswalk_quarantine(spark, root).collect()
+    lines = duckdb.sql(f"SELECT file_name, max(line_no) FROM '{root}/crosswalk_lines.parquet' "
+                       "GROUP BY 1").fetchall()
+    newest = max(f.rsplit("/", 1)[0] for f, _ in lines)
+    last = {f: n for f, n in lines if f.startswith(newest + "/")}
+    opened = [r for r in bad if r.reason == "open_quote"]
+    assert opened and all(r.last_line_no == last[r.file_name] for r in opened)
