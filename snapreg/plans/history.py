@@ -76,20 +76,20 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    """Facility ids repeated within each landed dump."""
-    rows = earliest_copies(listing(spark, root)).where(F.col("FACID").isNotNull())
+    """Facility ids repeated within each landed dump, one row per dump.
+
+    Two partial aggregates: lines per (file, id), then per file.  The null
+    id is kept as a group so that a file whose ids are all null still gets
+    its row (with zero ids).
+    """
+    rows = earliest_copies(listing(spark, root))
     per_id = rows.groupBy("source_file", "FACID").agg(F.count(F.lit(1)).alias("n"))
-    agg = per_id.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.count_if(F.col("n") > 1).alias("failures"),
-        F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"))
-    files = rows.select("source_file").distinct()
-    full = files.join(agg, "source_file", "left")
-    return full.select("source_file",
-                       F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"),
-                       F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
-                       F.coalesce("extra_rows", F.lit(0)).cast("bigint").alias("extra_rows"),
-                       (F.coalesce("failures", F.lit(0)) == 0).alias("passed"))
+    has_id = F.col("FACID").isNotNull()
+    return per_id.groupBy("source_file").agg(
+        F.count_if(has_id).cast("bigint").alias("distinct_ids"),
+        F.count_if(has_id & (F.col("n") > 1)).cast("bigint").alias("failures"),
+        F.coalesce(F.sum(F.when(has_id, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("extra_rows"),
+        (F.count_if(has_id & (F.col("n") > 1)) == 0).alias("passed"))
 
 
 def flag_copies(manifest: DataFrame) -> DataFrame:
@@ -374,10 +374,11 @@ CHECK_NOT_NULL_SQL = f"""WITH {EARLIEST_COPIES.strip()}
     for c in LISTING_RAW_COLUMNS)
 
 CHECK_UNIQUE_SQL = f"""WITH {EARLIEST_COPIES.strip()},
-per_id AS (SELECT source_file, FACID, count(*) AS n FROM earliest WHERE FACID IS NOT NULL GROUP BY 1, 2)
-SELECT source_file, CAST(count(*) AS BIGINT) AS distinct_ids,
-       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS failures,
-       CAST(sum(n - 1) AS BIGINT) AS extra_rows, count(*) FILTER (WHERE n > 1) = 0 AS passed
+per_id AS (SELECT source_file, FACID, count(*) AS n FROM earliest GROUP BY 1, 2)
+SELECT source_file, CAST(count(*) FILTER (WHERE FACID IS NOT NULL) AS BIGINT) AS distinct_ids,
+       CAST(count(*) FILTER (WHERE FACID IS NOT NULL AND n > 1) AS BIGINT) AS failures,
+       CAST(coalesce(sum(n - 1) FILTER (WHERE FACID IS NOT NULL), 0) AS BIGINT) AS extra_rows,
+       count(*) FILTER (WHERE FACID IS NOT NULL AND n > 1) = 0 AS passed
 FROM per_id GROUP BY source_file
 """
 

@@ -172,3 +172,16 @@ def test_accepted_statuses_are_a_parameter(spark):
     wide = summarize_county_type(df, ("LICENSED", "LICENSED AND CERTIFIED")).first()
     assert (exact.total_facilities, exact.licensed_count, exact.compliance_rate_pct) == (4, 1, 25.0)
     assert (wide.licensed_count, wide.compliance_rate_pct) == (2, 50.0)
+
+
+def test_check_unique_keeps_files_without_ids(spark, scratch_dir):
+    from snapreg.plans.history import check_unique
+    # Made-up landed lines: one file's ids are all null.
+    t = datetime(2026, 1, 1, 6)
+    rows = [("a.csv", t.date(), t, 2, "1"), ("a.csv", t.date(), t, 3, "1"), ("a.csv", t.date(), t, 4, "1"),
+            ("a.csv", t.date(), t, 5, None), ("b.csv", t.date(), t, 2, None)]
+    df = spark.createDataFrame(rows, "source_file string, snapshot_date date, landed_at timestamp, "
+                                     "line_no bigint, FACID string")
+    df.write.parquet(f"{scratch_dir}/facility_listing.parquet")
+    got = {r.source_file: tuple(r)[1:] for r in check_unique(spark, scratch_dir).collect()}
+    assert got == {"a.csv": (1, 1, 2, False), "b.csv": (0, 0, 0, True)}
