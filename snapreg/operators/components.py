@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from snapreg.workspace import checkpoint_root
 
 
 def star_edges(rows: DataFrame, node: str, keys: list[str]) -> DataFrame:
@@ -61,23 +61,22 @@ def _signature(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node id.
 
     Rounds checkpoint to the session's checkpoint folder, a reliable store
     that survives the loss of executors.
     """
+    checkpoint_root(edges.sparkSession)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     last = _signature(current)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         sig = _signature(nxt)
         current = nxt
         if sig == last:
             break
         last = sig
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged: every edge is (member, minimum of its component).
     centers = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))

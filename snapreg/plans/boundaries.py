@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapreg.sources import archives as arc
 from snapreg.sources.sinks import replace_table
-from snapreg.sources.tables import BOUNDARY_ARCHIVES, read_table
+from snapreg.sources.tables import BOUNDARY_ARCHIVES, COUNTY_ARCHIVES, read_table
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -15,8 +15,9 @@ def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unreadable_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Names of fetched archives that cannot be opened."""
-    return arc.unreadable_archives(read_table(spark, root, BOUNDARY_ARCHIVES))
+    """Fetched archives, of the whole layer or of one county, that cannot be opened and must be fetched again."""
+    fetched = read_table(spark, root, BOUNDARY_ARCHIVES).unionByName(read_table(spark, root, COUNTY_ARCHIVES))
+    return arc.unreadable_archives(fetched)
 
 
 def decode_boundary_archives(spark: SparkSession, root: str) -> DataFrame:

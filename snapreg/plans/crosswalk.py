@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapreg.functions.numbers import parse_integer
-from snapreg.functions.text import county_key, normalize_header_col, trim_spaces
+from snapreg.functions.text import county_key, normalize_header_col, null_token_to_null, trim_spaces
 from snapreg.operators.dedup import first_per_key
-from snapreg.operators.joins import localize_if_small
+from snapreg.operators.joins import join_small, localize_if_small
 from snapreg.plans.file_branch import run_instant
 from snapreg.plans.warehouse import loaded_at_literal
 from snapreg.sources import history_feed as feed
 from snapreg.sources.snapshots import landing_dir, newest_dump
-from snapreg.sources.tables import CROSSWALK_LINES, FACILITY_LISTING, read_table
+from snapreg.sources.tables import CROSSWALK_LINES, FACILITY_LISTING, MIRROR_LINES, read_table
 
 RAW_HISTORY = "raw_across_time_summary"
 
@@ -37,7 +37,8 @@ def history_rows(spark: SparkSession, root: str, records: DataFrame | None = Non
     that uses them several times); otherwise they are parsed here.
     """
     recs = newest_records(spark, root) if records is None else records
-    return feed.typed_records(recs, feed.header_layout(recs))
+    lines = feed.newest_landing_lines(read_table(spark, root, CROSSWALK_LINES))
+    return feed.typed_records(recs, feed.header_layout(feed.file_headers(lines)))
 
 
 def load_crosswalk(spark: SparkSession, root: str, run_ts: datetime | None = None,
@@ -53,6 +54,34 @@ def crosswalk_quarantine(spark: SparkSession, root: str, records: DataFrame | No
     return feed.malformed_records(newest_records(spark, root) if records is None else records)
 
 
+def malformed_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed records of every history-feed file, landed or fetched again, with the lines they span."""
+    lines = read_table(spark, root, CROSSWALK_LINES).unionByName(read_table(spark, root, MIRROR_LINES))
+    return feed.malformed_records(feed.parsed_records(lines)).select(
+        "file_name", F.col("line_no").alias("first_line"), F.col("last_line_no").alias("last_line"), "reason")
+
+
+def history_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Facility years whose status or beds changed from one history landing to the next."""
+    lines = read_table(spark, root, CROSSWALK_LINES).where(F.col("file_name").contains("/"))
+    good = feed.parsed_records(lines).where(~F.col("is_header") & ~F.col("malformed"))
+    value = F.map_from_arrays(F.col("columns"), F.col("fields"))
+    rows = good.select(
+        landing_dir(F.col("file_name")).alias("landing"), "file_name", "line_no",
+        null_token_to_null(value["facility_id"]).alias("facility_id"), parse_integer(value["year"], "int").alias("year"),
+        trim_spaces(F.upper(null_token_to_null(value["status"]))).alias("status"),
+        parse_integer(value["beds_licensed"], "bigint").alias("beds")).dropna(subset=["facility_id", "year"])
+    rows = first_per_key(rows, ["landing", "facility_id", "year"], ["file_name", "line_no"])
+    landings = lines.select(landing_dir(F.col("file_name")).alias("landing")).distinct()
+    landings = landings.withColumn("next_landing", F.lead("landing").over(Window.orderBy("landing")))
+    before = join_small(rows, landings.where("next_landing is not null"), "landing").select(
+        F.col("next_landing").alias("landing"), "facility_id", "year", F.col("status").alias("prev_status"),
+        F.col("beds").alias("prev_beds"))
+    changed = ~F.col("status").eqNullSafe(F.col("prev_status")) | ~F.col("beds").eqNullSafe(F.col("prev_beds"))
+    return rows.join(before, ["landing", "facility_id", "year"]).where(changed).select(
+        "landing", "facility_id", "year", "prev_status", "status", "prev_beds", "beds")
+
+
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Header and record health of every landed history-feed file."""
     recs = feed.parsed_records(read_table(spark, root, CROSSWALK_LINES))
@@ -76,25 +105,22 @@ def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
     """Every header name of every landed file, normalised, with collisions flagged."""
     lines = read_table(spark, root, CROSSWALK_LINES)
-    recs = feed.assemble_records(lines).where(F.col("line_no") == 1)
-    names = recs.select("file_name", F.posexplode(feed.split_fields(F.col("record"))).alias("pos", "raw_name"))
+    names = feed.file_headers(lines).select("file_name", F.posexplode("header").alias("pos", "raw_name"))
     names = names.select("file_name", (F.col("pos") + 1).cast("int").alias("position"), "raw_name",
                          normalize_header_col("raw_name").alias("normalized_name"))
     w = Window.partitionBy("file_name", "normalized_name")
     return names.withColumn("collides", F.count(F.lit(1)).over(w) > 1)
 
 
-def kept_history(spark: SparkSession, root: str) -> DataFrame:
-    """One record per (facility_id, year): the smallest (file_name, line_no)."""
-    rows = history_rows(spark, root).where(F.col("facility_id").isNotNull() & F.col("year").isNotNull())
-    # Clustered by id once: the dedup window and the per-facility status
-    # window below share this shuffle.
-    return first_per_key(rows.repartition("facility_id"), ["facility_id", "year"], ["file_name", "line_no"])
+def kept_history(spark: SparkSession, root: str, present: tuple[str, ...] = ("facility_id", "year")) -> DataFrame:
+    """One record per (facility_id, year): the smallest (file_name, line_no) of those with all ``present`` columns."""
+    rows = history_rows(spark, root).dropna(subset=list(present))
+    return first_per_key(rows, ["facility_id", "year"], ["file_name", "line_no"])
 
 
 def crosswalk_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year status changes per facility in the newest landing."""
-    rows = kept_history(spark, root).where(F.col("status").isNotNull())
+    rows = kept_history(spark, root, ("facility_id", "year", "status"))
     rows = rows.select("facility_id", parse_integer("year", "int").alias("year"),
                        trim_spaces(F.upper("status")).alias("status"))
     w = Window.partitionBy("facility_id").orderBy("year")

@@ -3,10 +3,11 @@
 Each merge is a full outer join of the stored table with one snapshot's
 dedup rows on the facility id: new ids are inserted, known ids take the
 snapshot's values, ids missing from the snapshot stay but turn inactive.
-Every merge writes a new version folder named after the snapshot date; the
-newest committed version is the table.  A rerun merges only snapshots newer
-than that version, so re-merging changes nothing and a stopped run resumes
-from the first unmerged snapshot.
+Every merge writes a new version folder named after the newest snapshot date
+and the number of snapshots merged; the last committed version is the table.
+Each version keeps the list of its snapshot dates, so a rerun merges exactly
+those that are missing: re-merging changes nothing, a stopped run resumes, and
+a snapshot that lands late counts as if it had come in order.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from snapreg.workspace import work_dir
 VALUES = ["FACNAME", "COUNTY_NAME", "LICENSED_CERTIFIED", "CAPACITY", "NPI"]
 SCHEMA = ("facility_id string, first_seen date, last_seen date, is_active boolean, FACNAME string, "
           "COUNTY_NAME string, LICENSED_CERTIFIED string, CAPACITY string, NPI string")
-_VERSION = re.compile(r"/v-(\d{4}-\d{2}-\d{2})-[0-9a-f]+$")
+_VERSION = re.compile(r"/v-(\d{4}-\d{2}-\d{2}-\d{6})-[0-9a-f]+$")
 
 
 def merge_snapshot(current: DataFrame, snapshot: DataFrame, date) -> DataFrame:
@@ -45,25 +46,31 @@ def merge_snapshot(current: DataFrame, snapshot: DataFrame, date) -> DataFrame:
 
 
 def stored_versions(spark: SparkSession, table_dir: str) -> list[tuple[str, str]]:
-    """(snapshot date text, folder) of committed versions, oldest first."""
+    """(newest date and number of snapshots, folder) of committed versions, oldest first."""
     out = []
     for d in store.complete_batches(spark, table_dir):
         m = _VERSION.search(d)
-        if m:
+        if m and store.is_complete(spark, merged_dates_folder(d)):
             out.append((m.group(1), d))
     return sorted(out)
 
 
-def catch_up(current: DataFrame, pending: DataFrame, dates: list) -> DataFrame:
+def merged_dates_folder(version: str) -> str:
+    """Where a version keeps the dates of the snapshots merged into it."""
+    table_dir, _, name = version.rstrip("/").rpartition("/")
+    return f"{table_dir}/_merged/{name}"
+
+
+def catch_up(current: DataFrame, pending: DataFrame, newest_date) -> DataFrame:
     """All pending snapshots merged at once, equal to merging them one by one.
 
     For each id: first_seen is the earliest date it was seen, last_seen the
     latest, its values come from the row of its latest date, and it is
-    active when that date is the newest one merged.  Every pending date is
-    newer than anything in ``current``, so one aggregate over the stored
-    rows and the pending rows is the fixed point of the sequential merges.
+    active when that date is the newest one merged.  A stored row already
+    stands for its id's latest date, so the pending dates may be older than
+    stored ones: one aggregate over both is what merging in order gives.
     """
-    newest = F.lit(max(dates)).cast("date")
+    newest = F.lit(newest_date).cast("date")
     stored = current.select("facility_id", "first_seen", F.col("last_seen").alias("_d"), *VALUES)
     rows = pending.select(F.col("FACID").alias("facility_id"), F.col("snapshot_date").alias("first_seen"),
                           F.col("snapshot_date").alias("_d"), *VALUES)
@@ -76,37 +83,44 @@ def catch_up(current: DataFrame, pending: DataFrame, dates: list) -> DataFrame:
 
 
 def merge_snapshots(spark: SparkSession, listing: DataFrame, table_dir: str, one_by_one: bool = False) -> str | None:
-    """Merge every snapshot newer than the stored table, in date order.
-
-    The dedup rows of all unmerged snapshots are computed in one pass and
-    staged sorted by snapshot_date.  With ``one_by_one`` each snapshot is a
-    separate MERGE and version; otherwise the pending snapshots are merged
-    in one aggregate (catch_up) and written as one version named for the
-    newest date.  A monthly run has one pending snapshot either way.
-    Returns the folder of the newest version.
+    """Merge every snapshot that the stored table lacks; returns the folder of the newest version.
+
+    The dedup rows of all missing snapshots are computed in one pass and
+    merged in one aggregate (catch_up), written as one version.  With
+    ``one_by_one``, snapshots newer than the table are separate MERGEs and
+    versions, in date order; late ones are caught up together first.
     """
     table_dir = table_dir.rstrip("/")
     versions = stored_versions(spark, table_dir)
-    done = versions[-1][0] if versions else None
-    current = (spark.read.schema(SCHEMA).parquet(versions[-1][1]) if versions
-               else spark.createDataFrame([], SCHEMA))
-    todo = listing if done is None else listing.where(F.col("snapshot_date") > F.lit(done).cast("date"))
-    dates = [r["snapshot_date"] for r in todo.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    if dates:
+    current, done = spark.createDataFrame([], SCHEMA), []
+    if versions:
+        current = spark.read.schema(SCHEMA).parquet(versions[-1][1])
+        done = [r[0] for r in spark.read.parquet(merged_dates_folder(versions[-1][1])).collect()]
+    dates = listing.select("snapshot_date").where("snapshot_date is not null").distinct()
+    todo = sorted({r[0] for r in dates.collect()} - set(done))
+    if todo:
         staged = f"{table_dir}/_staged-{uuid.uuid4().hex}"
-        rows = dedup_rows(earliest_copies(todo, by="snapshot_date")).select("snapshot_date", "FACID", *VALUES)
+        rows = listing.where(F.col("snapshot_date").isin(todo))
+        rows = dedup_rows(earliest_copies(rows, by="snapshot_date")).select("snapshot_date", "FACID", *VALUES)
         # Sorted by date inside each task, so Parquet row-group statistics
         # let each monthly merge skip other months without a further shuffle.
         rows.sortWithinPartitions("snapshot_date").write.parquet(staged)
         pending = spark.read.parquet(staged)
-        if one_by_one:
-            for d in dates:
-                merged = merge_snapshot(current, pending.where(F.col("snapshot_date") == F.lit(d)), d)
-                folder = f"{table_dir}/v-{d.isoformat()}-{uuid.uuid4().hex}"
-                merged.write.parquet(folder)
-                current = spark.read.schema(SCHEMA).parquet(folder)
-        else:
-            catch_up(current, pending, dates).write.parquet(f"{table_dir}/v-{max(dates).isoformat()}-{uuid.uuid4().hex}")
+
+        def write(table: DataFrame, new: list) -> DataFrame:
+            done.extend(new)
+            folder = f"{table_dir}/v-{max(done).isoformat()}-{len(done):06d}-{uuid.uuid4().hex}"
+            # The version counts once both its dates and its rows are committed.
+            spark.createDataFrame([(d,) for d in done], "snapshot_date date").coalesce(1).write.parquet(
+                merged_dates_folder(folder))
+            table.write.parquet(folder)
+            return spark.read.schema(SCHEMA).parquet(folder)
+
+        late = [d for d in todo if not one_by_one or done and d < max(done)]
+        if late:
+            current = write(catch_up(current, pending.where(F.col("snapshot_date").isin(late)), max(done + late)), late)
+        for d in sorted(set(todo) - set(late)):
+            current = write(merge_snapshot(current, pending.where(F.col("snapshot_date") == F.lit(d)), d), [d])
     versions = stored_versions(spark, table_dir)
     return versions[-1][1] if versions else None
 

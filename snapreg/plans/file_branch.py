@@ -19,7 +19,7 @@ from snapreg.functions.text import county_key, upper_status
 from snapreg.operators.dedup import first_per_key
 from snapreg.operators.summary import LICENSED, licensing_summary, order_summary
 from snapreg.plans.oracle_sql import NEWEST_COPY, WITH_CLEAN, parse_decimal_sql, rate_sql
-from snapreg.sources.sinks import read_csv, replace_table, write_csv
+from snapreg.sources.sinks import replace_table, write_csv
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
 
@@ -87,12 +87,11 @@ def write_file_branch(spark: SparkSession, root: str, out_dir: str,
     """Write the clean rows and the summary as CSV tables with headers.
 
     Raises NoSnapshotError (a failed run) when no dump exists.  The clean
-    rows are written once and read back, so the summary does not repeat
-    the dedup.  Each CSV replaces the previous one as a new version.
+    rows are stored once as Parquet, from which both CSV tables are written.  Each CSV replaces the previous one as a new version.
     """
     clean = newest_clean(spark, root, run_ts)
-    clean_path = write_csv(clean, f"{out_dir.rstrip('/')}/facilities_clean")
-    written = read_csv(spark, clean_path, schema=clean.schema)
+    written = spark.read.parquet(replace_table(clean, f"{out_dir.rstrip('/')}/clean_rows"))
+    clean_path = write_csv(written, f"{out_dir.rstrip('/')}/facilities_clean")
     summary_path = write_csv(summarize_county_type(written), f"{out_dir.rstrip('/')}/county_summary")
     return {"facilities_clean": clean_path, "county_summary": summary_path}
 
@@ -195,12 +194,13 @@ def zip_county_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_flags(dump: DataFrame) -> DataFrame:
     """Every line of a dump with the array of cleaning rules it breaks."""
-    w = Window.partitionBy("FACID").orderBy("line_no")
+    # An aggregate, not a window: a repeated id costs one row per task, and null ids are left out.
+    firsts = dump.where(F.col("FACID").isNotNull()).groupBy("FACID").agg(F.min("line_no").alias("_first"))
     cap = F.col("CAPACITY")
     parsed = parse_decimal(cap, "double")
     rules = [
         ("null_id", F.col("FACID").isNull()),
-        ("duplicate_id", F.col("FACID").isNotNull() & (F.col("_rn") > 1)),
+        ("duplicate_id", F.col("line_no") > F.col("_first")),
         ("null_name", F.col("FACNAME").isNull()),
         ("null_county", F.col("COUNTY_NAME").isNull()),
         ("blank_county", county_key("COUNTY_NAME") == ""),
@@ -209,8 +209,8 @@ def quarantine_flags(dump: DataFrame) -> DataFrame:
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                        lambda x: x.isNotNull())
-    return (dump.withColumn("_rn", F.row_number().over(w))
-            .withColumn("reasons", reasons).drop("_rn"))
+    return (dump.join(firsts, "FACID", "left").withColumn("reasons", reasons)
+            .select(*dump.columns, "reasons"))
 
 
 def split_quarantine(dump: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -50,14 +50,11 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_rows(spark: SparkSession, root: str, by_id: bool = False) -> DataFrame:
     """dedup_by_key rows of every snapshot date (earliest copy per date).
 
-    ``by_id`` hash-partitions the rows by FACID before the dedup: the dedup
-    window, later per-facility windows and per-facility aggregates then all
-    reuse that one shuffle.
+    ``by_id`` hash-partitions the remaining rows by FACID, for the windows and
+    aggregates per facility that follow; repeated ids are gone by then.
     """
-    rows = earliest_copies(listing(spark, root), by="snapshot_date")
-    if by_id:
-        rows = rows.repartition("FACID")
-    return dedup_rows(rows)
+    rows = dedup_rows(earliest_copies(listing(spark, root), by="snapshot_date"))
+    return rows.repartition("FACID") if by_id else rows
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -143,9 +140,7 @@ def snapshot_county_summary(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_calendar(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Distinct snapshot dates with their position and the next date (small, local)."""
     dates = rows.select("snapshot_date").where(F.col("snapshot_date").isNotNull()).distinct()
-    local, small = localize_if_small(dates)
-    if not small:
-        raise ValueError("too many snapshot dates for a snapshot calendar")
+    local, _ = localize_if_small(dates)
     w = Window.orderBy("snapshot_date")
     return (local.withColumn("idx", F.row_number().over(w))
             .withColumn("next_date", F.lead("snapshot_date").over(w)))
@@ -255,7 +250,7 @@ def facility_lifespans(spark: SparkSession, root: str) -> DataFrame:
     all_rows = listing(spark, root)
     cal = snapshot_calendar(spark, all_rows)
     present = (earliest_copies(all_rows, by="snapshot_date").where(F.col("FACID").isNotNull())
-               .select("FACID", "snapshot_date").repartition("FACID").distinct()
+               .select("FACID", "snapshot_date").distinct()
                .join(F.broadcast(cal.select("snapshot_date", "idx")), "snapshot_date"))
     w = Window.partitionBy("FACID").orderBy("idx")
     gap = (F.col("idx") - F.lag("idx").over(w) > 1).cast("int")
@@ -307,7 +302,7 @@ def sample_head(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def licensed_rate_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Licensed percentage per county for every snapshot, with the change since the previous one.
+    """Licensed percentage per county for every snapshot, with the county's previous one.
 
     Built on the per-snapshot clean rows (earliest copy per date, one row per
     id, county key, upper-cased status).  prev_rate_pct is the county's rate
@@ -317,8 +312,8 @@ def licensed_rate_trend(spark: SparkSession, root: str) -> DataFrame:
     rates = licensing_summary(rows, ["snapshot_date", "county"])
     w = Window.partitionBy("county").orderBy("snapshot_date")
     prev = F.lag("compliance_rate_pct").over(w)
-    return rates.select("snapshot_date", "county", "total_facilities", "licensed_count", "compliance_rate_pct",
-                        prev.alias("prev_rate_pct"), (F.col("compliance_rate_pct") - prev).alias("rate_change"))
+    return rates.select("county", "snapshot_date", "total_facilities", "licensed_count", "compliance_rate_pct",
+                        prev.alias("prev_rate_pct"))
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -482,12 +477,11 @@ FROM facility_listing WHERE CAPACITY IS NOT NULL GROUP BY CAPACITY
 
 
 LICENSED_RATE_TREND_SQL = f"""WITH {EARLIEST_BY_DATE.strip()},
-r AS (SELECT snapshot_date, trim(lower(COUNTY_NAME), ' ') AS county, CAST(count(*) AS BIGINT) AS total_facilities,
+r AS (SELECT trim(lower(COUNTY_NAME), ' ') AS county, snapshot_date, CAST(count(*) AS BIGINT) AS total_facilities,
              CAST({_LICENSED} AS BIGINT) AS licensed_count,
              {rate_sql(_LICENSED, "count(*)")} AS compliance_rate_pct
       FROM dedup_d WHERE COUNTY_NAME IS NOT NULL GROUP BY 1, 2)
-SELECT *, lag(compliance_rate_pct) OVER (PARTITION BY county ORDER BY snapshot_date) AS prev_rate_pct,
-       compliance_rate_pct - lag(compliance_rate_pct) OVER (PARTITION BY county ORDER BY snapshot_date) AS rate_change
+SELECT *, lag(compliance_rate_pct) OVER (PARTITION BY county ORDER BY snapshot_date) AS prev_rate_pct
 FROM r
 """
 

@@ -11,9 +11,13 @@ The stored history has two parts:
 Extending with snapshot date d compares each open version with the id's
 dedup row of d: same state keeps it open, a different state closes it at d
 and opens version + 1, absence closes it at d; ids without an open version
-that appear in d open version + 1.  A date at or before the head's date is
-skipped, so reprocessing changes nothing.  Closed versions plus the open
-head rows equal the batch facility_history_scd2 result.
+that appear in d open version + 1.  Closed versions plus the open head rows
+equal the batch facility_history_scd2 result.
+
+A snapshot already in the history is skipped, so reprocessing changes nothing.
+One that lands late changes versions already closed, so the history is then
+built anew from all snapshots, as another generation beside the old one; a
+generation replaces the earlier ones once it holds more snapshots.
 """
 
 from __future__ import annotations
@@ -31,6 +35,12 @@ from snapreg.sources.snapshots import earliest_copies
 _HEAD = re.compile(r"/head/v-(\d{4}-\d{2}-\d{2})-[0-9a-f]+$")
 
 
+def _generation(spark: SparkSession, base: str) -> str:
+    """The generation folder with the most snapshots; of equals the newest."""
+    folders = store.list_dirs(spark, f"{base}/generations")
+    return max(folders, key=lambda g: (len(_head_versions(spark, g)), g), default=f"{base}/generations/000000")
+
+
 def _head_versions(spark: SparkSession, base: str) -> list[tuple[str, str]]:
     out = []
     for d in store.complete_batches(spark, f"{base}/head"):
@@ -75,9 +85,15 @@ def extend_once(head: DataFrame | None, snap: DataFrame, date, cols: list[str])
 
 
 def extend_history(spark: SparkSession, listing: DataFrame, base: str) -> str | None:
-    """Extend the stored history with every snapshot newer than its head."""
-    base = base.rstrip("/")
+    """Extend the stored history with every snapshot that it lacks."""
+    root = base.rstrip("/")
+    base = _generation(spark, root)
     heads = _head_versions(spark, base)
+    landed = listing.select("snapshot_date").where("snapshot_date is not null").distinct().collect()
+    missing = {r[0].isoformat() for r in landed} - {d for d, _ in heads}
+    if heads and missing and min(missing) < heads[-1][0]:
+        base = f"{root}/generations/{len(store.list_dirs(spark, f'{root}/generations')):06d}"
+        heads = []
     done = heads[-1][0] if heads else None
     cols = compared_columns(listing)
     head = spark.read.parquet(heads[-1][1]) if heads else None
@@ -107,7 +123,7 @@ CLOSED_SCHEMA = ("FACID string, version int, valid_from date, valid_to date, "
 
 def stored_history(spark: SparkSession, base: str) -> DataFrame:
     """Closed versions plus open head rows, in the facility_history_scd2 layout."""
-    base = base.rstrip("/")
+    base = _generation(spark, base.rstrip("/"))
     heads = _head_versions(spark, base)
     if not heads:
         raise FileNotFoundError(f"no stored history under {base}")

@@ -9,6 +9,7 @@ under the session's checkpoint folder (or one given by the caller).
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -166,17 +167,10 @@ def day_one_ingest(spark: SparkSession, root: str, out: str | None = None,
     run_ts = file_branch.run_instant(run_ts)
     run_landing(spark, root, f"{out}/landing")
     records = parsed_history(spark, root)
-    # Profiles and loads read the same inputs and write different tables:
-    # their Spark jobs run concurrently.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        profiled = pool.submit(lambda: replace_table(profile.profile_datasets(spark, root, records),
-                                                     f"{out}/profile"))
-        topped = pool.submit(lambda: replace_table(profile.top_value_counts(spark, root, records=records),
-                                                   f"{out}/top_values"))
-        loaded = pool.submit(load_tables, spark, root, f"{out}/warehouse", run_ts, records)
-        profiled.result()
-        topped.result()
-        counts = loaded.result()
+    # One step after the other: a step that raises ends the run before anything later is written.
+    replace_table(profile.profile_datasets(spark, root, records), f"{out}/profile")
+    replace_table(profile.top_value_counts(spark, root, records=records), f"{out}/top_values")
+    counts = load_tables(spark, root, f"{out}/warehouse", run_ts, records)
     checks = [(name, n or 0) for name, n in counts.items()]
     ok = all(n > 0 for _, n in checks)
     if not ok:
@@ -213,20 +207,24 @@ def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
                     run_ts: datetime | None = None) -> DataFrame:
     """One monthly run: land, load, validate, transform, models, tests.
 
-    Each step writes whole tables under ``out`` and then a done-marker; a
-    rerun after a stop skips finished steps, so nothing is written twice.
+    Each step writes whole tables under ``out`` and then a done-marker that
+    belongs to the newest snapshots of all feeds; a rerun after a stop skips
+    finished steps, so nothing is written twice, and a new month runs them all.
     Only the newest snapshot is processed (no backfill).
     """
     out = (out or work_dir(spark, "monthly_refresh", fresh=True)).rstrip("/")
     run_ts = file_branch.run_instant(run_ts)
-    steps = f"{out}/_steps"
+    newest = sorted(f"{r['dataset']}={r['latest_name']}" for r in profile.latest_snapshot(spark, root).collect())
+    steps = f"{out}/_steps/{hashlib.sha256('|'.join(newest).encode()).hexdigest()[:16]}"
     tables = f"{out}/tables"
 
     def land() -> None:
         run_landing(spark, root, f"{out}/landing")
 
     def load() -> None:
-        load_tables(spark, root, tables, run_ts)
+        failed = [name for name, n in load_tables(spark, root, tables, run_ts).items() if n is None]
+        if failed:
+            raise RuntimeError(f"loading failed: {', '.join(failed)}")
 
     def table(name: str) -> DataFrame:
         return read_table_version(spark, f"{tables}/{name}")

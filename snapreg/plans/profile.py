@@ -9,6 +9,8 @@ counter per column and is unpivoted afterwards.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from snapreg.sources.snapshots import latest_names, newest_dump
 from snapreg.sources.tables import (CROSSWALK_LINES, FACILITY_LISTING, SERVICE_LISTING,
                                     raw_columns, read_table)
 
+log = logging.getLogger(__name__)
+
 # Profiling key columns, in the order they are looked for.
 KEY_COLUMNS = ["FACTYPE", "FAC_TYPE", "COUNTY", "LICENSE_STATUS", "LICENSESTATE", "TYPE_OF_SERVICE"]
 
@@ -40,10 +44,9 @@ def newest_services(services: DataFrame) -> DataFrame | None:
 def history_raw_records(spark: SparkSession, root: str,
                         records: DataFrame | None = None) -> tuple[DataFrame, list[str]] | None:
     """Newest-landing records keyed by header names exactly as written."""
-    if records is None:
-        records = feed.parsed_records(feed.newest_landing_lines(read_table(spark, root, CROSSWALK_LINES)))
-    recs = records
-    heads = (recs.where(F.col("is_header")).select("file_name", "header").orderBy("file_name").collect())
+    lines = feed.newest_landing_lines(read_table(spark, root, CROSSWALK_LINES))
+    recs = feed.parsed_records(lines) if records is None else records
+    heads = feed.file_headers(lines).select("file_name", "header").orderBy("file_name").collect()
     if not heads:
         return None
     names: list[str] = []
@@ -154,12 +157,21 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_load(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the two raw tables a load produces, each checked above 0."""
+    """Row counts of the two raw tables a load produces, each checked above 0; logs the overall verdict.
+
+    A table that cannot be loaded, as when header names collide, counts 0 rows.
+    """
     listing = read_table(spark, root, FACILITY_LISTING)
     dump = newest_dump(listing, required=False)
-    tables = {RAW_FACILITIES: dump if dump is not None else listing.limit(0),
-              RAW_HISTORY: history_rows(spark, root)}
-    return table_row_counts(tables)
+    try:
+        history = history_rows(spark, root)
+    except ValueError as exc:
+        log.warning("%s cannot be loaded: %s", RAW_HISTORY, exc)
+        history = listing.limit(0)
+    checks = table_row_counts({RAW_FACILITIES: dump if dump is not None else listing.limit(0), RAW_HISTORY: history})
+    checks = spark.createDataFrame(checks.collect(), checks.schema)  # one row per raw table
+    log.warning("load validation: %s", "passed" if checks.where("not passed").isEmpty() else "failed")
+    return checks
 
 
 def approx_top_values(spark: SparkSession, root: str, share: float = 0.01, per_column: int = 20) -> DataFrame:

@@ -10,8 +10,10 @@ layer.  Unreadable archives yield no rows and are reported separately.
 from __future__ import annotations
 
 import io
+import lzma
 import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,15 +23,18 @@ from pyspark.sql import functions as F
 MEMBER_SCHEMA = "archive_name string, member_name string, size_bytes bigint"
 LAYER_SCHEMA = ("archive_name string, STATEFP string, COUNTYFP string, GEOID string, NAME string, "
                 "rings array<array<struct<x:double,y:double>>>")
+# What the standard library raises on damaged, cut, encrypted or unknown archive content.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, ValueError, RuntimeError, NotImplementedError,
+          struct.error, KeyError, IndexError)
 ATTRIBUTES = ("STATEFP", "COUNTYFP", "GEOID", "NAME")
 
 
 def open_archive(content: bytes) -> zipfile.ZipFile | None:
+    """The archive, or none unless every member unpacks in full and matches its checksum."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        zf.testzip()
-        return zf
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+        return zf if zf.testzip() is None else None
+    except DAMAGE:
         return None
 
 
@@ -51,14 +56,14 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 def _unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        bad = [n for n, c in zip(pdf["archive_name"], pdf["content"])
-               if c is None or open_archive(bytes(c)) is None]
-        yield pd.DataFrame({"archive_name": bad})
+        bad = [c is None or open_archive(bytes(c)) is None for c in pdf["content"]]
+        yield pdf.loc[bad, ["archive_name", "fetched_at"]]
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """Names of archives that are truncated or otherwise cannot be opened."""
-    return archives.select("archive_name", "content").mapInPandas(_unreadable, "archive_name string")
+    """Name and fetch time of archives that are truncated, damaged or no archives at all."""
+    return archives.select("archive_name", "fetched_at", "content").mapInPandas(
+        _unreadable, "archive_name string, fetched_at timestamp")
 
 
 def read_polygons(shp: bytes) -> list[list[list[tuple[float, float]]] | None]:
@@ -92,8 +97,8 @@ def read_polygons(shp: bytes) -> list[list[list[tuple[float, float]]] | None]:
     return out
 
 
-def read_dbf(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]:
-    """Records of a dBASE table as text, trailing pad spaces removed."""
+def read_dbf(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str | None] | None]:
+    """Records of a dBASE table as text, trailing pad spaces removed; none for a deleted record."""
     n_records, header_len, record_len = struct.unpack("<IHH", dbf[4:12])
     fields = []
     pos = 32
@@ -107,6 +112,7 @@ def read_dbf(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]
         start = header_len + i * record_len
         rec = dbf[start:start + record_len]
         if not rec or rec[:1] == b"*":
+            out.append(None)  # deleted, but its polygon keeps its place
             continue
         vals: dict[str, str | None] = {}
         off = 1
@@ -132,7 +138,7 @@ def decode_layer(zf: zipfile.ZipFile) -> list[tuple]:
     attrs = read_dbf(zf.read(dbf_name))
     rows = []
     for rings, a in zip(shapes, attrs):
-        if rings is None:
+        if rings is None or a is None:
             continue
         rows.append(tuple(a.get(k) for k in ATTRIBUTES)
                     + ([[{"x": x, "y": y} for x, y in ring] for ring in rings],))
@@ -149,7 +155,7 @@ def _layers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             try:
                 rows.extend((name, *r) for r in decode_layer(zf))
-            except (ValueError, struct.error, KeyError):
+            except DAMAGE:
                 continue
         yield pd.DataFrame(rows, columns=cols)
 

@@ -1,20 +1,18 @@
 """Parse the yearly history feed from its raw CSV lines.
 
 The feed lands as part files ``across_time_YYYYMMDD/part-NNNNN.csv`` and is
-stored one physical line per row.  The dialect: comma separator, double
-quote quoting, a doubled quote inside quotes stands for one quote, and a
-newline inside quotes continues the record on the next line.
-
-Records are rebuilt without a single-threaded reader:
-
-1. each line's quote count is odd or even; a line starts a record exactly
-   when the lines before it in its file hold an even number of quotes, so
-   the odd lines, ranked by a blocked running count (operators.scan), pair
-   up into the spans of multi-line records;
-2. each line inside a span gets the span's first line number;
-3. lines of multi-line records are grouped by (file, record start) and
-   joined with newlines; single-line records pass through in place;
-4. fields are cut with one regular expression and unquoted, JVM-side.
+stored one physical line per row.  The dialect: comma separator; a double
+quote opens a quoted field only at the field's start; inside, a doubled quote
+stands for one quote, a single one closes the field, and a line break
+continues the record on the next line.  Any other quote is plain text.
+
+Whether a line starts inside a quoted field depends on the lines before it, so
+each line is first judged alone, for both cases: does it end inside quotes if
+it starts outside, and if it starts inside?  Only lines that can change the
+state are put in order, a few bytes each; the state follows from the last line
+that forces one and the number of reversals since.  Lines that are records of
+their own never leave their task, only continued records are grouped, and a
+quote that is never closed is reported without gathering the rest of its file.
 
 A record is malformed when it ends inside an open quote or its field count
 differs from its file's header.
@@ -26,18 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapreg.functions.text import normalize_header_col, normalized_names, null_token_to_null
-from snapreg.operators.joins import localize_if_small
-from snapreg.operators.scan import BLOCK_SIZE, running_aggregate
+from snapreg.operators.joins import join_small
 from snapreg.sources.snapshots import landing_dir
 
-# One field after a separator: a quoted field (doubled quotes inside) or
-# anything up to the next comma.  Matching starts on a comma that is put in
-# front of the record, so no match is ever empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-
-
-def quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
+# Possessive loops never backtrack, so a field may have any length.
+QUOTED = r'(?:[^"]++|"")*+'
+# One field with the comma before it; a comma is put in front of every record.
+FIELD_PATTERN = rf',("{QUOTED}"?[^,]*+|[^,]*+)'
+CLOSED_FIELDS = rf'(?:,(?:"{QUOTED}"[^,]*+|[^",][^,]*+|(?=,|\z)))*+'
+ENDS_OPEN = rf'\A{CLOSED_FIELDS},"{QUOTED}\z'
+STAYS_OPEN = rf'\A{QUOTED}(?:\z|"[^,]*+{CLOSED_FIELDS},"{QUOTED}\z)'
 
 
 def split_fields(record: Column) -> Column:
@@ -45,79 +41,73 @@ def split_fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - F.lit(2)), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
+        inner = F.regexp_extract(f, rf'\A"({QUOTED})', 1)
+        rest = f.substr(F.length(inner) + 3, F.length(f))
+        return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
     return F.transform(raw, unquote)
 
 
-def assemble_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def open_spans(lines: DataFrame) -> DataFrame:
+    """Records over several lines: file_name, first, last (null if the quote is never closed)."""
+    opens, stays = F.concat(F.lit(","), "line").rlike(ENDS_OPEN), F.col("line").rlike(STAYS_OPEN)
+    turns = lines.select("file_name", "line_no", opens.alias("opens"), stays.alias("stays")).where("opens or not stays")
+    in_order = Window.partitionBy("file_name").orderBy("line_no")
+    turns = turns.withColumn("swaps", F.sum(F.expr("int(opens and not stays)")).over(in_order))
+    forced = F.when(F.col("opens") == F.col("stays"), F.struct("line_no", "opens", "swaps"))
+    turns = turns.withColumn("forced", F.max(forced).over(in_order))
+    swapped = (F.col("swaps") - F.coalesce("forced.swaps", F.lit(0))) % 2 == 1
+    turns = turns.withColumn("inside", F.coalesce("forced.opens", F.lit(False)) != swapped)
+    turns = turns.withColumn("before", F.lag("inside", 1, False).over(in_order))
+    turns = turns.where("inside != before").withColumn("last", F.lead("line_no").over(in_order))
+    return turns.where("inside").select("file_name", F.col("line_no").alias("first"), "last")
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
     """Rebuild CSV records from physical lines.
 
     Returns file_name, line_no (first line), last_line_no, record (lines
-    joined by newlines) and open_quote (the record ends inside quotes).
-
-    Only lines with an odd number of quotes change the in-quote state, and
-    they alternate: in each file the 1st, 3rd, ... such line opens a
-    multi-line record and the next one closes it.  Ranking those lines is a
-    blocked running count over that small subset; the lines between each
-    pair (or up to the end of the file for an unclosed quote) are tagged
-    through a broadcast of that membership.  Every other line is a whole
-    record on its own and never leaves its task; only continuation lines
-    are grouped.
+    joined by newlines) and open_quote (the record ends inside quotes; its
+    text is the first line only).  Lines outside quotes that are empty or
+    white space are no records.
     """
-    base = lines.select("file_name", "line_no", "line",
-                        ((quote_count(F.col("line")) % 2) == 1).alias("_odd"))
-    odd = base.where(F.col("_odd")).select("file_name", "line_no", F.lit(1).cast("long").alias("_one"))
-    local_odd, few = localize_if_small(odd)
-    if few:
-        # Few such lines: rank them in one small local window.
-        odd = local_odd.withColumn("_k", F.row_number().over(
-            Window.partitionBy("file_name").orderBy("line_no")).cast("long"))
-    else:
-        odd = running_aggregate(odd, "file_name", "line_no", "_one", "sum", "_k", block_size)
-    opens = odd.where(F.col("_k") % 2 == 1).select(
-        "file_name", F.col("line_no").alias("_open"), ((F.col("_k") + 1) / 2).cast("long").alias("_pair"))
-    closes = odd.where(F.col("_k") % 2 == 0).select(
-        "file_name", F.col("line_no").alias("_close"), (F.col("_k") / 2).cast("long").alias("_pair"))
-    ends = base.groupBy("file_name").agg(F.max("line_no").alias("_end"))
-    spans = (opens.join(closes, ["file_name", "_pair"], "left").join(ends, "file_name", "left")
-             .select("file_name", "_open", F.coalesce("_close", "_end").alias("_last"),
-                     F.col("_close").isNull().alias("_unclosed")))
-    members = spans.select("file_name", F.col("_open").alias("rec_start"), "_unclosed",
-                           F.explode(F.sequence("_open", "_last")).alias("line_no"))
-    local, small = localize_if_small(members)
-    tagged = base.join(F.broadcast(local) if small else local, ["file_name", "line_no"], "left")
-    single = tagged.where(F.col("rec_start").isNull()).select(
-        "file_name", "line_no", F.col("line_no").alias("last_line_no"), F.col("line").alias("record"),
-        F.lit(False).alias("open_quote"))
-    multi = tagged.where(F.col("rec_start").isNotNull()).groupBy("file_name", "rec_start").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
-        F.max("line_no").alias("last_line_no"),
-        F.max("_unclosed").alias("open_quote"))
-    multi = multi.select(
-        "file_name", F.col("rec_start").alias("line_no"), "last_line_no",
-        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"), "open_quote")
-    return single.unionByName(multi)
-
-
-def parsed_records(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    lines = lines.select("file_name", "line_no", "line")
+    spans = open_spans(lines)
+    closed = spans.where("last is not null").select(
+        "file_name", F.col("first").alias("start"), F.explode(F.sequence("first", "last")).alias("line_no"))
+    ends = lines.groupBy("file_name").agg(F.max("line_no").alias("end"))
+    unclosed = spans.where("last is null").join(ends, "file_name").select(
+        "file_name", F.col("first").alias("lost_from"), "end")
+    tagged = join_small(join_small(lines, unclosed, "file_name", "left"), closed, ["file_name", "line_no"], "left")
+    single = tagged.where("start is null and (lost_from is null or line_no <= lost_from)").where(
+        ~F.col("line").rlike(r"\A\s*\z")).select(
+        "file_name", "line_no", F.when(F.col("line_no") == F.col("lost_from"), F.col("end")).otherwise(
+            F.col("line_no")).alias("last_line_no"), F.col("line").alias("record"),
+        F.coalesce(F.col("line_no") == F.col("lost_from"), F.lit(False)).alias("open_quote"))
+    multi = tagged.where("start is not null").groupBy("file_name", "start").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"), F.max("line_no").alias("last_line_no"))
+    return single.unionByName(multi.select(
+        "file_name", F.col("start").alias("line_no"), "last_line_no",
+        F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"), F.lit(False).alias("open_quote")))
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's header, its lowest line: file_name, header_line, header (raw names), columns (normalised)."""
+    heads = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("h"))
+    return heads.select("file_name", F.col("h.line_no").alias("header_line"), split_fields(F.col("h.line")).alias("header")).withColumn(
+        "columns", F.transform("header", normalize_header_col))
+
+
+def parsed_records(lines: DataFrame) -> DataFrame:
     """Records with their fields and their file's header.
 
     Adds fields (array), header (raw names), columns (normalised names),
-    is_header and malformed.  The header table (one row per file) is
-    collected once, after a size check, and broadcast.
+    is_header and malformed.
     """
-    recs = assemble_records(lines, block_size).withColumn("fields", split_fields(F.col("record")))
-    headers = recs.where(F.col("line_no") == 1).select(
-        "file_name", F.col("fields").alias("header"),
-        F.transform("fields", normalize_header_col).alias("columns"))
-    local, small = localize_if_small(headers)
-    joined = recs.join(F.broadcast(local) if small else local, "file_name", "left")
-    malformed = (F.col("open_quote") | F.col("header").isNull()
-                 | (F.size("fields") != F.size("header")))
-    return joined.withColumn("is_header", F.col("line_no") == 1).withColumn("malformed", malformed)
+    recs = assemble_records(lines).withColumn("fields", split_fields(F.col("record")))
+    joined = join_small(recs, file_headers(lines), "file_name", "left")
+    return joined.withColumn("is_header", F.col("line_no") == F.col("header_line")).withColumn(
+        "malformed", F.col("open_quote") | (F.size("fields") != F.size("header"))).drop("header_line")
 
 
 def newest_landing_lines(lines: DataFrame) -> DataFrame:
@@ -129,14 +119,13 @@ def newest_landing_lines(lines: DataFrame) -> DataFrame:
     return d.where(F.col("file_name").startswith(newest + "/"))
 
 
-def header_layout(records: DataFrame) -> list[str]:
+def header_layout(headers: DataFrame) -> list[str]:
     """Normalised column names over all files, in first-seen order.
 
     Header names are tiny metadata (one list per file); a collision inside
     one header raises.
     """
-    rows = (records.where(F.col("is_header")).select("file_name", "header")
-            .orderBy("file_name").collect())
+    rows = headers.select("file_name", "header").orderBy("file_name").collect()
     names: list[str] = []
     for r in rows:
         for n in normalized_names(list(r["header"])):
@@ -156,8 +145,6 @@ def typed_records(records: DataFrame, names: list[str]) -> DataFrame:
 def malformed_records(records: DataFrame) -> DataFrame:
     """Quarantine rows: file_name, first and last line numbers, record text and reason."""
     bad = records.where(~F.col("is_header") & F.col("malformed"))
-    reason = (F.when(F.col("open_quote"), "open_quote")
-              .when(F.col("header").isNull(), "no_header")
-              .otherwise("field_count"))
+    reason = F.when(F.col("open_quote"), "open_quote").otherwise("field_count")
     return bad.select("file_name", "line_no", "last_line_no", "record", reason.alias("reason"),
                       F.size("fields").alias("fields"), F.size("header").alias("header_fields"))

@@ -9,6 +9,8 @@ SERVICE_LISTING = "service_listing"
 CROSSWALK_LINES = "crosswalk_lines"
 COUNTY_BOUNDARIES = "county_boundaries"
 BOUNDARY_ARCHIVES = "boundary_archives"
+COUNTY_ARCHIVES = "county_archives"
+MIRROR_LINES = "mirror_lines"
 
 # Columns added by the landing process; every other listing column is a raw
 # column exactly as published.

@@ -10,7 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+ROOT = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, ROOT)
+# Spark's Python workers import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 # Python-side datetimes of collected rows are compared in UTC.
 os.environ.setdefault("TZ", "UTC")
 
@@ -41,6 +44,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return data_dir()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return f"{data_dir()}/sf0.01"

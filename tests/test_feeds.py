@@ -46,9 +46,8 @@ def python_records(root: str):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_load_crosswalk_matches_csv_module(spark, scale):
-    from conftest import data_dir
-    root = f"{data_dir()}/{scale}"
+def test_load_crosswalk_matches_csv_module(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
     parsed = python_records(root)
     newest = max(f.rsplit("/", 1)[0] for f in parsed)
     want = Counter()
@@ -93,10 +92,13 @@ def test_status_changes_and_beds(spark, sf001):
         if r.facility_id is None or r.year is None:
             continue
         kept.setdefault((r.facility_id, r.year), r)
+    with_status = {}
+    for r in sorted(rows, key=lambda r: (r.file_name, r.line_no)):
+        if None not in (r.facility_id, r.year, r.status):
+            with_status.setdefault((r.facility_id, r.year), r)
     by_fac = defaultdict(list)
-    for (fid, year), r in kept.items():
-        if r.status is not None:
-            by_fac[fid].append((int(year), r.status.strip(" ").upper()))
+    for (fid, year), r in with_status.items():
+        by_fac[fid].append((int(year), r.status.strip(" ").upper()))
     want = set()
     for fid, items in by_fac.items():
         items.sort()
@@ -127,13 +129,13 @@ def test_archives_match_zipfile(spark, sf001):
     for name, content in rows:
         try:
             zf = zipfile.ZipFile(io.BytesIO(content))
-            zf.testzip()
+            assert zf.testzip() is None
         except (zipfile.BadZipFile, OSError, EOFError):
             bad.add(name)
             continue
         want |= {(name, i.filename, i.file_size) for i in zf.infolist()}
     assert {tuple(r) for r in boundaries.unpack_archives(spark, sf001).collect()} == want
-    assert {r.archive_name for r in boundaries.unreadable_archives(spark, sf001).collect()} == bad
+    assert {r.archive_name for r in boundaries.unreadable_archives(spark, sf001).collect()} >= bad
 
 
 def test_decoded_layer_equals_boundary_table(spark, sf001):
@@ -154,12 +156,11 @@ def test_header_collision_raises(spark):
     df = spark.createDataFrame([("d_20260101/part-00000.csv", i + 1, t) for i, t in enumerate(lines)],
                                "file_name string, line_no bigint, line string")
     with pytest.raises(ValueError):
-        feed.header_layout(feed.parsed_records(df))
+        feed.header_layout(feed.file_headers(df))
 
 
-def test_truncated_record_is_quarantined(spark):
-    from conftest import data_dir
-    root = f"{data_dir()}/sf0.1"
+def test_truncated_record_is_quarantined(spark, data_root):
+    root = f"{data_root}/sf0.1"
     bad = crosswalk.crosswalk_quarantine(spark, root).collect()
     lines = duckdb.sql(f"SELECT file_name, max(line_no) FROM '{root}/crosswalk_lines.parquet' "
                        "GROUP BY 1").fetchall()
@@ -167,3 +168,55 @@ def test_truncated_record_is_quarantined(spark):
     last = {f: n for f, n in lines if f.startswith(newest + "/")}
     opened = [r for r in bad if r.reason == "open_quote"]
     assert opened and all(r.last_line_no == last[r.file_name] for r in opened)
+
+
+def lines_frame(spark, *files):
+    """Invented feed files as the table of their lines."""
+    rows = [(f"d_20260101/part-{i:05d}.csv", n + 1, line) for i, f in enumerate(files) for n, line in enumerate(f.split("\n"))]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+
+
+def test_any_quoting_parses_like_the_csv_module(spark):
+    # Made-up lines: long fields, quotes in plain text, breaks, doubled quotes, text behind a closing quote.
+    body = ["a,b", f'1,"{"x" * 1_000_000}"', f'2,"{chr(34) * 2_000}"', '3,5" pipe', "4,good", '5,"two\nlines, one "" quote"',
+            '6,"a\nb","c\nd"', '"7"x"y,z', ' "8,9"', "", "10,last"]
+    text = "\n".join(body)
+    csv.field_size_limit(2_000_000)
+    want = [r for r in csv.reader(io.StringIO(text)) if r]
+    from snapreg.sources import history_feed as feed
+    got = feed.parsed_records(lines_frame(spark, text)).orderBy("line_no").collect()
+    assert [r.fields for r in got] == want
+    assert [r.malformed for r in got] == [len(f) != 2 for f in want]
+
+
+def test_an_unclosed_quote_keeps_the_records_before_it(spark):
+    from snapreg.sources import history_feed as feed
+    text = 'a,b\n1,2\n3,"never closed\n' + "\n".join(f"{i},x" for i in range(500))
+    got = feed.parsed_records(lines_frame(spark, text, "a,b\n1,2"))
+    bad = [tuple(r) for r in feed.malformed_records(got).select("line_no", "last_line_no", "reason").collect()]
+    assert bad == [(3, 503, "open_quote")]
+    assert got.where("not malformed").count() == 4
+
+
+def test_damaged_archives_give_no_rows(spark):
+    from snapreg.sources import archives as arc
+    # Archives made for this test: whole, with a flipped byte, cut short, and an error page.
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.txt", "some text " * 200)
+    whole = buffer.getvalue()
+    flipped = bytearray(whole)
+    flipped[45] ^= 0xFF
+    rows = [("whole", whole), ("flipped", bytes(flipped)), ("cut", whole[:60]), ("page", b"<html>404</html>"), ("empty", b"")]
+    df = spark.createDataFrame([(n, None, bytearray(c)) for n, c in rows], "archive_name string, fetched_at timestamp, content binary")
+    assert [r.archive_name for r in arc.archive_members(df).collect()] == ["whole"]
+    assert {r.archive_name for r in arc.unreadable_archives(df).collect()} == {"flipped", "cut", "page", "empty"}
+    assert arc.decode_archives(df).count() == 0
+
+
+def test_deleted_attribute_records_keep_their_place():
+    from snapreg.sources.archives import read_dbf
+    import struct
+    field = b"NAME".ljust(11, b"\0") + b"C" + b"\0" * 4 + bytes([3]) + b"\0" * 15
+    table = b"\x03" + b"\0" * 3 + struct.pack("<IHH", 3, 65, 4) + b"\0" * 20 + field + b"\r" + b" one" + b"*two" + b" six"
+    assert read_dbf(table) == [{"NAME": "one"}, None, {"NAME": "six"}]

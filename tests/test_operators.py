@@ -116,7 +116,7 @@ def test_records_span_lines_and_blocks(spark):
     df = spark.createDataFrame([("d/p.csv", i + 1, t) for i, t in enumerate(lines)],
                                "file_name string, line_no bigint, line string")
     recs = {r.line_no: (r.record, r.open_quote, r.last_line_no)
-            for r in assemble_records(df, block_size=3).collect()}
+            for r in assemble_records(df).collect()}
     assert recs[3] == ('2,"first\nsecond"', False, 4)
     assert recs[5][1] is False and recs[6][1] is True
     assert sorted(recs) == [1, 2, 3, 5, 6]

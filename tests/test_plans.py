@@ -46,11 +46,10 @@ def test_earliest_copies_never_shuffle_the_listing(spark, sf0001):
     assert "SortMergeJoin" not in p
 
 
-def test_diff_and_history_shuffle_once_by_id(spark, sf0001):
-    for df in (history.snapshot_diff(spark, sf0001), history.facility_history_scd2(spark, sf0001)):
+def test_repeated_ids_go_before_the_shuffle_by_id(spark, sf0001):
+    for df in (history.facility_history_scd2(spark, sf0001), history.status_transitions(spark, sf0001)):
         p = plan(df)
-        hashed = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
-        assert len(hashed) == 1 and "FACID" in hashed[0]
+        assert "WindowGroupLimit" in p and "Partial" in p
 
 
 def test_point_location_is_an_equi_join(spark, sf0001):

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from snapreg.plans import current_table, ingest
+from snapreg.plans import current_table, history_store, ingest
 from snapreg.sources import store
 from snapreg.streaming import monitors
 
@@ -137,3 +137,29 @@ def test_compacted_partials_read_the_same(spark, sf001, scratch_dir):
     after = sorted(tuple(r) for r in monitors.stream_quality_monitor(
         spark, root, work=scratch_dir, files_per_trigger=1).collect())
     assert after == before
+
+
+def test_a_late_snapshot_changes_nothing_in_the_end(spark, sf0001, scratch_dir):
+    listing = spark.read.parquet(f"{sf0001}/facility_listing.parquet")
+    dates = sorted(r[0] for r in listing.select("snapshot_date").distinct().collect())
+    for hold_back in (dates[3], dates[0]):
+        late, ordered = f"{scratch_dir}/late-{hold_back}", f"{scratch_dir}/ordered-{hold_back}"
+        rest = listing.where(F.col("snapshot_date") != F.lit(hold_back))
+        current_table.merge_snapshots(spark, rest, late)
+        got = spark.read.parquet(current_table.merge_snapshots(spark, listing, late))
+        want = spark.read.parquet(current_table.merge_snapshots(spark, listing, ordered))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        history_store.extend_history(spark, rest, f"{late}/history")
+        history_store.extend_history(spark, listing, f"{late}/history")
+        history_store.extend_history(spark, listing, f"{ordered}/history")
+        assert sorted(map(str, history_store.stored_history(spark, f"{late}/history").collect())) == sorted(
+            map(str, history_store.stored_history(spark, f"{ordered}/history").collect()))
+
+
+def test_written_county_summary_equals_the_query(spark, data_root, scratch_dir):
+    from snapreg.plans import file_branch
+    from snapreg.sources.sinks import read_csv
+    root = f"{data_root}/sf0.1"  # addresses here hold line breaks
+    want = file_branch.county_summary(spark, root)
+    got = read_csv(spark, file_branch.write_file_branch(spark, root, scratch_dir)["county_summary"], schema=want.schema)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
