@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 # Phrases that are always reported, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# A document without any of these holds no licence statement.
-GATE = ("licen", " cc ", " cc0 ", " rights ", "copyright", "copyleft", " public domain ", " spdx ", " gpl", " lgpl", " agpl",
-        " bsd ", " mit ", " apache ", " warranty ")
+# Every rule's text holds one of these, so a document without any of them is done.
+GATE = ("licen", "cc by", "cc0", " rights ", "commons", "copyright", "copyleft", "public domain", "spdx", "gpl", "gfdl", " bsd",
+        "bsd ", "permission", "redistribution", "proprietary", "unauthori", "warranty", "apache ", "mpl ", "epl ", "cddl ",
+        "eupl ", "artistic ", "osl ", "afl ", "ogl ", "ofl ")
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
