@@ -8,7 +8,7 @@ knows.  Languages are compared by the sum over all words of a text.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,11 +79,14 @@ def _grams(word: str) -> Iterator[tuple[int, str]]:
 class Scorer(dict):
     """Maps a white-space-separated word to its number in ``scores`` and ``letters``; forgets all when full."""
 
-    def __init__(self, model: LanguageModel, most_words: int = 500_000):
+    def __init__(self, model: LanguageModel, most_words: int = 400_000):
         super().__init__()
         self.model, self.most_words = model, most_words
-        self.scores: list[np.ndarray] = []
-        self.words: list[int] = []
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self.scores, self.words = array("f"), array("i")  # a row of scores and a count for each word
 
     def __missing__(self, text: str) -> int:
         total, count = np.zeros(len(self.model.languages)), 0
@@ -92,7 +95,7 @@ class Scorer(dict):
             total += self.score(word)
             count += 1
         self[text] = number = len(self)
-        self.scores.append(total)
+        self.scores.extend(total)
         self.words.append(count)
         return number
 
@@ -115,19 +118,19 @@ class Scorer(dict):
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         if len(self) > self.most_words:
-            self.clear()
-            self.scores, self.words = [], []
+            self._forget()
         at = [np.fromiter(map(self.__getitem__, (t or "").split()), np.int64) for t in texts]
         names, sure = [], np.zeros(len(texts))
         if not self.model.languages:
             return [UNKNOWN] * len(texts), sure
-        scores, words = np.array(self.scores), np.array(self.words)
+        scores = np.frombuffer(self.scores, np.float32).reshape(-1, len(self.model.languages))
+        words = np.frombuffer(self.words, np.int32)
         for i, places in enumerate(at):
             count = words[places].sum() if len(places) else 0
             if not count:
                 names.append(UNKNOWN)
                 continue
-            total = scores[places].sum(axis=0)
+            total = scores[places].sum(axis=0, dtype=np.float64)
             best = int(np.argmax(total))  # of equals, the first in alphabetical order
             names.append(self.model.languages[best])
             share = np.exp(total / count - (total / count).max())
