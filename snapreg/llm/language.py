@@ -8,6 +8,7 @@ knows.  Languages are compared by the sum over all words of a text.
 
 from __future__ import annotations
 
+import uuid
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapreg.llm.worker import keep_one
+
 # Training reads about this many labelled documents, chosen by a hash of their id.
 MOST_TRAINING_DOCUMENTS = 10_000
 WORDS_PER_LANGUAGE = 20_000
@@ -27,19 +30,23 @@ UNKNOWN = "und"
 
 @dataclass
 class LanguageModel:
-    """Feature (a word, or an n-gram with its length in front) to log frequencies, one for each language."""
+    """Words, and n-grams with their length in front, to rows of log frequencies, one column for each language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_logs: np.ndarray
+    grams: dict[str, int]
+    gram_logs: np.ndarray
 
 
-def _table(rows: list[tuple[str, str, float]], languages: list[str]) -> dict[str, np.ndarray]:
-    counts: dict[str, np.ndarray] = {}
+def _table(rows: list[tuple[str, str, float]], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    places: dict[str, int] = {}
+    for _, feature, _ in rows:
+        places.setdefault(feature, len(places))
+    counts = np.zeros((len(places), len(languages)))
     for lang, feature, times in rows:
-        counts.setdefault(feature, np.zeros(len(languages)))[languages.index(lang)] += times
-    totals = sum(counts.values(), np.zeros(len(languages)))
-    return {f: np.log((c + 0.5) / (totals + 0.5 * len(counts))) for f, c in counts.items()}
+        counts[places[feature], languages.index(lang)] += times
+    return places, np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts)))
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -60,13 +67,17 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         for n, gram in _grams(word):
             level = counted.setdefault((lang, n), {})
             level[gram] = level.get(gram, 0) + times
-    grams: dict[str, np.ndarray] = {}
+    grams: dict[str, int] = {}
+    gram_logs = [np.zeros((0, len(languages)))]
     for n in range(1, LONGEST_GRAM + 1):
         level = [(lang, gram, times) for lang in languages
                  for gram, times in sorted(counted.get((lang, n), {}).items(), key=lambda x: (-x[1], x[0]))
                  [:GRAMS_PER_LANGUAGE]]
-        grams |= _table(level, languages)
-    return LanguageModel(languages, _table(known, languages), grams)
+        places, logs = _table(level, languages)
+        first = len(grams)
+        grams |= {gram: first + at for gram, at in places.items()}
+        gram_logs.append(logs)
+    return LanguageModel(languages, *_table(known, languages), grams, np.concatenate(gram_logs))
 
 
 def _grams(word: str) -> Iterator[tuple[int, str]]:
@@ -101,15 +112,17 @@ class Scorer(dict):
 
     def score(self, word: str) -> np.ndarray:
         """Log share of every language for one lower-case word."""
-        found = self.model.words.get(word)
-        if found is None:
+        place = self.model.words.get(word)
+        if place is not None:
+            found = self.model.word_logs[place]
+        else:
             found = np.zeros(len(self.model.languages))
             marked = f"^{word[:100]}$"  # in 100 letters the n-grams of any language have long shown
             for n in range(LONGEST_GRAM, 0, -1):
                 known = [g for i in range(len(marked) - n + 1)
                          if (g := self.model.grams.get(f"{n}{marked[i:i + n]}")) is not None]
                 if known:
-                    found = sum(known)
+                    found = self.model.gram_logs[known].sum(axis=0)
                     break
         if not len(found):
             return found
@@ -138,9 +151,6 @@ class Scorer(dict):
         return names, sure
 
 
-_scorers: dict[int, Scorer] = {}
-
-
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
              pred_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
     """Add the predicted language and its score from 0 to 1 to every row; other columns stay as they are.
@@ -150,18 +160,15 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     likelihood per word: sure texts come near 1, mixed ones near 1 / languages.
     """
     kept = [c for c in docs.columns if c not in (pred_col, score_col)]
-    number = hash((tuple(model.languages), len(model.words), id(model)))
+    key = uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorers.get(number)
-        if scorer is None:
-            _scorers.clear()
-            scorer = _scorers[number] = Scorer(model)
+        scorer = keep_one(key, lambda: Scorer(model))
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = batch.column("text")
             names, sure = [], []
             for k in range(0, len(texts), 500):
-                name, s = scorer.predict(texts[k:k + 500])
+                name, s = scorer.predict(texts.slice(k, 500).to_pylist())
                 names += name
                 sure.append(s)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(names, pa.string()),

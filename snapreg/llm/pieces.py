@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapreg.llm.tokens import slices, tokenizer_file
+from snapreg.llm.worker import keep_one
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁".encode()
@@ -147,9 +148,6 @@ class PieceEncoder:
         return out
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, ids, starts and ends (source bytes of every piece), decoded.
 
@@ -157,8 +155,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     as often as they occur; other columns are ignored.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(hash(model), None) or PieceEncoder(model)
-        _encoders[hash(model)] = encoder
+        encoder = keep_one(("pieces", hash(model)), lambda: PieceEncoder(model))
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for begin, end in slices(texts, 2_000_000):

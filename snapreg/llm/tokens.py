@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from snapreg.llm.worker import keep_one
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 # str.split() also splits at these four, which Unicode does not count as white space.
 INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -105,15 +107,9 @@ class WordEncoder(dict):
         return ids, total[ends]
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
 def worker_encoder(tokenizer_json: bytes) -> WordEncoder:
     """This Python worker's encoder, kept from task to task."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
+    return keep_one(("words", hash(tokenizer_json)), lambda: WordEncoder(tokenizer_json))
 
 
 def slices(texts: Sequence[str | None], most_chars: int = 4_000_000):
