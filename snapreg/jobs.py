@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from snapreg.plans import (boundaries, crosswalk, current_table, entities, file_branch, geo, history, ingest,
-                           licenses, profile, services, warehouse)
+from snapreg.plans import (boundaries, crosswalk, current_table, entities, feed_comparison, file_branch, geo, history,
+                           ingest, licenses, profile, services, warehouse)
 from snapreg.streaming import monitors
 
 JOBS = {
@@ -29,6 +29,7 @@ JOBS = {
         geo.county_choropleth, geo.map_labels, geo.polygon_centroids, geo.coverage_counts,
         geo.unmatched_counties, geo.locate_facilities_in_counties,
         boundaries.unpack_archives, boundaries.decode_boundary_archives,
+        feed_comparison.facility_master, feed_comparison.bed_count_gaps,
         entities.facility_entity_clusters, current_table.upsert_current_facilities,
         ingest.land_snapshots, ingest.day_one_ingest, ingest.monthly_refresh,
         monitors.stream_snapshot_counts, monitors.stream_current_facilities, monitors.stream_daily_landings,

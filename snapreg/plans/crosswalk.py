@@ -43,10 +43,12 @@ def history_rows(spark: SparkSession, root: str, records: DataFrame | None = Non
 
 def load_crosswalk(spark: SparkSession, root: str, run_ts: datetime | None = None,
                    records: DataFrame | None = None) -> DataFrame:
-    """The raw history table: one text row per well-formed record, plus loaded_at."""
+    """The raw history table, published as raw_across_time_summary: a text row per well-formed record, plus loaded_at."""
     rows = history_rows(spark, root, records)
     names = [c for c in rows.columns if c not in ("file_name", "line_no")]
-    return rows.select(*names, loaded_at_literal(run_instant(run_ts)).alias("loaded_at"))
+    df = rows.select(*names, loaded_at_literal(run_instant(run_ts)).alias("loaded_at"))
+    df.createOrReplaceTempView(RAW_HISTORY)
+    return df
 
 
 def crosswalk_quarantine(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:

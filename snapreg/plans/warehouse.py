@@ -68,9 +68,11 @@ def raw_table_rows(dump: DataFrame, run_ts: datetime | None = None) -> DataFrame
 
 
 def load_raw_tables(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
-    """The raw facility table built from the newest dump's earliest copy."""
+    """The raw facility table built from the newest dump's earliest copy, published as raw_facility_locations."""
     dump = newest_dump(read_table(spark, root, FACILITY_LISTING))
-    return raw_table_rows(dump, run_ts)
+    df = raw_table_rows(dump, run_ts)
+    df.createOrReplaceTempView(RAW_FACILITIES)
+    return df
 
 
 def staging_rows(raw: DataFrame) -> DataFrame:
