@@ -159,27 +159,24 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     model that knows no language.  The score is the language's share of the
     likelihood per word: sure texts come near 1, mixed ones near 1 / languages.
     """
-    kept = [c for c in docs.columns if c not in (pred_col, score_col)]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (pred_col, score_col)]
     key = uuid.uuid4().hex
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("pred string, score double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = keep_one(key, lambda: Scorer(model))
-        for batch in batches:
-            texts = batch.column("text")
-            names, sure = [], []
+        for texts in batches:
+            names, sure = [], [np.zeros(0)]
             for k in range(0, len(texts), 500):
                 name, s = scorer.predict(texts.slice(k, 500).to_pylist())
                 names += name
                 sure.append(s)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(names, pa.string()),
-                                              pa.array(np.concatenate(sure) if sure else [], pa.float64())],
-                                             ["row", "pred", "score"])
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
-                       F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return (rows.mapInArrow(score, f"row {kind}, pred string, score double")
-            .select("row.*", F.col("pred").alias(pred_col), F.col("score").alias(score_col)))
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(sure), pa.float64())],
+                                             ["pred", "score"])
+
+    # Only texts go to Python.  Non-deterministic, so that a filter on the result doesn't score every text again.
+    scored = docs.select(*kept, score.asNondeterministic()(F.col(f"`{text_col}`").cast("string")).alias(key))
+    return scored.select(*kept, F.col(f"`{key}`.pred").alias(pred_col), F.col(f"`{key}`.score").alias(score_col))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
