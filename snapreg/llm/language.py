@@ -88,54 +88,73 @@ def _grams(word: str) -> Iterator[tuple[int, str]]:
 
 
 class Scorer(dict):
-    """Maps a white-space-separated word to its number in ``scores`` and ``letters``; forgets all when full."""
+    """Maps a white-space-separated word to its number in ``scores`` and ``words``; forgets all when full.
+
+    New words are only numbered at first; ``_learn`` then scores them together.
+    """
 
     def __init__(self, model: LanguageModel, most_words: int = 400_000):
         super().__init__()
         self.model, self.most_words = model, most_words
+        # Rows of words, rows of n-grams, and one that favours no language.
+        self.logs = np.concatenate([model.word_logs, model.gram_logs, np.zeros((1, len(model.languages)))])
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
+        self.new: list[str] = []
         self.scores, self.words = array("f"), array("i")  # a row of scores and a count for each word
 
     def __missing__(self, text: str) -> int:
-        total, count = np.zeros(len(self.model.languages)), 0
-        letters = text.lower() if text.isalpha() else "".join(c if c.isalpha() else " " for c in text.lower())
-        for word in letters.split():
-            total += self.score(word)
-            count += 1
         self[text] = number = len(self)
-        self.scores.extend(total)
-        self.words.append(count)
+        self.new.append(text)
         return number
 
-    def score(self, word: str) -> np.ndarray:
-        """Log share of every language for one lower-case word."""
+    def _evidence(self, word: str) -> list[int]:
+        """Rows of ``logs`` for one lower-case word: its own, else those of the longest n-grams known."""
         place = self.model.words.get(word)
         if place is not None:
-            found = self.model.word_logs[place]
-        else:
-            found = np.zeros(len(self.model.languages))
-            marked = f"^{word[:100]}$"  # in 100 letters the n-grams of any language have long shown
-            for n in range(LONGEST_GRAM, 0, -1):
-                known = [g for i in range(len(marked) - n + 1)
-                         if (g := self.model.grams.get(f"{n}{marked[i:i + n]}")) is not None]
-                if known:
-                    found = self.model.gram_logs[known].sum(axis=0)
-                    break
-        if not len(found):
-            return found
-        found = found - found.max()
-        return found - np.log(np.exp(found).sum())
+            return [place]
+        marked, grams, first = f"^{word}$", self.model.grams, len(self.model.word_logs)
+        for n in range(LONGEST_GRAM, 0, -1):
+            known = [first + g for i in range(len(marked) - n + 1)
+                     if (g := grams.get(f"{n}{marked[i:i + n]}")) is not None]
+            if known:
+                return known
+        return [len(self.logs) - 1]
+
+    def _learn(self, at_once: int = 20_000) -> None:
+        """Log share of every language for the new words, summed over the runs of letters in each."""
+        new, self.new = self.new, []
+        for k in range(0, len(new), at_once):
+            rows: list[int] = []
+            starts: list[int] = []
+            counts = []
+            for text in new[k:k + at_once]:
+                text = text.lower()
+                words = [text] if text.isalpha() else "".join(c if c.isalpha() else " " for c in text).split()
+                for word in words:
+                    starts.append(len(rows))
+                    rows += self._evidence(word)
+                counts.append(len(words))
+            totals = np.zeros((len(counts), len(self.model.languages)), np.float32)
+            if starts:
+                shares = np.add.reduceat(self.logs[rows], starts, axis=0)
+                shares -= shares.max(axis=1, keepdims=True)
+                shares -= np.log(np.exp(shares).sum(axis=1, keepdims=True))
+                some = np.array(counts) > 0
+                totals[some] = np.add.reduceat(shares, (np.cumsum(counts) - counts)[some], axis=0)
+            self.scores.frombytes(totals.tobytes())
+            self.words.extend(counts)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        if len(self) > self.most_words:
-            self._forget()
-        at = [np.fromiter(map(self.__getitem__, (t or "").split()), np.int64) for t in texts]
         names, sure = [], np.zeros(len(texts))
         if not self.model.languages:
             return [UNKNOWN] * len(texts), sure
+        if len(self) > self.most_words:
+            self._forget()
+        at = [np.fromiter(map(self.__getitem__, (t or "").split()), np.int64) for t in texts]
+        self._learn()
         scores = np.frombuffer(self.scores, np.float32).reshape(-1, len(self.model.languages))
         words = np.frombuffer(self.words, np.int32)
         for i, places in enumerate(at):
