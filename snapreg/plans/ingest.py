@@ -22,9 +22,10 @@ from snapreg.operators.joins import join_small, localize_if_small
 from snapreg.operators.quality import row_count_checks, run_column_tests, verdict
 from snapreg.plans import crosswalk, file_branch, profile, warehouse
 from snapreg.sources import store
+from snapreg.sources.csv_dumps import read_dumps
 from snapreg.sources.sinks import read_table_version, replace_table, write_csv
 from snapreg.sources.snapshots import earliest_copies, newest_dump
-from snapreg.sources.tables import FACILITY_LISTING, SERVICE_LISTING, read_table
+from snapreg.sources.tables import FACILITY_LISTING, SERVICE_LISTING, read_table, table_path
 from snapreg.workspace import checkpoint_root, work_dir
 
 log = logging.getLogger(__name__)
@@ -114,6 +115,17 @@ def land_snapshots(spark: SparkSession, root: str, landing: str | None = None) -
     return run_landing(spark, root, landing or work_dir(spark, "landing", fresh=True))
 
 
+def import_dumps(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Start from the publisher's CSV files: store their rows as the listing under ``root``, then clean and summarise.
+
+    ``root`` must not hold a listing yet.  Clean rows and the county summary
+    are written to its ``file_branch`` folder; the listing rows are returned.
+    """
+    read_dumps(spark, folder).write.parquet(table_path(root, FACILITY_LISTING))
+    file_branch.write_file_branch(spark, root, f"{root.rstrip('/')}/file_branch")
+    return read_table(spark, root, FACILITY_LISTING)
+
+
 def parsed_history(spark: SparkSession, root: str) -> DataFrame:
     """The newest history landing parsed once and checkpointed for reuse in one run."""
     checkpoint_root(spark)
