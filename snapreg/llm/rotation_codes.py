@@ -3,11 +3,17 @@
 Iterative quantisation turns the principal directions of a sample so that the
 signs of the coordinates lose as little as possible; the signs are a vector's
 code.  Two close vectors differ in few bits, so at least one of several short
-chunks of their codes is equal: every chunk is a Hamming table, joined on
+chunks of their codes is nearly equal: every chunk is a Hamming table, joined on
 (label, chunk).  A pair is taken from the first table that holds it, dropped
 if the whole codes differ too much, and the rest is compared with the original
 vectors in double precision.
 
+How far two chunks and two codes may differ is measured on the sample, whose
+links are also found by comparing all its vectors.  Where vectors share a
+direction or one loose group holds most of them, links differ in many bits:
+then neighbouring chunks are looked up too, and if that isn't enough, all
+vectors of a label are compared.
+
 Equal vectors are one row from the start, so a vector that a third of all rows
 repeat costs one entry in each table and still counts with all its copies.
 """
@@ -17,6 +23,7 @@ from __future__ import annotations
 import functools
 import operator
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,7 +37,19 @@ from snapreg.workspace import checkpoint_root
 MOST_TRAINING_VECTORS = 20_000  # the rotation is learned from about this many
 BITS = 64
 CHUNK_BITS = 8
-MOST_DIFFERENT_BITS = 20
+LEAST_CODE_BITS = 20  # codes of a pair may always differ in so many bits
+LEAST_FOUND = 0.97  # share of the sample's links that the tables must hold
+ENOUGH_LINKS = 50_000  # the share is measured on about this many links
+FEW_LINKS = 1_000  # a sample of a larger table with fewer links is topped up with made ones
+
+
+@dataclass
+class Search:
+    """Look up chunks with up to ``chunk_bits`` different bits in the first ``tables`` tables; codes differ in up to ``code_bits``."""
+
+    tables: int
+    chunk_bits: int
+    code_bits: int
 
 
 def learn_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +65,57 @@ def learn_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 50) -> t
     return mean, directions @ turn
 
 
+def _packed(units: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """The codes of unit vectors, a row of eight bytes each."""
+    signs = (units - mean) @ projection >= 0
+    padded = np.zeros((len(signs), BITS), np.uint8)
+    padded[:, :signs.shape[1]] = signs
+    return np.packbits(padded, axis=1, bitorder="little")
+
+
+def plan_search(units: np.ndarray, labels: np.ndarray, mean: np.ndarray, projection: np.ndarray,
+                least_cosine: float, whole: bool) -> Search:
+    """The cheapest search that finds LEAST_FOUND of the sample's links, counted by link and by vector.
+
+    ``whole`` tells that the sample is the whole table, so that it lacks no links.
+    """
+    tables = -(-projection.shape[1] // CHUNK_BITS)
+    packed = _packed(units, mean, projection)
+    by_link, by_vector = np.zeros((2, CHUNK_BITS + 1, BITS + 1))  # links by bits in the closest chunk and in the code
+
+    def count(x: np.ndarray, y: np.ndarray, share: np.ndarray) -> None:
+        differ = np.bitwise_count(x ^ y)[:, :tables]
+        at = differ.min(axis=1), differ.sum(axis=1, dtype=np.int64)
+        np.add.at(by_link, at, 1)
+        np.add.at(by_vector, at, share)
+
+    r = np.random.default_rng(0)
+    order = r.permutation(len(units))
+    for k in range(0, len(order), 200):
+        some = order[k:k + 200]
+        near = (units[some] @ units.T >= least_cosine) & (labels[some, None] == labels)
+        near[np.arange(len(some)), some] = False
+        a, b = np.nonzero(near)
+        count(packed[some[a]], packed[b], 1 / near.sum(axis=1)[a])
+        if k >= 1_000 and by_link.sum() >= ENOUGH_LINKS:
+            break
+    if not whole and by_link.sum() < FEW_LINKS:
+        # Turn vectors towards others, by angles between none and the widest that links.
+        x, towards = units[order[:FEW_LINKS]], units[np.roll(order, 1)[:FEW_LINKS]]
+        aside = towards - (x * towards).sum(axis=1, keepdims=True) * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        cosine = r.uniform(least_cosine, 1, (len(x), 1))
+        count(packed[order[:FEW_LINKS]], _packed(cosine * x + np.sqrt(1 - cosine**2) * aside, mean, projection), np.ones(len(x)))
+    found = np.minimum(*(n.sum(axis=1).cumsum() / max(n.sum(), 1e-12) for n in (by_link, by_vector)))
+    if not by_link.any():
+        return Search(tables, 0, LEAST_CODE_BITS)
+    for chunk_bits in (0, 1):
+        if found[chunk_bits] >= LEAST_FOUND:
+            widest = int(np.flatnonzero(by_link.sum(axis=0))[-1])
+            return Search(tables, chunk_bits, max(LEAST_CODE_BITS, widest))
+    return Search(1, CHUNK_BITS, BITS)  # every chunk of one table: all pairs
+
+
 def _units(column: pa.Array) -> np.ndarray:
     """A column of equally long vectors as rows of length one, in double precision."""
     rows = np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
@@ -57,34 +127,34 @@ def codes(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                signs = (_units(batch.column("embedding")) - mean) @ projection >= 0
-                padded = np.zeros((len(signs), BITS), np.uint8)
-                padded[:, :signs.shape[1]] = signs
-                code = np.packbits(padded, axis=1, bitorder="little").view("<i8").ravel()
+                code = _packed(_units(batch.column("embedding")), mean, projection).view("<i8").ravel()
                 yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("label"), pa.array(code)],
                                                  ["node", "label", "code"])
 
     return vectors.select("node", "label", "embedding").mapInArrow(encode, "node long, label string, code long")
 
 
-def near_pairs(coded: DataFrame, used_bits: int) -> DataFrame:
-    """Pairs (a, b) of nodes with one label, an equal chunk and few different bits, each pair once."""
-    tables = range(-(-used_bits // CHUNK_BITS))
-
+def near_pairs(coded: DataFrame, search: Search) -> DataFrame:
+    """Pairs (a, b) of nodes with one label that the search finds, each pair once."""
     def chunk(code: str, table: int):
         return F.shiftrightunsigned(code, table * CHUNK_BITS).bitwiseAND(F.lit((1 << CHUNK_BITS) - 1))
 
     entries = coded.select("*", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("table"), chunk("code", t).alias("chunk")) for t in tables])).alias("e"))
+        F.struct(F.lit(t).alias("table"), chunk("code", t).alias("chunk")) for t in range(search.tables)])).alias("e"))
     entries = entries.select("node", "label", "code", "e.*")
-    a, b = entries.alias("a"), entries.alias("b")
+    changes = [c for c in range(1 << CHUNK_BITS) if c.bit_count() <= search.chunk_bits]
+    probes = entries
+    if len(changes) > 1:
+        probes = entries.withColumn("change", F.explode(F.lit(changes))).withColumn(
+            "chunk", F.col("chunk").bitwiseXOR(F.col("change")))
+    a, b = probes.alias("a"), entries.alias("b")
     differ = F.col("a.code").bitwiseXOR(F.col("b.code"))
     earlier = functools.reduce(operator.or_, [
-        (F.col("a.table") > t) & (differ.bitwiseAND(F.lit(_signed(((1 << CHUNK_BITS) - 1) << t * CHUNK_BITS))) == 0)
-        for t in tables])
+        (F.col("a.table") > t) & (F.bit_count(differ.bitwiseAND(F.lit(_signed(((1 << CHUNK_BITS) - 1) << t * CHUNK_BITS))))
+                                  <= search.chunk_bits) for t in range(search.tables)])
     return a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.table") == F.col("b.table"))
                   & (F.col("a.chunk") == F.col("b.chunk")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.bit_count(differ) <= MOST_DIFFERENT_BITS) & ~earlier).select(
+                  & (F.bit_count(differ) <= search.code_bits) & ~earlier).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
@@ -114,11 +184,13 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, id_col: str = "
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("members"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")).checkpoint()
     share = min(1.0, MOST_TRAINING_VECTORS / max(1, distinct.count()))
-    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20))).select("embedding")
-    sample = sample.toArrow()["embedding"].combine_chunks()
+    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20))).select("label", "embedding").toArrow()
     if len(sample):
-        mean, projection = learn_rotation(_units(sample))
-        pairs = near_pairs(codes(distinct, mean, projection), projection.shape[1])
+        units = _units(sample["embedding"].combine_chunks())
+        mean, projection = learn_rotation(units)
+        labels = np.unique(sample["label"].to_numpy(), return_inverse=True)[1]
+        search = plan_search(units, labels, mean, projection, least_cosine, share == 1)
+        pairs = near_pairs(codes(distinct, mean, projection), search)
     else:
         pairs = spark.createDataFrame([], "a long, b long")
 

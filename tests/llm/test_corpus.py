@@ -151,6 +151,27 @@ def test_embedding_links_reach_brute_force(spark):
     assert rotation_codes.link_vectors(df.limit(0)).count() == 0
 
 
+def near_copies(r, vectors, cosine):
+    """Vectors of length one at about this cosine to the given ones."""
+    aside = r.normal(size=vectors.shape)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("case", ["shared direction", "loose group"])
+def test_embedding_links_where_codes_differ_much(spark, case):
+    r = np.random.default_rng(8)
+    if case == "shared direction":
+        some = near_copies(r, np.repeat(np.eye(64)[:1], 600, axis=0), 0.76**0.5)
+        x = np.concatenate([some, near_copies(r, some, 0.95)])
+    else:
+        x = np.concatenate([near_copies(r, np.repeat(np.eye(64)[:1], 960, axis=0), 0.97), r.normal(size=(240, 64))])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v, "a") for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label string")
+    got = np.array([row.n_links for row in rotation_codes.link_vectors(df).orderBy("vec_id").collect()])
+    want = (x @ x.T >= 0.93).sum(axis=1) - 1
+    assert (got <= want).all() and got.sum() >= 0.95 * want.sum() > 0
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = ["<p>one</p>", None, "é" * 70_000, "<p>one</p>", "", "WARC/1.1\r\n\r\n", "<p>one</p>"]
     df = spark.createDataFrame([(i, None if i == 2 else f"http://example.org/a b\n{i}", t, "n") for i, t in enumerate(pages)],
