@@ -2,9 +2,9 @@
 
 Iterative quantisation turns the principal directions of a sample so that the
 signs of the coordinates lose as little as possible; the signs are a vector's
-code.  Two close vectors differ in few bits, so at least one of several short
+code.  Vectors of each length have a rotation of their own.  Two close vectors differ in few bits, so at least one of several short
 chunks of their codes is nearly equal: every chunk is a Hamming table, joined on
-(label, chunk).  A pair is taken from the first table that holds it, dropped
+(label, length, chunk).  A pair is taken from the first table that holds it, dropped
 if the whole codes differ too much, and the rest is compared with the original
 vectors in double precision.
 
@@ -28,13 +28,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapreg.operators.components import connected_components
 from snapreg.workspace import checkpoint_root
 
-MOST_TRAINING_VECTORS = 20_000  # the rotation is learned from about this many
+MOST_TRAINING_VECTORS = 20_000  # a rotation is learned from about this many
 BITS = 64
 CHUNK_BITS = 8
 LEAST_CODE_BITS = 20  # codes of a pair may always differ in so many bits
@@ -122,39 +123,46 @@ def _units(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def codes(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> DataFrame:
-    """Add the 64-bit ``code`` to rows of (node, label, members, embedding); the embedding is left out."""
+def codes(vectors: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray, Search]]) -> DataFrame:
+    """The 64-bit ``code`` and the search of each row of (node, label, embedding) whose length has a model."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                code = _packed(_units(batch.column("embedding")), mean, projection).view("<i8").ravel()
-                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("label"), pa.array(code)],
-                                                 ["node", "label", "code"])
+            lengths = pc.list_value_length(batch.column("embedding")).to_numpy()
+            for length in np.unique(lengths).tolist():
+                if length in models:
+                    mean, projection, search = models[length]
+                    some = batch.filter(pa.array(lengths == length))
+                    code = _packed(_units(some.column("embedding")), mean, projection).view("<i8").ravel()
+                    same = [pa.array(np.full(len(code), n, np.int32))
+                            for n in (length, search.tables, search.chunk_bits, search.code_bits)]
+                    yield pa.RecordBatch.from_arrays([some.column("node"), some.column("label"), pa.array(code), *same], names)
 
-    return vectors.select("node", "label", "embedding").mapInArrow(encode, "node long, label string, code long")
+    names = ["node", "label", "code", "length", "tables", "chunk_bits", "code_bits"]
+    return vectors.select("node", "label", "embedding").mapInArrow(
+        encode, "node long, label string, code long, length int, tables int, chunk_bits int, code_bits int")
 
 
-def near_pairs(coded: DataFrame, search: Search) -> DataFrame:
-    """Pairs (a, b) of nodes with one label that the search finds, each pair once."""
+def near_pairs(coded: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes with one label and length that their search finds, each pair once."""
+    tables = range(BITS // CHUNK_BITS)
+
     def chunk(code: str, table: int):
         return F.shiftrightunsigned(code, table * CHUNK_BITS).bitwiseAND(F.lit((1 << CHUNK_BITS) - 1))
 
-    entries = coded.select("*", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("table"), chunk("code", t).alias("chunk")) for t in range(search.tables)])).alias("e"))
-    entries = entries.select("node", "label", "code", "e.*")
-    changes = [c for c in range(1 << CHUNK_BITS) if c.bit_count() <= search.chunk_bits]
-    probes = entries
-    if len(changes) > 1:
-        probes = entries.withColumn("change", F.explode(F.lit(changes))).withColumn(
-            "chunk", F.col("chunk").bitwiseXOR(F.col("change")))
-    a, b = probes.alias("a"), entries.alias("b")
+    entries = coded.select("*", F.explode(F.slice(F.array(*[
+        F.struct(F.lit(t).alias("table"), chunk("code", t).alias("chunk")) for t in tables]), 1, F.col("tables"))).alias("e"))
+    entries = entries.select("node", "label", "length", "code", "chunk_bits", "code_bits", "e.*")
+    changes = F.coalesce(*[F.when(F.col("chunk_bits") == bits, F.lit([
+        c for c in range(1 << CHUNK_BITS) if c.bit_count() <= bits])) for bits in (0, 1, CHUNK_BITS)])
+    probes = entries.withColumn("change", F.explode(changes)).withColumn("chunk", F.col("chunk").bitwiseXOR(F.col("change")))
+    a, b = probes.alias("a"), entries.drop("chunk_bits", "code_bits").alias("b")
     differ = F.col("a.code").bitwiseXOR(F.col("b.code"))
     earlier = functools.reduce(operator.or_, [
         (F.col("a.table") > t) & (F.bit_count(differ.bitwiseAND(F.lit(_signed(((1 << CHUNK_BITS) - 1) << t * CHUNK_BITS))))
-                                  <= search.chunk_bits) for t in range(search.tables)])
-    return a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.table") == F.col("b.table"))
-                  & (F.col("a.chunk") == F.col("b.chunk")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.bit_count(differ) <= search.code_bits) & ~earlier).select(
+                                  <= F.col("a.chunk_bits")) for t in tables])
+    return a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.length") == F.col("b.length"))
+                  & (F.col("a.table") == F.col("b.table")) & (F.col("a.chunk") == F.col("b.chunk"))
+                  & (F.col("a.node") < F.col("b.node")) & (F.bit_count(differ) <= F.col("a.code_bits")) & ~earlier).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
@@ -166,10 +174,10 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, id_col: str = "
                  vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
-    Vectors link when their labels are equal and their cosine is at least
-    ``least_cosine``.  Rows with a null label, and vectors that are null, empty,
-    zero or hold a null or non-finite number, link with nothing, as do vectors
-    of another length than the longest.  Other columns are ignored.
+    Vectors link when their labels and lengths are equal and their cosine is at
+    least ``least_cosine``.  Rows with a null label, and vectors that are null,
+    empty, zero or hold a null or non-finite number, link with nothing.  Other
+    columns are ignored.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -178,26 +186,29 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, id_col: str = "
     sound = (F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
     rows = rows.withColumn("same", F.when(sound, F.xxhash64("label", "embedding"))).checkpoint()
-    usable = rows.where("same is not null")
-    size = usable.agg(F.max(F.size("embedding"))).first()[0]
-    distinct = usable.where(F.size("embedding") == (size or 0)).groupBy("same").agg(
+    distinct = rows.where("same is not null").groupBy("same").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("members"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")).checkpoint()
-    share = min(1.0, MOST_TRAINING_VECTORS / max(1, distinct.count()))
-    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20))).select("label", "embedding").toArrow()
-    if len(sample):
-        units = _units(sample["embedding"].combine_chunks())
-        mean, projection = learn_rotation(units)
-        labels = np.unique(sample["label"].to_numpy(), return_inverse=True)[1]
-        search = plan_search(units, labels, mean, projection, least_cosine, share == 1)
-        pairs = near_pairs(codes(distinct, mean, projection), search)
-    else:
-        pairs = spark.createDataFrame([], "a long, b long")
+    models = {}
+    for length, count in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect():
+        share = min(1.0, MOST_TRAINING_VECTORS / count)
+        sample = distinct.where((F.size("embedding") == length) & (
+            F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20)))).select("label", "embedding").toArrow()
+        if len(sample):
+            units = _units(sample["embedding"].combine_chunks())
+            mean, projection = learn_rotation(units)
+            labels = np.unique(sample["label"].to_numpy(), return_inverse=True)[1]
+            models[length] = mean, projection, plan_search(units, labels, mean, projection, least_cosine, share == 1)
+    pairs = near_pairs(codes(distinct, models))
 
     @F.pandas_udf("double")
     def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.stack(s.to_numpy()) if len(s) else np.ones((0, 1)) for s in (a, b))
-        return pd.Series((x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)))
+        out = np.zeros(len(a))
+        lengths = a.map(len).to_numpy()
+        for length in np.unique(lengths):
+            x, y = (np.stack(s[lengths == length].to_numpy()) for s in (a, b))
+            out[lengths == length] = (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
+        return pd.Series(out)
 
     def side(name: str) -> DataFrame:
         return distinct.select(F.col("node").alias(name), F.col("embedding").alias(f"vector_{name}"),

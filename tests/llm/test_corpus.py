@@ -172,6 +172,15 @@ def test_embedding_links_where_codes_differ_much(spark, case):
     assert (got <= want).all() and got.sum() >= 0.95 * want.sum() > 0
 
 
+def test_embeddings_link_within_each_length(spark):
+    r = np.random.default_rng(9)
+    short, long = r.normal(size=(2, 20, 48))
+    vectors = [*short[:, :24].tolist() * 2, *long.tolist() * 2, *(long + 0.01).tolist(), [1.0] * 49]
+    df = spark.createDataFrame([(i, v, "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    got = [row.n_links for row in rotation_codes.link_vectors(df).orderBy("vec_id").collect()]
+    assert got == [1] * 40 + [2] * 60 + [0]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = ["<p>one</p>", None, "é" * 70_000, "<p>one</p>", "", "WARC/1.1\r\n\r\n", "<p>one</p>"]
     df = spark.createDataFrame([(i, None if i == 2 else f"http://example.org/a b\n{i}", t, "n") for i, t in enumerate(pages)],
