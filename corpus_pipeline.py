@@ -19,9 +19,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no known language: null texts and those without a letter."""
+    """Drop documents in no language: null texts and those without a letter, also when no document is labelled."""
     found = language.identify(docs, language.train(docs), pred_col="_language", score_col="_score")
-    return found.where(F.col("_language") != language.UNKNOWN).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return found.where((F.col("_language") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

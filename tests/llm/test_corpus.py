@@ -271,6 +271,11 @@ def test_character_map_normalises_like_the_library():
         assert all(0 <= a <= b <= len(text.encode()) for a, b in zip(starts, ends, strict=True))
 
 
+def test_pipeline_keeps_texts_when_none_is_labelled(spark, scratch_dir):
+    docs = documents(spark, ["a text", None, "12 !?", "", "été"])
+    assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch_dir).collect()} == {0, 4}
+
+
 def test_pipeline_keeps_one_of_each_and_all_columns(spark, texts, scratch_dir):
     docs = documents(spark, texts, ["en"] * len(texts))
     kept = set(range(len(texts)))
