@@ -83,6 +83,8 @@ def blocks(page: str) -> list[Block]:
                     del stack[i:]
                     break
             continue
+        if tag == "svg" and found[3].endswith("/"):  # <svg ... /> has no content and no end tag
+            continue
         if tag in UNSEEN and tag != "head":
             end = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)

@@ -200,6 +200,8 @@ def test_main_text_of_unseen_pages():
       <nav><a href="/">Home</a></nav><article><h1>Two &lt; three</h1><p><b>First   part<br>goes on.<p>Second &eacute; part.</article>
       <section class="comments"><p>I liked this very much, thank you.</p></section><footer>&copy; someone</footer>"""
     assert main_text.main_text(page, model) == "Two < three\n\nFirst part goes on.\n\nSecond é part."
+    for icon in ("<svg/>", '<svg class="icon" viewBox="0 0 9 9" />', "<svg><title>Icon</title><path d='M0 0'/></svg>"):
+        assert main_text.main_text(page.replace("<article>", icon + "<article>"), model) == main_text.main_text(page, model)
     assert main_text.main_text("", model) == "" and main_text.main_text("<p class='cut", model) == ""
     right = [[b.main for b in p] == main_text.label(p, model) for p in map(main_text.blocks, labelled_pages(1))]
     assert np.mean(right) > 0.95
