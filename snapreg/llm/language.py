@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snapreg.llm.worker import keep_one
 
-# Training reads about this many labelled documents, chosen by a hash of their id.
+# Training reads about this many documents of each language, chosen by a hash; all of a language with fewer.
 MOST_TRAINING_DOCUMENTS = 10_000
 WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 4_000
@@ -51,11 +51,12 @@ def _table(rows: list[tuple[str, str, float]], languages: list[str]) -> tuple[di
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           most_documents: int = MOST_TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from rows with a text and a language; no such rows give a model that knows no language."""
+    """Learn from up to about ``most_documents`` rows of each language; no rows with both give a model that knows none."""
     rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"),
                            F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    share = min(1.0, most_documents / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sample = rows.join(F.broadcast(sizes), "lang").where(
+        F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / F.lit(1 << 20) * F.col("size") < most_documents)
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("times")))
     by_count = Window.partitionBy("lang").orderBy(F.desc("times"), "word")

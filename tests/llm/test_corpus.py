@@ -249,6 +249,12 @@ def test_languages_of_unseen_texts(spark):
     assert language.identify(documents(spark, ["a text"]), nothing).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learned(spark):
+    texts = ["the river and this thing"] * 3_000 + ["la rivière et cette chose"] * 3
+    model = language.train(documents(spark, texts, ["en"] * 3_000 + ["fr"] * 3), most_documents=20)
+    assert model.languages == ["en", "fr"]
+
+
 def test_pieces_match_the_library_and_cover_the_source(spark, texts):
     import sentencepiece
     model = tokens.tokenizer_file(pieces.PIECE_MODEL)
