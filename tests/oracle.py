@@ -9,17 +9,11 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("facility_listing", "service_listing", "crosswalk_lines",
-          "county_boundaries", "boundary_archives")
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = Path(root) / f"{t}.parquet"
-        if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for p in Path(root).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
     return con
 
 
