@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from snapreg.plans import (boundaries, crosswalk, current_table, entities, feed_comparison, file_branch, geo, history,
+from snapreg.plans import (access, boundaries, crosswalk, current_table, entities, feed_comparison, file_branch, geo, history,
                            ingest, licenses, profile, services, warehouse)
 from snapreg.streaming import monitors
 
@@ -21,6 +21,7 @@ JOBS = {
         history.normalize_county, history.parse_capacity, history.sample_head, history.licensed_rate_trend,
         history.status_transitions,
         crosswalk.load_crosswalk, crosswalk.schema_drift_report, crosswalk.normalize_headers,
+        crosswalk.malformed_feed_records, crosswalk.history_revisions,
         crosswalk.crosswalk_status_changes, crosswalk.beds_by_county_year, crosswalk.crosswalk_vs_listing,
         profile.profile_datasets, profile.present_key_columns, profile.top_value_counts, profile.table_shape,
         profile.latest_snapshot, profile.validate_load, profile.approx_top_values,
@@ -28,7 +29,8 @@ JOBS = {
         services.service_status_mismatch,
         geo.county_choropleth, geo.map_labels, geo.polygon_centroids, geo.coverage_counts,
         geo.unmatched_counties, geo.locate_facilities_in_counties,
-        boundaries.unpack_archives, boundaries.decode_boundary_archives,
+        access.closure_alternatives, access.service_access_by_county,
+        boundaries.unpack_archives, boundaries.unreadable_archives, boundaries.decode_boundary_archives,
         feed_comparison.facility_master, feed_comparison.bed_count_gaps,
         entities.facility_entity_clusters, current_table.upsert_current_facilities,
         ingest.land_snapshots, ingest.day_one_ingest, ingest.monthly_refresh,

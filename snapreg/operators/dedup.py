@@ -21,11 +21,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str] | None = None
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return (df.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
-
-
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.where(cond)

@@ -9,8 +9,9 @@ continues the record on the next line.  Any other quote is plain text.
 Whether a line starts inside a quoted field depends on the lines before it, so
 each line is first judged alone, for both cases: does it end inside quotes if
 it starts outside, and if it starts inside?  Only lines that can change the
-state are put in order, a few bytes each; the state follows from the last line
-that forces one and the number of reversals since.  Lines that are records of
+state are put in order, a few bytes each and block by block; the state follows
+from the last line that forces one and the number of reversals since.  Blocks
+compose in the same way, so no task needs a whole file.  Lines that are records of
 their own never leave their task, only continued records are grouped, and a
 quote that is never closed is reported without gathering the rest of its file.
 
@@ -27,6 +28,8 @@ from snapreg.functions.text import normalize_header_col, normalized_names, null_
 from snapreg.operators.joins import join_small
 from snapreg.sources.snapshots import landing_dir
 
+BLOCK_LINES = 1 << 16
+
 # Possessive loops never backtrack, so a field may have any length.
 QUOTED = r'(?:[^"]++|"")*+'
 # One field with the comma before it; a comma is put in front of every record.
@@ -48,19 +51,45 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def open_spans(lines: DataFrame) -> DataFrame:
-    """Records over several lines: file_name, first, last (null if the quote is never closed)."""
-    opens, stays = F.concat(F.lit(","), "line").rlike(ENDS_OPEN), F.col("line").rlike(STAYS_OPEN)
-    turns = lines.select("file_name", "line_no", opens.alias("opens"), stays.alias("stays")).where("opens or not stays")
-    in_order = Window.partitionBy("file_name").orderBy("line_no")
-    turns = turns.withColumn("swaps", F.sum(F.expr("int(opens and not stays)")).over(in_order))
-    forced = F.when(F.col("opens") == F.col("stays"), F.struct("line_no", "opens", "swaps"))
-    turns = turns.withColumn("forced", F.max(forced).over(in_order))
+def _composed(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Add outside_to and inside_to: the state after all rows up to this one, if the first row starts outside or inside quotes.
+
+    ``opens`` and ``stays`` say the same of each row alone.
+    """
+    in_order = Window.partitionBy(*within).orderBy(order)
+    rows = rows.withColumn("swaps", F.sum(F.expr("int(opens and not stays)")).over(in_order))
+    forced = F.when(F.col("opens") == F.col("stays"), F.struct(order, "opens", "swaps"))
+    rows = rows.withColumn("forced", F.max(forced).over(in_order))
     swapped = (F.col("swaps") - F.coalesce("forced.swaps", F.lit(0))) % 2 == 1
-    turns = turns.withColumn("inside", F.coalesce("forced.opens", F.lit(False)) != swapped)
-    turns = turns.withColumn("before", F.lag("inside", 1, False).over(in_order))
-    turns = turns.where("inside != before").withColumn("last", F.lead("line_no").over(in_order))
-    return turns.where("inside").select("file_name", F.col("line_no").alias("first"), "last")
+    return rows.withColumns({f"{start}_to": F.coalesce("forced.opens", F.lit(start == "inside")) != swapped
+                             for start in ("outside", "inside")}).drop("swaps", "forced")
+
+
+def open_spans(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Records over several lines: file_name, first, last (null if the quote is never closed).
+
+    Lines are put in order within blocks of ``block_lines``.  A block as a whole
+    acts like one line, so a scan over the few rows of a file's blocks gives the
+    state in which each block starts.
+    """
+    opens, stays = F.concat(F.lit(","), "line").rlike(ENDS_OPEN), F.col("line").rlike(STAYS_OPEN)
+    turns = lines.select("file_name", F.floor(F.col("line_no") / block_lines).alias("block"), "line_no",
+                         opens.alias("opens"), stays.alias("stays")).where("opens or not stays")
+    turns = _composed(turns, ["file_name", "block"], "line_no").drop("opens", "stays")
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    blocks = turns.groupBy("file_name", "block").agg(
+        F.max_by("outside_to", "line_no").alias("opens"), F.max_by("inside_to", "line_no").alias("stays"))
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    starts = _composed(blocks, ["file_name"], "block").select(
+        "file_name", "block", F.lag("outside_to", 1, False).over(in_file).alias("start"))
+    turns = turns.join(starts, ["file_name", "block"])
+    turns = turns.withColumn("inside", F.when(F.col("start"), F.col("inside_to")).otherwise(F.col("outside_to")))
+    turns = turns.withColumn("before", F.coalesce(F.lag("inside").over(in_block), "start")).where("inside != before")
+    turns = turns.withColumn("next", F.lead("line_no").over(in_block)).select("file_name", "block", "line_no", "inside", "next")
+    later = turns.groupBy("file_name", "block").agg(F.min("line_no").alias("first")).select(
+        "file_name", "block", F.min("first").over(in_file.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+    return turns.where("inside").join(later, ["file_name", "block"]).select(
+        "file_name", F.col("line_no").alias("first"), F.coalesce("next", "later").alias("last"))
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import random
+import re
 import zipfile
 from collections import Counter, defaultdict
 
@@ -189,6 +191,56 @@ def test_any_quoting_parses_like_the_csv_module(spark):
     assert [r.malformed for r in got] == [len(f) != 2 for f in want]
 
 
+def test_quote_states_compose_across_blocks(spark):
+    from snapreg.sources import history_feed as feed
+    r = random.Random(12)
+    # Made-up files of random quotes, commas and letters; the last file never leaves its first quote.
+    files = ["\n".join("".join(r.choices('",ab', [2, 2, 3, 3], k=r.randint(0, 5))) for _ in range(200)) for _ in range(12)]
+    lines = lines_frame(spark, *files, 'a,"b\n' + "c\n" * 40)
+    whole = sorted(map(tuple, feed.open_spans(lines).collect()), key=str)
+    assert len(whole) > 100
+    for block_lines in (1, 2, 7):
+        assert sorted(map(tuple, feed.open_spans(lines, block_lines).collect()), key=str) == whole
+    for i, text in enumerate(files):
+        spans = [(a, b) for f, a, b in whole if f.endswith(f"{i:05d}.csv")]
+        assert sorted(spans, key=str) == open_quotes(text)
+
+
+def open_quotes(text):
+    """(first, last) line of every quoted value that holds a line break, character by character; last is None if it stays open."""
+    spans, start, line, quoted, field_start = [], None, 1, False, True
+    i = 0
+    while i < len(text):
+        c = text[i]
+        if quoted and c == '"' and text[i + 1:i + 2] == '"':
+            i += 1
+        elif quoted and c == '"':
+            quoted = False
+        elif not quoted and field_start and c == '"':
+            quoted, start = True, start if start and start[1] == line else (line, line)
+        field_start = not quoted and c in ",\n"
+        if c == "\n":
+            line += 1
+            if quoted:
+                start = (start[0], line)
+            elif start:
+                spans += [start[:1] + (line - 1,)] if start[0] < line - 1 else []
+                start = None
+        i += 1
+    if quoted:
+        spans.append((start[0], None))
+    elif start and start[0] < line:
+        spans.append((start[0], line))
+    return sorted(spans, key=str)
+
+
+def test_no_window_orders_a_whole_file(spark):
+    from snapreg.sources import history_feed as feed
+    plan = feed.open_spans(lines_frame(spark, "a,b"))._jdf.queryExecution().optimizedPlan().toString()
+    orders = re.findall(r"^[ :+-]*Window .*\], \[(\w+)#\d+L?(, block#\d+L?)?\], \[(\w+)", plan, re.M)
+    assert orders and all(block or order == "block" for _, block, order in orders)
+
+
 def test_an_unclosed_quote_keeps_the_records_before_it(spark):
     from snapreg.sources import history_feed as feed
     text = 'a,b\n1,2\n3,"never closed\n' + "\n".join(f"{i},x" for i in range(500))
