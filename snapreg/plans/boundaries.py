@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapreg.sources import archives as arc
 from snapreg.sources.sinks import replace_table
 from snapreg.sources.tables import BOUNDARY_ARCHIVES, COUNTY_ARCHIVES, read_table
 
+log = logging.getLogger(__name__)
+
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
     """Members (path and uncompressed size) of every fetched archive that opens."""
@@ -26,5 +30,9 @@ def decode_boundary_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_boundary_layer(spark: SparkSession, root: str, path: str) -> str:
-    """Decode every archive once and keep the layer as a Parquet table."""
-    return replace_table(decode_boundary_archives(spark, root), path)
+    """Decode every archive once and keep the layer as a Parquet table; archives that cannot be read are named in the log."""
+    folder = replace_table(decode_boundary_archives(spark, root), path)
+    broken = arc.unreadable_archives(read_table(spark, root, BOUNDARY_ARCHIVES)).select("archive_name")
+    for row in broken.toLocalIterator():
+        log.warning("archive cannot be read: %s", row["archive_name"])
+    return folder

@@ -41,14 +41,12 @@ def history_rows(spark: SparkSession, root: str, records: DataFrame | None = Non
     return feed.typed_records(recs, feed.header_layout(feed.file_headers(lines)))
 
 
-def load_crosswalk(spark: SparkSession, root: str, run_ts: datetime | None = None,
-                   records: DataFrame | None = None) -> DataFrame:
-    """The raw history table, published as raw_across_time_summary: a text row per well-formed record, plus loaded_at."""
+def raw_history(spark: SparkSession, root: str, run_ts: datetime | None = None,
+                records: DataFrame | None = None) -> DataFrame:
+    """The raw history table's rows: one of text per well-formed record, plus loaded_at."""
     rows = history_rows(spark, root, records)
     names = [c for c in rows.columns if c not in ("file_name", "line_no")]
-    df = rows.select(*names, loaded_at_literal(run_instant(run_ts)).alias("loaded_at"))
-    df.createOrReplaceTempView(RAW_HISTORY)
-    return df
+    return rows.select(*names, loaded_at_literal(run_instant(run_ts)).alias("loaded_at"))
 
 
 def crosswalk_quarantine(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:

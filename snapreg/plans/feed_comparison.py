@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from snapreg.functions.numbers import parse_decimal, parse_integer
 from snapreg.functions.text import strip_white, trim_spaces
 from snapreg.operators.dedup import first_per_key
-from snapreg.plans.crosswalk import RAW_HISTORY, history_rows, load_crosswalk
-from snapreg.plans.warehouse import RAW_FACILITIES, load_raw_tables
+from snapreg.plans.crosswalk import RAW_HISTORY, history_rows
+from snapreg.plans.file_branch import run_instant
+from snapreg.plans.ingest import load_tables
+from snapreg.plans.warehouse import RAW_FACILITIES
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, SERVICE_LISTING, read_table
+from snapreg.workspace import work_dir
 
 
 def _with_id(rows: DataFrame, id_col: str) -> DataFrame:
@@ -51,10 +54,9 @@ def facility_master(spark: SparkSession, root: str) -> DataFrame:
         F.col("year").alias("history_year"), F.when(F.col("year").isNotNull(), F.col("status")).alias("history_status"))
 
 
-def bed_count_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Listed capacity against licensed beds of the latest year, for facilities in both loaded raw tables."""
-    load_raw_tables(spark, root)
-    load_crosswalk(spark, root)
+def bed_count_gaps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load both raw tables and compare listed capacity with the latest year's licensed beds, by the tables' names."""
+    load_tables(spark, root, out or work_dir(spark, "warehouse", fresh=True), run_instant())
     listed = _with_id(spark.table(RAW_FACILITIES), "facid").groupBy("_id").agg(
         F.max(parse_decimal("capacity", "double")).alias("capacity"))
     # The greatest (year, beds) pair: nulls sort first, so known beds win within the year.

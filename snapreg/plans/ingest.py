@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapreg.operators.joins import join_small, localize_if_small
-from snapreg.operators.quality import row_count_checks, run_column_tests, verdict
+from snapreg.operators.quality import row_count_checks, run_column_tests
 from snapreg.plans import crosswalk, file_branch, profile, warehouse
 from snapreg.sources import store
 from snapreg.sources.csv_dumps import read_dumps
-from snapreg.sources.sinks import read_table_version, replace_table, write_csv
+from snapreg.sources.sinks import current_version, read_table_version, replace_table, stored_rows, write_csv
 from snapreg.sources.snapshots import earliest_copies, newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, SERVICE_LISTING, read_table, table_path
 from snapreg.workspace import checkpoint_root, work_dir
@@ -134,17 +134,16 @@ def parsed_history(spark: SparkSession, root: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, root: str, out: str, run_ts: datetime,
                 records: DataFrame | None = None) -> dict[str, int | None]:
-    """Replace both raw tables; rows loaded per table (None when it could not load)."""
+    """Replace both raw tables, also under their names in SQL; rows loaded per table (None when it could not load)."""
     counts: dict[str, int | None] = {}
     records = parsed_history(spark, root) if records is None else records
     jobs: dict[str, Callable[[], DataFrame]] = {
-        warehouse.RAW_FACILITIES: lambda: warehouse.load_raw_tables(spark, root, run_ts),
-        crosswalk.RAW_HISTORY: lambda: crosswalk.load_crosswalk(spark, root, run_ts, records),
+        warehouse.RAW_FACILITIES: lambda: warehouse.raw_facilities(spark, root, run_ts),
+        crosswalk.RAW_HISTORY: lambda: crosswalk.raw_history(spark, root, run_ts, records),
     }
     for name, build in jobs.items():
         try:
-            folder = replace_table(build(), f"{out.rstrip('/')}/{name}")
-            counts[name] = spark.read.parquet(folder).count()
+            counts[name] = stored_rows(spark, replace_table(build(), f"{out.rstrip('/')}/{name}", name))
         except (ValueError, RuntimeError) as exc:
             log.warning("loading %s failed: %s", name, exc)
             counts[name] = None
@@ -241,13 +240,12 @@ def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
     def table(name: str) -> DataFrame:
         return read_table_version(spark, f"{tables}/{name}")
 
+    def rows_in(name: str) -> int:
+        folder = current_version(spark, f"{tables}/{name}")
+        return stored_rows(spark, folder) if folder else 0
+
     def validate() -> None:
-        counts = {}
-        for n in (warehouse.RAW_FACILITIES, crosswalk.RAW_HISTORY):
-            try:
-                counts[n] = table(n).count()
-            except FileNotFoundError:
-                counts[n] = 0
+        counts = {n: rows_in(n) for n in (warehouse.RAW_FACILITIES, crosswalk.RAW_HISTORY)}
         if not all(v > 0 for v in counts.values()):
             log.warning("load validation failed: %s", counts)
 
@@ -272,11 +270,7 @@ def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
     def tests() -> None:
         models_ = {name: table(name) for name in
                    (warehouse.STAGING_VIEW, warehouse.MART_VIEW, "first_model", "second_model")}
-        replace_table(run_column_tests(models_, warehouse.DECLARED_TESTS), f"{tables}/data_test_results")
-        v = verdict(table("data_test_results"))
-        replace_table(spark.createDataFrame([(v["passed"], v["total"], v["ok"])],
-                                            "passed bigint, total bigint, ok boolean"),
-                      f"{tables}/data_test_verdict")
+        warehouse.record_tests(run_column_tests(models_, warehouse.DECLARED_TESTS), tables)
 
     for name, action in [("land", land), ("load", load), ("validate", validate), ("transform", transform),
                          ("models", models), ("tests", tests)]:
@@ -284,7 +278,7 @@ def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
 
     names = [warehouse.RAW_FACILITIES, crosswalk.RAW_HISTORY, "facilities_clean", "county_summary",
              warehouse.STAGING_VIEW, warehouse.MART_VIEW, "first_model", "second_model", "data_test_results"]
-    counts = [(n, table(n).count()) for n in names]
+    counts = [(n, rows_in(n)) for n in names]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

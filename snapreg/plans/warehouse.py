@@ -9,6 +9,7 @@ design.  Models are published as temporary views under their model names.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,12 @@ from snapreg.operators import quality
 from snapreg.operators.summary import licensing_summary, order_summary
 from snapreg.plans.file_branch import iso_instant, newest_clean, run_instant, summarize_county_type
 from snapreg.plans.oracle_sql import CLEAN, NEWEST_COPY, rate_sql
+from snapreg.sources.sinks import replace_table
 from snapreg.sources.snapshots import newest_dump
 from snapreg.sources.tables import FACILITY_LISTING, raw_columns, read_table
+from snapreg.workspace import work_dir
+
+log = logging.getLogger(__name__)
 
 RAW_FACILITIES = "raw_facility_locations"
 STAGING_VIEW = "stg_facilities"
@@ -67,12 +72,9 @@ def raw_table_rows(dump: DataFrame, run_ts: datetime | None = None) -> DataFrame
     return dump.select(*cols, loaded_at_literal(run_ts).alias("loaded_at"))
 
 
-def load_raw_tables(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
-    """The raw facility table built from the newest dump's earliest copy, published as raw_facility_locations."""
-    dump = newest_dump(read_table(spark, root, FACILITY_LISTING))
-    df = raw_table_rows(dump, run_ts)
-    df.createOrReplaceTempView(RAW_FACILITIES)
-    return df
+def raw_facilities(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """The raw facility table's rows: the newest dump's earliest copy."""
+    return raw_table_rows(newest_dump(read_table(spark, root, FACILITY_LISTING)), run_ts)
 
 
 def staging_rows(raw: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def staging_rows(raw: DataFrame) -> DataFrame:
 
 def staging_facilities(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Staging model of the newest dump, published as the stg_facilities view."""
-    df = staging_rows(load_raw_tables(spark, root, run_ts))
+    df = staging_rows(raw_facilities(spark, root, run_ts))
     df.createOrReplaceTempView(STAGING_VIEW)
     return df
 
@@ -115,13 +117,24 @@ def example_models(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     return first, second
 
 
-def data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Results of every declared column test over the staging, mart and example models."""
+def record_tests(results: DataFrame, out: str) -> DataFrame:
+    """Store test results and, beside them, how many passed and the overall verdict; returns the stored results."""
+    spark = results.sparkSession
+    stored = spark.read.parquet(replace_table(results, f"{out.rstrip('/')}/data_test_results"))
+    v = quality.verdict(stored)
+    log.info("data tests: %s of %s passed", v["passed"], v["total"])
+    replace_table(spark.createDataFrame([(v["passed"], v["total"], v["ok"])], "passed bigint, total bigint, ok boolean"),
+                  f"{out.rstrip('/')}/data_test_verdict")
+    return stored
+
+
+def data_tests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run every declared column test over the staging, mart and example models; results and verdict are stored."""
     staging = staging_facilities(spark, root)
     mart = mart_rows(staging)
     first, second = example_models(spark)
     models = {STAGING_VIEW: staging, MART_VIEW: mart, "first_model": first, "second_model": second}
-    return quality.run_column_tests(models, DECLARED_TESTS)
+    return record_tests(quality.run_column_tests(models, DECLARED_TESTS), out or work_dir(spark, "data_tests", fresh=True))
 
 
 def branch_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from snapreg.sources import store
 
@@ -41,6 +42,10 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Written after the commit marker; a version without it is counted when asked.
+ROWS_FILE = "_rows"
+
+
 def new_version(path: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{path.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:12]}"
@@ -52,13 +57,27 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def replace_table(df: DataFrame, path: str) -> str:
-    """Replace a Parquet table's schema and rows with a new version; returns its folder."""
-    folder = new_version(path)
-    df.write.parquet(folder)
+def replace_table(df: DataFrame, path: str, name: str | None = None) -> str:
+    """Replace a Parquet table's schema and rows with a new version; returns its folder.
+
+    The rows are counted while they are written.  With ``name``, SQL and
+    ``spark.table`` read the new version under that name from then on.
+    """
+    folder, counted = new_version(path), Observation()
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    store.write_text(df.sparkSession, f"{folder}/{ROWS_FILE}", str(counted.get["rows"]))
+    if name:
+        # One catalogue entry changes, so no reader sees a mix of two versions.
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{folder}`")
     return folder
 
 
+def stored_rows(spark: SparkSession, folder: str) -> int:
+    """How many rows a table version holds, as counted by its write."""
+    text = store.read_text(spark, f"{folder.rstrip('/')}/{ROWS_FILE}")
+    return spark.read.parquet(folder).count() if text is None else int(text)
+
+
 def read_table_version(spark: SparkSession, path: str) -> DataFrame:
     folder = current_version(spark, path)
     if folder is None:

@@ -55,3 +55,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
 
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A marker file's text, or None if there is no such file."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()

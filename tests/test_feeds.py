@@ -63,7 +63,7 @@ def test_load_crosswalk_matches_csv_module(spark, data_root, scale):
                 want[tuple(None if rec.get(n) in NULL_TOKENS else rec.get(n)
                            for n in ["facility_id", "year", "fac_type", "county_name", "beds_licensed",
                                      "status", "notes"])] += 1
-    got = Counter(tuple(r) for r in crosswalk.load_crosswalk(spark, root).drop("loaded_at").collect())
+    got = Counter(tuple(r) for r in crosswalk.raw_history(spark, root).drop("loaded_at").collect())
     assert got == want
 
 

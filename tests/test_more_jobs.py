@@ -35,7 +35,7 @@ def test_raw_table_and_staging_with_fixed_run_instant(spark, sf001):
                 "LICENSE_EXPIRATION_DATE", "LATITUDE", "LONGITUDE"]
     cols = ", ".join(f"{_nulled(c)} AS {c.lower()}" for c in raw_cols)
     sql = f"WITH {NEWEST_COPY.strip()} SELECT {cols}, TIMESTAMP '{RUN_TEXT.replace('T', ' ')}' AS loaded_at FROM newest"
-    raw = warehouse.load_raw_tables(spark, sf001, RUN)
+    raw = warehouse.raw_facilities(spark, sf001, RUN)
     assert raw.columns == [c.lower() for c in raw_cols] + ["loaded_at"]
     assert_same(raw, sf001, sql)
     staging = warehouse.staging_facilities(spark, sf001, RUN)
@@ -148,8 +148,8 @@ def test_key_columns_and_top_values(spark, sf001):
 
 def test_validate_load_counts(spark, sf001):
     got = {r.table_name: (r.row_count, r.passed) for r in profile.validate_load(spark, sf001).collect()}
-    n_hist = crosswalk.load_crosswalk(spark, sf001).count()
-    n_raw = warehouse.load_raw_tables(spark, sf001).count()
+    n_hist = crosswalk.raw_history(spark, sf001).count()
+    n_raw = warehouse.raw_facilities(spark, sf001).count()
     assert got == {"raw_facility_locations": (n_raw, True), "raw_across_time_summary": (n_hist, True)}
 
 

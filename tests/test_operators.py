@@ -185,3 +185,16 @@ def test_check_unique_keeps_files_without_ids(spark, scratch_dir):
     df.write.parquet(f"{scratch_dir}/facility_listing.parquet")
     got = {r.source_file: tuple(r)[1:] for r in check_unique(spark, scratch_dir).collect()}
     assert got == {"a.csv": (1, 1, 2, False), "b.csv": (0, 0, 0, True)}
+
+
+def test_few_large_rows_are_not_broadcast(spark):
+    from snapreg.operators.joins import join_small
+    # Three made-up outlines of about 100 kB each.
+    outlines = spark.range(3).select("id", F.expr("transform(sequence(1, 4000), i -> struct(double(i) as x, double(id) as y))").alias("ring"))
+    big = spark.range(100).select((F.col("id") % 4).alias("id"), F.col("id").alias("n"))
+    kept = []
+    for limit, broadcast in ((1 << 20, True), (150_000, False)):
+        joined = join_small(big, outlines, "id", "left", max_bytes=limit)
+        assert ("broadcast" in joined._jdf.queryExecution().optimizedPlan().toString().lower()) == broadcast
+        kept.append(sorted(map(str, joined.collect())))
+    assert kept[0] == kept[1] and len(kept[0]) == 100
