@@ -16,9 +16,11 @@ import functools
 import operator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapreg.workspace import checkpoint_root
+
 # Phrases that are always reported, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # Every rule's text holds one of these, so a document without any of them is done.
@@ -133,38 +135,37 @@ def _spaces(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
-def _detections(words: Column) -> Column:
-    """Every match of every rule whose keyword occurs: (first, last character, place in the list, label, words)."""
+def _matches(words: Column) -> Column:
+    """Per rule whose keyword occurs and that matches: rank, label and places (gap before, length and words of each match)."""
     table = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
                                F.lit(f" {r.pattern}(?= )").alias("pattern")) for i, r in enumerate(rules())])
 
-    def matches(rule: Column) -> Column:
-        found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-        between = F.split(words, rule["pattern"])
-        none = F.array().cast("array<struct<first:int,last:int,rank:int,label:string,words:bigint>>")
-        start = F.struct(F.lit(0).alias("at"), none.alias("out"))
-
-        def add(state: Column, pair: Column) -> Column:
-            first = state["at"] + F.length(pair["gap"])
-            last = first + F.length(pair["match"])
-            hit = F.struct(first.alias("first"), last.alias("last"), rule["rank"].alias("rank"),
-                           rule["label"].alias("label"), _spaces(pair["match"]).alias("words"))
-            return F.struct(last.alias("at"), F.array_append(state["out"], hit).alias("out"))
+    def places(rule: Column) -> Column:
+        # The text behind the last match is a gap without a match; it goes later.
+        return F.zip_with(F.regexp_extract_all(words, rule["pattern"], F.lit(0)), F.split(words, rule["pattern"]), lambda match, gap: F.struct(
+            F.length(gap).alias("gap"), F.length(match).alias("length"), _spaces(match).alias("words")))
 
-        pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-        return F.aggregate(pairs, start, add, lambda state: state["out"])
+    named = F.filter(table, lambda r: F.contains(words, r["keyword"]))
+    found = F.transform(named, lambda r: F.struct(r["rank"].alias("rank"), r["label"].alias("label"), places(r).alias("places")))
+    return F.filter(found, lambda r: F.size(r["places"]) > 1)
 
-    return F.flatten(F.transform(F.filter(table, lambda r: F.contains(words, r["keyword"])), matches))
 
+def strongest(found: DataFrame) -> DataFrame:
+    """doc_id, text_key, labels, inside (words) of the detections that no longer one contains.
 
-def _strongest(hits: Column) -> Column:
-    """Without detections inside a longer one, and of several over the same words only the first rule's."""
-    def beaten(hit: Column, other: Column) -> Column:
-        longer = other["last"] - other["first"] > hit["last"] - hit["first"]
-        equal = other["last"] - other["first"] == hit["last"] - hit["first"]
-        return (other["first"] <= hit["first"]) & (other["last"] >= hit["last"]) & (longer | equal & (other["rank"] < hit["rank"]))
-
-    return F.filter(hits, lambda hit: ~F.exists(hits, lambda other: beaten(hit, other)))
+    Of several over the same words only the first rule's stays.  In order of
+    their beginnings, longer ones first, a detection is contained exactly if an
+    earlier one reaches as far, so one running maximum settles any number of them.
+    """
+    text = ["doc_id", "text_key"]
+    hits = found.where("size(found) > 0").dropDuplicates(text).select(*text, F.explode("found").alias("rule"))
+    hits = hits.select(*text, "rule.rank", "rule.label", F.posexplode("rule.places").alias("number", "place")).where("place.length is not null")
+    up_to_here = Window.partitionBy(*text, "rank").orderBy("number")
+    hits = hits.withColumn("last", F.sum(F.col("place.gap") + F.col("place.length")).over(up_to_here))
+    hits = hits.withColumn("first", F.col("last") - F.col("place.length"))
+    earlier = Window.partitionBy(*text).orderBy("first", F.desc("last"), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    hits = hits.withColumn("reach", F.max("last").over(earlier)).where("reach is null or last > reach")
+    return hits.groupBy(*text).agg(F.collect_set("label").alias("labels"), F.sum("place.words").alias("inside"))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,8 +174,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_base`` counts all places of the base phrases, ``first_word`` and
     ``last_word`` are the smallest and largest word number where one starts.
     ``score`` is the share of the document's words inside detections.  A null
-    text counts as empty: no words, no labels, score 0.  Other columns are ignored.
+    text counts as empty: no words, no labels, score 0.  Repeated rows have
+    equal results, an empty table gives no rows, other columns are ignored.
     """
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        normal_words(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("words"))
     rows = rows.withColumn("n_words", _spaces(F.col("words")) - 1)
@@ -187,10 +190,14 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             _spaces(parts[0]).alias("first"), last.alias("last"))))
     gate = functools.reduce(operator.or_, [F.contains("words", F.lit(k)) for k in GATE])
     rows = rows.withColumn("base", F.when(gate, F.array_compact(F.array(*places))))
-    rows = rows.withColumn("hits", F.when(gate, _strongest(_detections(F.col("words")))))
+    rows = rows.withColumn("found", F.when(gate, _matches(F.col("words"))))
+    # The texts are read once; what is left of them is a few numbers per match.
+    rows = rows.select("doc_id", F.xxhash64("words").alias("text_key"), "n_words", "base", "found").checkpoint()
+    same = strongest(rows).withColumnsRenamed({"doc_id": "id", "text_key": "key"})
+    rows = rows.join(same, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
     base_labels = F.coalesce(F.transform("base", lambda p: p["label"]), F.array().cast("array<string>"))
-    labels = F.coalesce(F.transform("hits", lambda h: h["label"]), F.array().cast("array<string>"))
-    inside = F.coalesce(F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["words"]), F.lit(0))
+    labels = F.coalesce("labels", F.array().cast("array<string>"))
+    inside = F.coalesce("inside", F.lit(0))
     return rows.select(
         "doc_id", "n_words",
         F.coalesce(F.aggregate("base", F.lit(0).cast("long"), lambda n, p: n + p["times"]), F.lit(0)).alias("n_base"),

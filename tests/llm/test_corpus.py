@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snapreg.llm import (exact_dedup, fuse_filter, language, license_rules, main_text, ngram_join, packing, pieces,
@@ -230,6 +232,32 @@ def test_license_phrases_and_rules(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_license_detections_match_brute_force(spark):
+    r = random.Random(8)
+    parts = ["cc by sa 4 0", "creative commons attribution license 3 0", "gnu general public license version 3 or later", "lesser general public license",
+             "apache license", "version 2 0", "the mit license", "all rights reserved", "copyright 2020 2021", "cc by", "gpl", "other words", "bsd", "public domain"]
+    texts = [" ".join(r.choices(parts, k=r.randint(1, 30))) for _ in range(60)] + [None, ""]
+    want = []
+    for text in texts:
+        words = f" {text} " if text else " "
+        hits = [(m.start(), m.end(), i, rule.label) for i, rule in enumerate(license_rules.rules()) if rule.keyword in words
+                for m in re.finditer(f" {rule.pattern}(?= )", words)]
+        best = [h for h in hits if not any(o[0] <= h[0] and o[1] >= h[1] and (o[1] - o[0], -o[2]) > (h[1] - h[0], -h[2]) for o in hits)]
+        base = {label for phrase, label in license_rules.BASE_PHRASES.items() if f" {phrase} " in words}
+        inside = sum(words[a:b].count(" ") for a, b, _, _ in best)
+        want.append((",".join(sorted({h[3] for h in best} | base)), min(1, inside / max(1, len(words.split())))))
+    got = license_rules.find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.labels, pytest.approx(row.score)) for row in got] == want
+    again = license_rules.find_licenses(documents(spark, texts).withColumn("doc_id", F.lit(None)).unionByName(documents(spark, texts[:1] * 3)))
+    assert again.count() == len(texts) + 3 and license_rules.find_licenses(documents(spark, [])).count() == 0
+
+
+def test_a_text_full_of_license_phrases_takes_seconds(spark):
+    begin = time.monotonic()
+    row = license_rules.find_licenses(documents(spark, ["gnu general public license version 3, cc by-sa 4.0; " * 50_000])).first()
+    assert (row.n_base, row.labels) == (100_000, "cc-by,cc-by-sa-4.0,gpl,gpl-3.0") and time.monotonic() - begin < 60
+
+
 def test_every_license_rule_passes_the_gate():
     for rule in license_rules.rules():
         assert any(g.strip() in rule.pattern for g in license_rules.GATE), rule
