@@ -3,7 +3,8 @@
 The pages are written for this purpose; their text is invented.  Blocks of
 main text carry the attribute ``data-main``, which the model never sees.
 Pages combine every way of marking up an article with every set of
-surroundings, so no single tag or class name decides.
+surroundings and with boxes inside the article, so no single tag or class name
+decides.
 """
 
 from __future__ import annotations
@@ -37,12 +38,22 @@ AFTER = (
     "<div class='related'><a href='/3'>{}</a></div><div id='footer'><p>{}</p></div>",
     "<div class='share'>{}</div><div class='comments-area'><p>{}</p></div><footer><p>{}</p></footer>",
 )
+# Boxes that stand between the paragraphs of an article without belonging to it.
+BOXES = (
+    "<aside><a href='/4'>{}</a></aside>", "<aside class='{name}'><h3>{}</h3><p>{}</p></aside>", "<div class='{name}'>{}</div>",
+    "<div class='{name}'><p>{}</p></div>", "<section class='{name} box'><h4>{}</h4><p>{}</p></section>", "<div id='{name}'><a href='/5'>{}</a></div>",
+    "<form class='{name}'><p>{}</p><button>Send</button></form>", "<ul class='{name}'><li><a href='/6'>{}</a></li></ul>",
+)
+BOX_NAMES = """ad ads advert advertisement adverts sponsored sponsor promo promotion banner newsletter subscribe subscription signup
+related recommended more links share sharing social sidebar widget foot footer bottom copyright legal disclaimer cookie cookies consent
+notice alert popup modal overlay comments comment replies discussion respond nav menu breadcrumb breadcrumbs pagination pager tags toolbar
+login search feedback donate""".split()
 LENGTHS = (9, 2, 30, 5, 1, 70, 14, 3, 45, 7, 20)
 
 
 def labelled_pages(rounds: int = 3) -> Iterator[str]:
     """Every article form with surroundings and texts that change from page to page."""
-    number = at = 0
+    number = at = boxes = 0
 
     def words() -> str:
         nonlocal at
@@ -57,7 +68,11 @@ def labelled_pages(rounds: int = 3) -> Iterator[str]:
         for k in range(len(BEFORE)):
             number += 1
             body = f"<h1 data-main>{words()}</h1>" if number % 4 else f"<h2 data-main>{words()}</h2>"
-            body += "".join(f"<{tag} data-main>{words()}</{tag}>" for _ in range(1 + number % 6))
+            for place in range(1 + number % 6):
+                body += f"<{tag} data-main>{words()}</{tag}>"
+                if (number + place) % 3 == 0:
+                    boxes += 1
+                    body += filled(BOXES[boxes % len(BOXES)].replace("{name}", BOX_NAMES[boxes * 7 % len(BOX_NAMES)]))
             if number % 3 == 0:
                 body += f"<ul><li data-main>{words()}</li><li data-main>{words()}</li></ul>"
             if number % 5 == 0:

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from snapreg.llm.labelled_pages import labelled_pages
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S)
+# <!--> and <!---> are whole, empty comments.
+TAG = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -42,20 +44,79 @@ class Block:
     main: bool = False
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's visible text blocks in order, white space and character references resolved."""
+class _Open:
+    """The elements open at one place of a page, with running counts, so that no block walks through all of them."""
+
+    def __init__(self, known: Container[str] | None):
+        self.known = known
+        self.stack: list[tuple[str, tuple[str, ...], bool]] = []  # (tag, features of the tag, labelled as main text)
+        self.tags: Counter[str] = Counter()
+        self.features: dict[str, int] = {}
+        self.main = 0
+        self.blocks: list[int] = []  # places of the elements that are not inline
+        self.named: list[int] = []  # places of the elements with a known class, id or role
+
+    def start(self, tag: str, attributes: str) -> None:
+        names = [f"tag {tag}"] if tag not in INLINE else []
+        for a, b, c in NAMES.findall(attributes):
+            names += [f"name {x}" for x in re.split(r"[^a-z]+", (a or b or c).lower()) if len(x) > 1]
+        if self.known is not None:
+            names = [n for n in names if n in self.known]
+        if tag not in INLINE:
+            self.blocks.append(len(self.stack))
+        if any(n.startswith("name") for n in names):
+            self.named.append(len(self.stack))
+        for n in names:
+            self.features[n] = self.features.get(n, 0) + 1
+        self.tags[tag] += 1
+        self.stack.append((tag, tuple(names), "data-main" in attributes))
+        self.main += self.stack[-1][2]
+
+    def cut(self, size: int) -> None:
+        """Close elements until ``size`` are open."""
+        while len(self.stack) > size:
+            tag, names, main = self.stack.pop()
+            self.tags[tag] -= 1
+            self.main -= main
+            for n in names:
+                self.features[n] -= 1
+                if not self.features[n]:
+                    del self.features[n]
+        for places in (self.blocks, self.named):
+            while places and places[-1] >= size:
+                places.pop()
+
+    def end(self, tag: str) -> None:
+        """Close the innermost open element of this kind with all inside it; without one, nothing happens."""
+        if self.tags[tag]:
+            size = len(self.stack) - 1
+            while self.stack[size][0] != tag:
+                size -= 1
+            self.cut(size)
+
+    def inner(self) -> str:
+        return self.stack[self.blocks[-1]][0] if self.blocks else ""
+
+    def nearest_names(self) -> list[str]:
+        """The names of the innermost element that has any."""
+        return [f"nearest {n}" for n in self.stack[self.named[-1]][1] if n.startswith("name")] if self.named else []
+
+
+def blocks(page: str, known: Container[str] | None = None) -> list[Block]:
+    """The page's visible text blocks in order, white space and character references resolved.
+
+    With ``known``, only these tag and name features are kept.
+    """
     out: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = []  # (tag, features of the tag, labelled as main text)
+    opened = _Open(known)
     parts: list[str] = []
     linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            around = {f for _, names, _ in stack for f in names}
-            inner = next((tag for tag, _, _ in reversed(stack) if tag not in INLINE), "")
-            block = Block(text, sorted(around), any(main for _, _, main in stack))
-            block.features += [f"in {inner}", *_shape(text, linked)]
+            block = Block(text, sorted(opened.features), opened.main > 0)
+            block.features += [f"in {opened.inner()}", *opened.nearest_names(), *_shape(text, linked)]
             out.append(block)
         parts.clear()
         linked = 0
@@ -65,7 +126,7 @@ def blocks(page: str) -> list[Block]:
         text = page[at:found.start() if found else len(page)]
         if text:
             parts.append(text)
-            if any(tag == "a" for tag, _, _ in stack):
+            if opened.tags["a"]:
                 linked += len(text)
         if not found:
             break
@@ -78,10 +139,7 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if found[1]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            opened.end(tag)
             continue
         if tag == "svg" and found[3].endswith("/"):  # <svg ... /> has no content and no end tag
             continue
@@ -92,16 +150,9 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         closes = CLOSES.get(tag, ()) or (("p",) if tag in ENDS_PARAGRAPH else ())
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in closes:
-                del stack[i:]
-                break
-            if stack[i][0] not in INLINE:
-                break
-        names = [f"tag {tag}"] if tag not in INLINE else []
-        for a, b, c in NAMES.findall(found[3] or ""):
-            names += [f"name {x}" for x in re.split(r"[^a-z]+", (a or b or c).lower()) if len(x) > 1]
-        stack.append((tag, tuple(names), "data-main" in (found[3] or "")))
+        if opened.inner() in closes:
+            opened.cut(opened.blocks[-1])
+        opened.start(tag, found[3] or "")
     flush()
     return out
 
@@ -127,7 +178,7 @@ class FieldModel:
     change: np.ndarray
 
 
-def train(pages: Iterator[str], rounds: int = 80, rate: float = 0.5, decay: float = 1e-4) -> FieldModel:
+def train(pages: Iterator[str], rounds: int = 80, rate: float = 0.3, decay: float = 2e-5) -> FieldModel:
     """Maximise the likelihood of the labelled pages' labels by gradient ascent with momentum and a small penalty on weights."""
     data = [b for b in map(blocks, pages) if b]
     names = {f: i for i, f in enumerate(sorted({f for page in data for b in page for f in b.features}))}
@@ -140,6 +191,8 @@ def train(pages: Iterator[str], rounds: int = 80, rate: float = 0.5, decay: floa
     weights, change = np.zeros(len(names)), np.zeros((2, 2))
     speed, speed_change = np.zeros_like(weights), np.zeros_like(change)
     total = sum(len(y) for _, y in inputs)
+    # Rare features take larger steps, or they would hardly move.
+    scale = np.sqrt(total * sum(x.sum(axis=0) for x, _ in inputs))
     for _ in range(rounds):
         up, up_change = -decay * total * weights, -decay * total * change
         for x, y in inputs:
@@ -147,7 +200,7 @@ def train(pages: Iterator[str], rounds: int = 80, rate: float = 0.5, decay: floa
             up += (y - alone) @ x
             np.add.at(up_change, (y[:-1], y[1:]), 1)
             up_change -= pairs
-        speed = 0.9 * speed + rate * up / total
+        speed = 0.9 * speed + rate * up / scale
         speed_change = 0.9 * speed_change + rate * up_change / total
         weights += speed
         change += speed_change
@@ -192,14 +245,15 @@ def label(page: list[Block], model: FieldModel) -> list[bool]:
 
 
 def main_text(page: str, model: FieldModel) -> str:
-    found = blocks(page)
+    found = blocks(page, model.weights)
     return "\n\n".join(b.text for b, main in zip(found, label(found, model), strict=True) if main)
 
 
 def extract_main_text(pages: DataFrame, model: FieldModel, html_col: str = "html", out_col: str = "text") -> DataFrame:
     """Replace the page source by its main text in ``out_col``; other columns stay.
 
-    A null or empty page, or one without main text, gives an empty text.
+    A null or empty page, or one without main text, gives an empty text;
+    repeated rows have equal texts, and an empty table stays empty.
     """
     kept = [c for c in pages.columns if c not in (html_col, out_col)]
 

@@ -209,6 +209,34 @@ def test_main_text_of_unseen_pages():
     assert np.mean(right) > 0.95
 
 
+def pages(spark, sources):
+    return spark.createDataFrame([(i, s, "x", 3) for i, s in enumerate(sources)], "page_id long, html string, text string, row int")
+
+
+def test_boxes_inside_an_article_are_left_out(spark):
+    first, last = "<p>The river rose by two metres in one night, and the bridge was closed.</p>", "<p>On Monday the council will vote on it.</p>"
+    want = "The river rose by two metres in one night, and the bridge was closed.\n\nOn Monday the council will vote on it."
+    boxes = ["", "<!-->", "<!--->", "<!-- a > b -->", "<aside><a href='/x'>Ten more stories about rivers</a></aside>",
+             "<div class='newsletter-box'><h3>Our newsletter</h3><p>Get the best stories every morning.</p></div>",
+             "<div class='ad'>Buy two boats for the price of one.</div>", "<div class='foot'>All rights reserved</div>"]
+    sources = [f"<html><body><nav><a href='/'>Home</a></nav><article>{first}{box}{last}</article></body></html>" for box in boxes]
+    model = main_text.train(labelled_pages())
+    df = pages(spark, [*sources, None, "", sources[4]])
+    got = main_text.extract_main_text(df, model).orderBy("page_id").collect()
+    assert [row.text for row in got] == [want] * len(boxes) + ["", "", want] and got[0].row == 3
+    assert main_text.extract_main_text(df.limit(0), model).count() == 0
+
+
+def test_pages_of_unclosed_tags_take_seconds(spark):
+    model = main_text.train(labelled_pages(1))
+    many = 100_000
+    sources = ["<span>a" * many, "<div class=x>a" * many, "<i>" * many + "<li>a</li>" * many, "<b>" * many + "</u>" * many,
+               "".join(f"<div class=n{i:x}g>a" for i in range(many))]
+    begin = time.monotonic()
+    assert main_text.extract_main_text(pages(spark, sources), model).count() == len(sources)
+    assert time.monotonic() - begin < 60
+
+
 def test_viterbi_finds_the_best_labels():
     r = np.random.default_rng(6)
     for _ in range(50):
