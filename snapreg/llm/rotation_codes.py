@@ -9,10 +9,12 @@ if the whole codes differ too much, and the rest is compared with the original
 vectors in double precision.
 
 How far two chunks and two codes may differ is measured on the sample, whose
-links are also found by comparing all its vectors.  Where vectors share a
-direction or one loose group holds most of them, links differ in many bits:
-then neighbouring chunks are looked up too, and if that isn't enough, all
-vectors of a label are compared.
+links are also found by comparing all its vectors.  Codes are taken around the
+mean, which keeps unrelated vectors apart also where all share a direction.  In
+a loose group that holds most vectors, though, the mean is the group's centre and
+close vectors point away from it in all directions.  If too many links would be
+missed, codes are taken around zero instead: there the angle between two vectors
+alone bounds the bits in which they differ.
 
 Equal vectors are one row from the start, so a vector that a third of all rows
 repeat costs one entry in each table and still counts with all its copies.
@@ -38,6 +40,7 @@ from snapreg.workspace import checkpoint_root
 MOST_TRAINING_VECTORS = 20_000  # a rotation is learned from about this many
 BITS = 64
 CHUNK_BITS = 8
+PROBES = (0, 1)  # how many bits of a chunk may differ
 LEAST_CODE_BITS = 20  # codes of a pair may always differ in so many bits
 LEAST_FOUND = 0.97  # share of the sample's links that the tables must hold
 ENOUGH_LINKS = 50_000  # the share is measured on about this many links
@@ -53,9 +56,9 @@ class Search:
     code_bits: int
 
 
-def learn_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """(mean, projection) whose signs are balanced codes of unit vectors; at most as many bits as dimensions."""
-    mean = vectors.mean(axis=0)
+def learn_rotation(vectors: np.ndarray, around_mean: bool = True, bits: int = BITS, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """(centre, projection) whose signs are the codes of unit vectors; at most as many bits as dimensions."""
+    mean = vectors.mean(axis=0) * around_mean
     _, _, directions = np.linalg.svd(vectors - mean, full_matrices=False)
     directions = directions[:bits].T
     flat = (vectors - mean) @ directions
@@ -75,10 +78,10 @@ def _packed(units: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> np.n
 
 
 def plan_search(units: np.ndarray, labels: np.ndarray, mean: np.ndarray, projection: np.ndarray,
-                least_cosine: float, whole: bool) -> Search:
-    """The cheapest search that finds LEAST_FOUND of the sample's links, counted by link and by vector.
+                least_cosine: float, whole: bool) -> tuple[Search, float]:
+    """The cheapest search that finds LEAST_FOUND of the sample's links, counted by link and by vector, and the share that it finds.
 
-    ``whole`` tells that the sample is the whole table, so that it lacks no links.
+    If none does, it is the most thorough one.  ``whole`` tells that the sample is the whole table, so that it lacks no links.
     """
     tables = -(-projection.shape[1] // CHUNK_BITS)
     packed = _packed(units, mean, projection)
@@ -109,12 +112,10 @@ def plan_search(units: np.ndarray, labels: np.ndarray, mean: np.ndarray, project
         count(packed[order[:FEW_LINKS]], _packed(cosine * x + np.sqrt(1 - cosine**2) * aside, mean, projection), np.ones(len(x)))
     found = np.minimum(*(n.sum(axis=1).cumsum() / max(n.sum(), 1e-12) for n in (by_link, by_vector)))
     if not by_link.any():
-        return Search(tables, 0, LEAST_CODE_BITS)
-    for chunk_bits in (0, 1):
-        if found[chunk_bits] >= LEAST_FOUND:
-            widest = int(np.flatnonzero(by_link.sum(axis=0))[-1])
-            return Search(tables, chunk_bits, max(LEAST_CODE_BITS, widest))
-    return Search(1, CHUNK_BITS, BITS)  # every chunk of one table: all pairs
+        return Search(tables, 0, LEAST_CODE_BITS), 1.0
+    chunk_bits = next((bits for bits in PROBES if found[bits] >= LEAST_FOUND), PROBES[-1])
+    widest = int(np.flatnonzero(by_link.sum(axis=0))[-1])
+    return Search(tables, chunk_bits, max(LEAST_CODE_BITS, widest)), float(found[chunk_bits])
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -153,7 +154,7 @@ def near_pairs(coded: DataFrame) -> DataFrame:
         F.struct(F.lit(t).alias("table"), chunk("code", t).alias("chunk")) for t in tables]), 1, F.col("tables"))).alias("e"))
     entries = entries.select("node", "label", "length", "code", "chunk_bits", "code_bits", "e.*")
     changes = F.coalesce(*[F.when(F.col("chunk_bits") == bits, F.lit([
-        c for c in range(1 << CHUNK_BITS) if c.bit_count() <= bits])) for bits in (0, 1, CHUNK_BITS)])
+        c for c in range(1 << CHUNK_BITS) if c.bit_count() <= bits])) for bits in PROBES])
     probes = entries.withColumn("change", F.explode(changes)).withColumn("chunk", F.col("chunk").bitwiseXOR(F.col("change")))
     a, b = probes.alias("a"), entries.drop("chunk_bits", "code_bits").alias("b")
     differ = F.col("a.code").bitwiseXOR(F.col("b.code"))
@@ -176,8 +177,8 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, id_col: str = "
 
     Vectors link when their labels and lengths are equal and their cosine is at
     least ``least_cosine``.  Rows with a null label, and vectors that are null,
-    empty, zero or hold a null or non-finite number, link with nothing.  Other
-    columns are ignored.
+    empty, zero or hold a null or non-finite number, link with nothing.  Rows
+    that repeat an id count like different vectors.  Other columns are ignored.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -196,9 +197,15 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, id_col: str = "
             F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < int(share * (1 << 20)))).select("label", "embedding").toArrow()
         if len(sample):
             units = _units(sample["embedding"].combine_chunks())
-            mean, projection = learn_rotation(units)
             labels = np.unique(sample["label"].to_numpy(), return_inverse=True)[1]
-            models[length] = mean, projection, plan_search(units, labels, mean, projection, least_cosine, share == 1)
+            best = 0.0
+            for around_mean in (True, False):
+                turned = learn_rotation(units, around_mean)
+                search, found = plan_search(units, labels, *turned, least_cosine, share == 1)
+                if found > best:
+                    models[length], best = (*turned, search), found
+                if found >= LEAST_FOUND:
+                    break
     pairs = near_pairs(codes(distinct, models))
 
     @F.pandas_udf("double")

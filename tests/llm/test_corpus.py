@@ -172,6 +172,10 @@ def test_embedding_links_where_codes_differ_much(spark, case):
     got = np.array([row.n_links for row in rotation_codes.link_vectors(df).orderBy("vec_id").collect()])
     want = (x @ x.T >= 0.93).sum(axis=1) - 1
     assert (got <= want).all() and got.sum() >= 0.95 * want.sum() > 0
+    labels = np.zeros(len(x), int)
+    plans = [rotation_codes.plan_search(x, labels, *rotation_codes.learn_rotation(x, mean), 0.93, True) for mean in (True, False)]
+    search, found = next((p for p in plans if p[1] >= rotation_codes.LEAST_FOUND), (None, 0))
+    assert found and search.chunk_bits <= 1  # never all pairs
 
 
 def test_embeddings_link_within_each_length(spark):
