@@ -111,6 +111,36 @@ def test_exact_duplicates_match_brute_force(spark, texts):
     assert exact_dedup.find_duplicates(documents(spark, [])).count() == 0
 
 
+def test_only_screened_and_compared_texts_join_a_snapshot(spark, monkeypatch):
+    docs = documents(spark, ["one", "t wo", "one", "three", "t  wo", "t\two"])
+    right = {row.doc_id: (row.keep_id, row.group_size) for row in exact_dedup.find_duplicates(docs).collect()}
+    assert right == {0: (0, 2), 1: (1, 3), 2: (0, 2), 3: (3, 1), 4: (1, 3), 5: (1, 3)}
+    for step, nothing in (("screen", lambda groups, *_: groups.limit(0)), ("same_bytes", lambda pairs, _: pairs.limit(0))):
+        with monkeypatch.context() as m:
+            m.setattr(exact_dedup, step, nothing)
+            missed = {row.doc_id: (row.keep_id, row.group_size) for row in exact_dedup.find_duplicates(docs).collect()}
+        assert missed == {0: (0, 2), 1: (1, 1), 2: (0, 2), 3: (3, 1), 4: (4, 2), 5: (4, 2)}
+
+
+def test_a_stored_snapshot_screens_new_batches(spark, scratch_dir):
+    def groups(df):
+        return exact_dedup.group_batch(df.select("doc_id", F.sha2(exact_dedup.normal_text(F.col("text")), 256).alias("text_sha256")))
+
+    old = documents(spark, ["one", "two", "one"])
+    exact_dedup.store_snapshot(groups(old), f"{scratch_dir}/snapshot")
+    for texts, want in ((["three", " two", "one", "one"], {(0, 2)}), (["three"], set())):
+        new = documents(spark, texts).withColumn("doc_id", F.col("doc_id") + 100)
+        found = exact_dedup.known_texts(groups(new), f"{scratch_dir}/snapshot", old.unionByName(new))
+        assert {(r.known_id, r.known_members) for r in found.collect()} == want
+
+
+def test_exact_duplicates_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (None, "a"), (7, "b"), (8, "c"), (None, "d"), (9, "a")]
+    got = exact_dedup.find_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in got) == [
+        (0, 0, 1, False), (0, 1, 3, False), (1, 1, 3, True), (1, 1, 3, True), (1, 1, 3, True), (7, 1, 3, False), (8, 8, 1, True), (9, 1, 3, False)]
+
+
 def grams(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} or ({tuple(words)} if words else set())
