@@ -22,6 +22,8 @@ from snapreg.llm.worker import keep_one
 
 # Training reads about this many documents of each language, chosen by a hash; all of a language with fewer.
 MOST_TRAINING_DOCUMENTS = 10_000
+# The model's size: its languages, and how many words and n-grams of each length it holds for each of them.
+MOST_LANGUAGES = 500
 WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 4_000
 LONGEST_GRAM = 4
@@ -50,18 +52,25 @@ def _table(rows: list[tuple[str, str, float]], languages: list[str]) -> tuple[di
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          most_documents: int = MOST_TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from up to about ``most_documents`` rows of each language; no rows with both give a model that knows none."""
+          most_documents: int = MOST_TRAINING_DOCUMENTS, most_languages: int = MOST_LANGUAGES,
+          most_words: int | None = WORDS_PER_LANGUAGE, most_grams: int | None = GRAMS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from up to about ``most_documents`` rows of each language; no rows with both text and language give a model that knows none.
+
+    A column with more than ``most_languages`` values teaches those with the
+    most rows.  ``most_words`` and ``most_grams`` bound the model; None keeps
+    every word and n-gram of the training rows.
+    """
     rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"),
                            F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "lang").limit(most_languages)
     sample = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / F.lit(1 << 20) * F.col("size") < most_documents)
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("times")))
     by_count = Window.partitionBy("lang").orderBy(F.desc("times"), "word")
-    words = words.withColumn("at", F.row_number().over(by_count)).where(F.col("at") <= WORDS_PER_LANGUAGE)
-    known = [(r.lang, r.word, float(r.times)) for r in words.toPandas().itertuples()]  # bounded by the two limits
+    if most_words is not None:
+        words = words.withColumn("at", F.row_number().over(by_count)).where(F.col("at") <= most_words)
+    known = [(r.lang, r.word, float(r.times)) for r in words.toPandas().itertuples()]  # bounded by the limits above
     languages = sorted({lang for lang, _, _ in known})
     counted: dict[tuple[str, int], dict[str, float]] = {}
     for lang, word, times in known:
@@ -73,7 +82,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     for n in range(1, LONGEST_GRAM + 1):
         level = [(lang, gram, times) for lang in languages
                  for gram, times in sorted(counted.get((lang, n), {}).items(), key=lambda x: (-x[1], x[0]))
-                 [:GRAMS_PER_LANGUAGE]]
+                 [:most_grams]]
         places, logs = _table(level, languages)
         first = len(grams)
         grams |= {gram: first + at for gram, at in places.items()}

@@ -15,8 +15,9 @@ Only groups are asked for, so pairs inside a group need not all be compared:
   side of which is outside the n-gram's largest group.
 
 A thousand near copies thus cost about a thousand comparisons, and no link
-between two groups is missed.  N-gram frequencies come from a count sketch of
-fixed size over all documents; they decide the order, never the result.
+between two groups is missed.  N-gram frequencies come from a count sketch over
+all documents, which grows with their text; they decide the order, never the
+result.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ from snapreg.llm.tokens import slices
 from snapreg.operators.components import connected_components
 from snapreg.workspace import checkpoint_root
 
-SKETCH = 1 << 20
 SKETCH_PART = 1 << 14
+# A cell of the sketch for about so many bytes of text, within what a task can hold.
+BYTES_PER_CELL = 400
+SKETCH_CELLS = (1 << 20, 1 << 24)
 MARKS = 1 << 22
 
 
@@ -89,13 +92,19 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2_000) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part, strict=True), schema.types, strict=True)], schema=schema)
 
 
-def document_sets(docs: DataFrame, n: int) -> DataFrame:
+def sketch_cells(docs: DataFrame) -> int:
+    """The size of the frequency sketch for these texts, a power of two."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(1 << (size // BYTES_PER_CELL).bit_length(), SKETCH_CELLS[0]), SKETCH_CELLS[1])
+
+
+def document_sets(docs: DataFrame, n: int, cells: int) -> DataFrame:
     """Per document: doc_id, n_grams, node (its n-gram set's id); also rows with parts of the frequency sketch."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_grams", pa.int64()), ("node", pa.int64()),
                         ("part", pa.int32()), ("counts", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        sketch, waiting, size, seen = np.zeros(SKETCH, np.int64), [], 0, set()
+        sketch, waiting, size, seen = np.zeros(cells, np.int64), [], 0, set()
         for key, grams in _each_set(batches, n):
             node = _set_id(grams)
             yield key, len(grams), node, None, None
@@ -104,10 +113,10 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
                 waiting.append(grams)
                 size += len(grams)
             if size > 1_000_000:
-                sketch += np.bincount((np.concatenate(waiting) & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+                sketch += np.bincount((np.concatenate(waiting) & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
                 waiting, size = [], 0
         if size:
-            sketch += np.bincount((np.concatenate(waiting) & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+            sketch += np.bincount((np.concatenate(waiting) & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
         for part, counts in enumerate(sketch.reshape(-1, SKETCH_PART)):
             if counts.any():
                 yield None, None, None, part, zlib.compress(counts.astype("<u4").tobytes(), 1)
@@ -116,8 +125,8 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
                            "doc_id long, n_grams long, node long, part int, counts binary")
 
 
-def ngram_counts(parts: DataFrame) -> np.ndarray:
-    """The whole frequency sketch; its size is fixed, whatever the number of documents."""
+def ngram_counts(parts: DataFrame, cells: int) -> np.ndarray:
+    """The whole frequency sketch."""
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -126,7 +135,7 @@ def ngram_counts(parts: DataFrame) -> np.ndarray:
         if sums:
             yield pd.DataFrame({"part": list(sums), "counts": [x.tobytes() for x in sums.values()]})
 
-    total = np.zeros((SKETCH // SKETCH_PART, SKETCH_PART), np.int64)
+    total = np.zeros((cells // SKETCH_PART, SKETCH_PART), np.int64)
     for row in parts.repartition("part").mapInPandas(add, "part int, counts binary").collect():
         total[row["part"]] = np.frombuffer(row["counts"], np.int64)
     return np.minimum(total.ravel(), (1 << 32) - 1).astype(np.uint32)
@@ -162,7 +171,7 @@ def prefixes(docs: DataFrame, n: int, percent: int, counts: np.ndarray) -> DataF
             if node is None or node in seen:
                 continue
             seen.add(node)
-            rare_first = np.argsort(shared.value[grams & np.uint64(SKETCH - 1)], kind="stable")
+            rare_first = np.argsort(shared.value[grams & np.uint64(len(counts) - 1)], kind="stable")
             first = len(grams) - -(-percent * len(grams) // 100) + 1
             yield node, len(grams), spread(grams), grams[rare_first[:first]].astype(np.int64)
 
@@ -215,21 +224,24 @@ class _Comparer:
     def _full_sets(self, nodes: DataFrame) -> DataFrame:
         """node, grams of the given nodes, from each node's first document."""
         wanted = nodes.join(self.firsts, "node").select("node", "first_id").checkpoint()
-        mark = F.pmod(F.xxhash64("first_id"), F.lit(MARKS)).cast("int")
-        marks = np.zeros(MARKS, bool)  # at most MARKS rows come back
-        marks[wanted.select(mark.alias("mark")).distinct().toPandas()["mark"].to_numpy(np.int64)] = True
-        marked, n = self.docs.sparkSession.sparkContext.broadcast(np.packbits(marks)), self.n
-        schema = pa.schema([("first_id", pa.int64()), ("grams", pa.binary())])
+        # Tasks build a bitmap of hashed ids; only its few parts of 32,768 bits come back.
+        mark = F.pmod(F.xxhash64("first_id"), F.lit(MARKS)) + 1
+        bitmaps = wanted.groupBy(F.bitmap_bucket_number(mark).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+        marks = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+        for row in bitmaps.collect():
+            marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+        marked, n = self.docs.sparkSession.sparkContext.broadcast(marks.ravel()), self.n
+        schema = pa.schema([("first_id", pa.int64()), ("node", pa.int64()), ("grams", pa.binary())])
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            bits = np.unpackbits(marked.value).view(bool)
+            bits = np.unpackbits(marked.value, bitorder="little").view(bool)
             wanted_rows = (b.filter(pa.array(bits[b.column(2).to_numpy()])) for b in batches)
             for key, grams in _each_set(wanted_rows, n):
-                yield key, grams.tobytes()
+                yield key, _set_id(grams), grams.tobytes()
 
         marked_docs = self.docs.withColumn("mark", F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).cast("int"))
-        sets = marked_docs.mapInArrow(lambda b: _batches(rows(b), schema, 500), "first_id long, grams binary")
-        return wanted.join(sets, "first_id").select("node", "grams").dropDuplicates(["node"])
+        sets = marked_docs.mapInArrow(lambda b: _batches(rows(b), schema, 500), "first_id long, node long, grams binary")
+        return wanted.join(sets, ["first_id", "node"]).select("node", "grams").dropDuplicates(["node"])
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -242,10 +254,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    found = document_sets(docs, n).checkpoint()
+    cells = sketch_cells(docs)
+    found = document_sets(docs, n, cells).checkpoint()
     documents = found.where("part is null").select("doc_id", "n_grams", "node")
     firsts = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    sets = prefixes(docs, n, percent, ngram_counts(found.where("part is not null").select("part", "counts"))).checkpoint()
+    sets = prefixes(docs, n, percent, ngram_counts(found.where("part is not null").select("part", "counts"), cells)).checkpoint()
     compare = _Comparer(docs, sets, firsts, n, percent)
 
     places = sets.select("node", "size", F.posexplode("keys").alias("at", "key"))

@@ -40,17 +40,21 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record_id(page_id: int | None) -> str:
+    return RECORD_ID.format("none" if page_id is None else page_id)
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; a revisit leaves out the payload but states its length and digest."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: {RECORD_ID.format(page_id)}", f"WARC-Date: {CRAWL_DATE}",
+             f"WARC-Record-ID: {record_id(page_id)}", f"WARC-Date: {CRAWL_DATE}",
              "Content-Type: application/http;msgtype=response", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}"]
     if url:
         lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: {RECORD_ID.format(refers_to)}", f"WARC-Profile: {PROFILE}"]
+        lines += [f"WARC-Refers-To: {record_id(refers_to)}", f"WARC-Profile: {PROFILE}"]
     lines.append(f"Content-Length: {len(block)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -73,15 +77,17 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
     """Write every page to archives that are one gzip stream each; returns their names.
 
     A null page text counts as empty, a null address is left out, repeated
-    rows are written as often as they occur, other columns are ignored.
+    rows are written as often as they occur, other columns are ignored.  Pages
+    that share an id keep their own payloads.  A page without an id revisits one
+    that has an id and the same payload; if there is none, it holds its own.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    digests = pages.where(F.octet_length("html") >= least_revisit_bytes).select("page_id", F.sha1("html").alias("sha"))
-    digests = digests.checkpoint()
-    copies = digests.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(copies, "sha").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    roles = join_small(pages, revisits, "page_id", "left")
+    pages = pages.withColumn("sha", F.when(F.octet_length("html") >= least_revisit_bytes, F.sha1("html")))
+    copies = pages.groupBy("sha").agg(F.max("page_id").alias("largest"), F.count(F.lit(1)).alias("n"))
+    copies = copies.where("n > 1 and sha is not null").select("sha", "largest")
+    roles = join_small(pages, copies, "sha", "left").withColumn(
+        "refers_to", F.when(F.col("page_id").isNull() | (F.col("page_id") < F.col("largest")), F.col("largest")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = arrow_fs.FileSystem.from_uri(folder)
@@ -127,7 +133,7 @@ def _one_each(names: DataFrame) -> DataFrame:
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Every record by its index entry: page_id, payload_bytes, payload_digest, record_type, refers_to."""
-    page = re.compile(RECORD_ID.format(r"(-?\d+)"))
+    page = re.compile(RECORD_ID.format(r"(?:(-?\d+)|none)"))
     http_length = re.compile(rb"(?i)\r\ncontent-length: *(\d+)")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,15 +146,16 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 index = f.read().decode().splitlines()
             with store.open_input_file(f"{root}/{name}.warc.gz") as members:
                 for line in index:
-                    offset, length, record_id = line.split(" ", 2)
+                    offset, length, name_of_record = line.split(" ", 2)
                     members.seek(int(offset))
                     headers, block, _ = read_record(io.BytesIO(gzip.decompress(members.read(int(length)))))
                     head, _, payload = block.partition(b"\r\n\r\n")
                     revisit = headers["warc-type"] == "revisit"
                     digest = headers["warc-payload-digest"].removeprefix("sha1:")
                     if not revisit and payload_digest(payload) != digest:
-                        raise ValueError(f"{name}: the payload of {record_id} is damaged")
-                    rows.append({"page_id": int(page.fullmatch(record_id)[1]), "payload_digest": digest,
+                        raise ValueError(f"{name}: the payload of {name_of_record} is damaged")
+                    number = page.fullmatch(name_of_record)[1]
+                    rows.append({"page_id": int(number) if number else None, "payload_digest": digest,
                                  "payload_bytes": int(http_length.search(head)[1]) if revisit else len(payload),
                                  "record_type": headers["warc-type"],
                                  "refers_to": int(page.fullmatch(headers["warc-refers-to"])[1]) if revisit else None})

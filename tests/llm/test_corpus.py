@@ -58,10 +58,19 @@ def test_token_files_hold_what_the_library_encodes(spark, texts, scratch_dir):
 
 
 def test_packing_fills_sequences_without_gaps(spark, texts):
+    texts = [*texts, "long " * 9_000, *texts[8:20]]  # one text of several pieces, and repeated ones
     placed = packing.pack_documents(documents(spark, texts)).toPandas().sort_values(["sequence_id", "offset"])
     before = placed.groupby("sequence_id")["length"].cumsum() - placed["length"]
-    assert (before == placed["offset"]).all()
-    assert set(placed["doc_id"]) == set(range(len(texts)))
+    assert (before == placed["offset"]).all() and (placed["offset"] + placed["length"]).max() <= packing.CAPACITY
+    library = tokens.WordEncoder(tokens.tokenizer_file(tokens.WORD_TOKENIZER)).tokenizer
+    want = []
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        for piece, start in enumerate(range(0, len(ids), packing.CAPACITY)):
+            part = ids[start:start + packing.CAPACITY]
+            want.append((i, piece, start, len(part), zlib.crc32(part)))
+    got = placed.sort_values(["doc_id", "piece"])[["doc_id", "piece", "start", "length", "ids_crc32"]]
+    assert [tuple(map(int, r)) for r in got.itertuples(index=False)] == want
     total = placed["length"].sum()
     assert placed["sequence_id"].nunique() <= -(-total // packing.CAPACITY) + 1
     assert packing.pack_documents(documents(spark, [])).count() == 0
@@ -159,6 +168,16 @@ def test_near_duplicates_match_brute_force(spark, texts, n, percent):
     assert [tuple(r) for r in got] == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
+def test_near_duplicates_of_repeated_ids(spark):
+    r = random.Random(3)
+    words = ["".join(r.choices("abcdefgh", k=6)) for _ in range(500)]
+    first, second = ([" ".join(r.choices(words, k=80)) for _ in range(60)] for _ in range(2))
+    rows = [(i, t) for i, pair in enumerate(zip(first, second, strict=True)) for t in pair]  # two texts under each id
+    rows += [(1_000 + i, t + " end") for i, t in enumerate([*first, *second])]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert all(row.component_id == (row.doc_id - 1_000) % 60 for row in got if row.doc_id >= 1_000) and len(got) == len(rows)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(documents(spark, [])).count() == 0
 
@@ -230,6 +249,19 @@ def test_archives_round_trip(spark, scratch_dir):
         for i, d in enumerate(data)]
 
 
+def test_archives_keep_every_payload_of_odd_ids(spark, scratch_dir):
+    rows = [(5, "a"), (5, "b"), (9, "b"), (None, "a"), (None, "c"), (None, None), (7, "d"), (7, "d")]
+    df = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "null as url", "html", "1 as n", "'x' as sha")
+    archives = warc.normalise_archives(warc.write_archives(df, scratch_dir), scratch_dir)
+    got = warc.read_archives(archives, scratch_dir).collect()
+    kinds = {warc.payload_digest(t.encode()): t for t in ("a", "b", "c", "d", "")}
+    assert sorted((r.page_id or 0, kinds[r.payload_digest], r.record_type, r.refers_to or 0) for r in got) == [
+        (0, "", "response", 0), (0, "a", "revisit", 5), (0, "c", "response", 0), (5, "a", "response", 0), (5, "b", "revisit", 9),
+        (7, "d", "response", 0), (7, "d", "response", 0), (9, "b", "response", 0)]
+    none = warc.normalise_archives(warc.write_archives(df.limit(0), scratch_dir), scratch_dir)
+    assert warc.read_archives(none, scratch_dir).count() == 0
+
+
 def test_main_text_of_unseen_pages():
     model = main_text.train(labelled_pages())
     page = """<html><head><title>T &amp; t</title><script>var a = "</p><p>no</p>";</script></head><body>
@@ -345,6 +377,15 @@ def test_rare_languages_are_learned(spark):
     assert model.languages == ["en", "fr"]
 
 
+def test_a_column_of_many_languages_teaches_the_commonest(spark):
+    texts, langs = ["the river and this thing"] * 5 + ["la rivière"] * 4 + ["x"] * 50, ["en"] * 5 + ["fr"] * 4 + [f"made up {i}" for i in range(50)]
+    df = documents(spark, texts, langs)
+    assert language.train(df, most_languages=2).languages == ["en", "fr"]
+    assert language.train(df, most_languages=2, most_words=1).words.keys() == {"and", "la"}
+    assert len(language.train(df, most_languages=2, most_words=None, most_grams=None).words) == 7
+    assert language.identify(df.limit(0), language.train(df.limit(0))).count() == 0
+
+
 def test_pieces_match_the_library_and_cover_the_source(spark, texts):
     import sentencepiece
     model = tokens.tokenizer_file(pieces.PIECE_MODEL)
@@ -374,6 +415,22 @@ def test_pipeline_keeps_texts_when_none_is_labelled(spark, scratch_dir):
     assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch_dir).collect()} == {0, 4}
 
 
+def test_pipeline_loses_no_text_of_a_repeated_id(spark, scratch_dir):
+    r = random.Random(9)
+    first, second, third = (" ".join("".join(r.choices("abcdef", k=5)) for _ in range(60)) for _ in range(3))
+    rows = [(1, first), (2, first), (2, second), (3, second + " end"), (4, first), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, scratch_dir)
+    assert sorted((row.doc_id or 0, row.text) for row in docs.collect()) == sorted([(0, third)] * 2 + [(1, first), (2, first), (2, second)])
+
+
+def test_pipeline_runs_from_documents_to_sequences(spark, texts, scratch_dir):
+    documents(spark, texts, ["en"] * len(texts)).write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    assert {"doc_id", "piece", "sequence_id", "offset"} <= set(packed.columns) and packed.count() > 20
+
+
 def test_pipeline_keeps_one_of_each_and_all_columns(spark, texts, scratch_dir):
     docs = documents(spark, texts, ["en"] * len(texts))
     kept = set(range(len(texts)))
