@@ -6,16 +6,21 @@ columns, and its result is written as Parquet before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapreg.llm import exact_dedup, language, ngram_join, packing
 from snapreg.workspace import work_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``; one without an id stays."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+def _without(docs: DataFrame, found: DataFrame, copy: Column) -> DataFrame:
+    """The documents without those that ``found`` calls copies.
+
+    If rows share an id, they go only when all of them are copies, so no text is
+    lost; a document without an id stays.
+    """
+    copies = found.groupBy(F.col("doc_id").alias("copy_id")).agg(F.bool_and(copy).alias("all")).where("all")
+    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -26,12 +31,12 @@ def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of texts equal up to white space, keep the document with the smallest id."""
-    return _without(docs, exact_dedup.find_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, exact_dedup.find_duplicates(docs), ~F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group whose five-word shingles are at least 80 % alike, keep the document with the smallest id."""
-    return _without(docs, ngram_join.near_duplicates(docs, n=5, percent=80).where("doc_id != component_id"))
+    return _without(docs, ngram_join.near_duplicates(docs, n=5, percent=80), F.col("doc_id") != F.col("component_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
