@@ -10,7 +10,7 @@ from snapreg.functions.numbers import parse_decimal
 from snapreg.functions.text import county_key_strict, strip_white
 from snapreg.operators.dedup import first_per_key
 from snapreg.operators.nearest import EARTH_RADIUS_KM, nearest_places
-from snapreg.plans.geo import STATE_FP, state_boundaries
+from snapreg.plans.geo import state_boundaries
 from snapreg.plans.history import dedup_rows
 from snapreg.plans.oracle_sql import EARLIEST_COPIES, parse_decimal_sql, strip_white_sql
 from snapreg.plans.profile import newest_services
@@ -63,10 +63,11 @@ def service_access_by_county(spark: SparkSession, root: str) -> DataFrame:
     """For every county of the state and every service, its offers there and the distance to the nearest one anywhere."""
     offers = offered_services(spark, root)
     sums = geo.shoelace_sums("rings")
-    counties = state_boundaries(spark, root).select("STATEFP", "GEOID", "NAME", "county", geo.centroid_x(sums).alias("lon"), geo.centroid_y(sums).alias("lat"))
-    # All services of the state belong to each of its counties.
-    services = offers.select("type_of_service", F.lit(STATE_FP).alias("STATEFP")).distinct()
-    pairs = services.join(counties, "STATEFP")
+    counties = state_boundaries(spark, root).select("GEOID", "NAME", "county", geo.centroid_x(sums).alias("lon"), geo.centroid_y(sums).alias("lat"))
+    # The result has a row for each county and service, so every service lists the state's few counties.
+    listed = counties.agg(F.to_json(F.collect_list(F.struct(*counties.columns)))).first()[0]
+    kind = "array<struct<GEOID: string, NAME: string, county: string, lon: double, lat: double>>"
+    pairs = offers.select("type_of_service").distinct().select("type_of_service", F.inline(F.from_json(F.lit(listed), kind)))
     near = nearest_places(pairs.select(F.col("GEOID").alias("point"), F.col("type_of_service").alias("group"), "lat", "lon"),
                           offers.select(F.col("facility_id").alias("place"), F.col("type_of_service").alias("group"), "lat", "lon"))
     near = near.select(F.col("point").alias("GEOID"), F.col("group").alias("type_of_service"), F.col("km").alias("nearest_km"))
