@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from snapreg.plans import (access, boundaries, crosswalk, current_table, entities, feed_comparison, file_branch, geo, history,
-                           ingest, landing_history, licenses, profile, published, services, warehouse)
+                           ingest, landing_history, licenses, month_panel, profile, published, services, tiles, warehouse)
 from snapreg.streaming import monitors
 
 JOBS = {
@@ -21,7 +21,7 @@ JOBS = {
         history.normalize_county, history.parse_capacity, history.sample_head, history.licensed_rate_trend,
         history.status_transitions,
         published.load_crosswalk, crosswalk.schema_drift_report, crosswalk.normalize_headers,
-        crosswalk.malformed_feed_records, crosswalk.history_revisions,
+        crosswalk.malformed_feed_records, crosswalk.history_revisions, crosswalk.complete_history,
         crosswalk.crosswalk_status_changes, crosswalk.beds_by_county_year, crosswalk.crosswalk_vs_listing,
         profile.profile_datasets, profile.present_key_columns, profile.top_value_counts, profile.table_shape,
         profile.latest_snapshot, profile.validate_load, profile.approx_top_values,
@@ -29,8 +29,10 @@ JOBS = {
         services.service_status_mismatch,
         geo.county_choropleth, geo.map_labels, geo.polygon_centroids, geo.coverage_counts,
         geo.unmatched_counties, geo.locate_facilities_in_counties,
+        tiles.facility_map_tiles, month_panel.facility_month_panel, published.repair_listing,
         access.closure_alternatives, access.service_access_by_county,
         boundaries.unpack_archives, boundaries.unreadable_archives, published.decode_boundary_archives,
+        published.current_county_outlines,
         feed_comparison.facility_master, feed_comparison.bed_count_gaps,
         entities.facility_entity_clusters, current_table.upsert_current_facilities,
         ingest.land_snapshots, landing_history.snapshot_landing_manifest_history, ingest.day_one_ingest, ingest.monthly_refresh,

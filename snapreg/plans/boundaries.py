@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapreg.operators.dedup import first_per_key
 from snapreg.sources import archives as arc
 from snapreg.sources.sinks import replace_table
 from snapreg.sources.tables import BOUNDARY_ARCHIVES, COUNTY_ARCHIVES, read_table
@@ -18,10 +20,25 @@ def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
     return arc.archive_members(read_table(spark, root, BOUNDARY_ARCHIVES))
 
 
+def fetched_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All fetched archives, of the whole layer or of one county."""
+    return read_table(spark, root, BOUNDARY_ARCHIVES).unionByName(read_table(spark, root, COUNTY_ARCHIVES))
+
+
 def unreadable_archives(spark: SparkSession, root: str) -> DataFrame:
     """Fetched archives, of the whole layer or of one county, that cannot be opened and must be fetched again."""
-    fetched = read_table(spark, root, BOUNDARY_ARCHIVES).unionByName(read_table(spark, root, COUNTY_ARCHIVES))
-    return arc.unreadable_archives(fetched)
+    return arc.unreadable_archives(fetched_archives(spark, root))
+
+
+def newest_outlines(archives: DataFrame) -> DataFrame:
+    """Every county as its newest readable archive has it.
+
+    Archives fetched at the same instant count by name, records of one archive by
+    their place in it.  A county that newer archives lack keeps its older outline.
+    """
+    rows = arc.dated_layers(archives).where("GEOID is not null")
+    newest = first_per_key(rows, ["GEOID"], [F.desc("fetched_at"), "archive_name", "record"])
+    return newest.select("GEOID", "STATEFP", "COUNTYFP", "NAME", "rings", "archive_name", "fetched_at")
 
 
 def decode_boundary_archives(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,23 @@ def history_revisions(spark: SparkSession, root: str) -> DataFrame:
         "landing", "facility_id", "year", "prev_status", "status", "prev_beds", "beds")
 
 
+def complete_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every facility's yearly history over all landings and the files fetched again.
+
+    Each facility year comes from its latest landing; within one, landed files go
+    before files fetched again, then the smallest file name, then the first line.
+    """
+    # A mark before the name keeps equal names of the two tables apart and sorts landed files first.
+    landed, again = [read_table(spark, root, name).withColumn("file_name", F.concat(F.lit(mark), "file_name"))
+                     for name, mark in ((CROSSWALK_LINES, "0"), (MIRROR_LINES, "1"))]
+    rows = feed.facility_years(landed.unionByName(again))
+    folder = landing_dir(F.expr("substring(file_name, 2)"))
+    rows = rows.withColumn("landing", F.substring_index(folder, "/", -1))
+    rows = first_per_key(rows, ["facility_id", "year"], [F.desc("landing"), "file_name", "line_no"])
+    return rows.select("facility_id", "year", "landing", F.col("file_name").startswith("1").alias("from_mirror"),
+                       "fac_type", "county_name", "beds_licensed", "status", "notes")
+
+
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Header and record health of every landed history-feed file."""
     recs = feed.parsed_records(read_table(spark, root, CROSSWALK_LINES))

@@ -82,21 +82,25 @@ def county_summary(spark: SparkSession, root: str, accepted: tuple[str, ...] = (
     return summarize_county_type(newest_clean(spark, root), accepted)
 
 
-def store_clean(spark: SparkSession, root: str, out_dir: str, run_ts: datetime | None = None) -> tuple[DataFrame, str]:
-    """Store the clean rows once as Parquet and from there as CSV; returns the rows and the CSV table's folder."""
-    clean = newest_clean(spark, root, run_ts)
+def store_clean(spark: SparkSession, root: str, out_dir: str, run_ts: datetime | None = None,
+                dump: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """Store the clean rows of ``dump``, by default the newest, once as Parquet and from there as CSV.
+
+    Returns the rows and the CSV table's folder.
+    """
+    clean = newest_clean(spark, root, run_ts) if dump is None else clean_rows(dump, run_ts)
     written = spark.read.parquet(replace_table(clean, f"{out_dir.rstrip('/')}/clean_rows"))
     return written, write_csv(written, f"{out_dir.rstrip('/')}/facilities_clean")
 
 
-def write_file_branch(spark: SparkSession, root: str, out_dir: str,
-                      run_ts: datetime | None = None) -> dict[str, str]:
+def write_file_branch(spark: SparkSession, root: str, out_dir: str, run_ts: datetime | None = None,
+                      dump: DataFrame | None = None) -> dict[str, str]:
     """Write the clean rows and the summary as CSV tables with headers.
 
     Raises NoSnapshotError (a failed run) when no dump exists.  The clean
     rows are stored once as Parquet, from which both CSV tables are written.  Each CSV replaces the previous one as a new version.
     """
-    written, clean_path = store_clean(spark, root, out_dir, run_ts)
+    written, clean_path = store_clean(spark, root, out_dir, run_ts, dump)
     summary_path = write_csv(summarize_county_type(written), f"{out_dir.rstrip('/')}/county_summary")
     return {"facilities_clean": clean_path, "county_summary": summary_path}
 

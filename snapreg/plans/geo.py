@@ -26,8 +26,9 @@ STATE_FP = "06"
 CELL_DEGREES = 0.25
 
 
-def state_boundaries(spark: SparkSession, root: str, state: str = STATE_FP) -> DataFrame:
-    b = read_table(spark, root, COUNTY_BOUNDARIES).where(F.col("STATEFP") == F.lit(state))
+def state_boundaries(spark: SparkSession, root: str, state: str = STATE_FP, outlines: DataFrame | None = None) -> DataFrame:
+    """The state's outlines, from ``outlines`` or else the landed county boundaries."""
+    b = (read_table(spark, root, COUNTY_BOUNDARIES) if outlines is None else outlines).where(F.col("STATEFP") == F.lit(state))
     return b.withColumn("county", county_key_strict("NAME"))
 
 
@@ -47,15 +48,15 @@ def choropleth_rows(boundaries: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.withColumn("color_pos", pos.cast("double"))
 
 
-def county_choropleth(spark: SparkSession, root: str) -> DataFrame:
+def county_choropleth(spark: SparkSession, root: str, outlines: DataFrame | None = None) -> DataFrame:
     """One map row per county of the state: outline, total and colour position."""
-    rows = choropleth_rows(state_boundaries(spark, root), strict_totals(county_summary(spark, root)))
+    rows = choropleth_rows(state_boundaries(spark, root, outlines=outlines), strict_totals(county_summary(spark, root)))
     return rows.select("GEOID", "NAME", "county", "total_facilities", "color_pos", "rings")
 
 
-def map_labels(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def map_labels(spark: SparkSession, root: str, k: int = 10, outlines: DataFrame | None = None) -> DataFrame:
     """Label text and centroid anchor for the k map counties with the most facilities."""
-    rows = choropleth_rows(state_boundaries(spark, root), strict_totals(county_summary(spark, root)))
+    rows = choropleth_rows(state_boundaries(spark, root, outlines=outlines), strict_totals(county_summary(spark, root)))
     top = rows.orderBy(F.desc("total_facilities"), F.asc("GEOID")).limit(k)
     sums = geo.shoelace_sums("rings")
     label = F.concat(F.col("NAME"), F.lit("\n"), F.format_number(F.col("total_facilities"), 0))

@@ -13,13 +13,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapreg.plans import boundaries, crosswalk, file_branch, ingest, warehouse
+from snapreg.plans import boundaries, crosswalk, file_branch, ingest, repair, warehouse
 from snapreg.sources.sinks import replace_table, write_csv
 from snapreg.sources.snapshots import NoSnapshotError
+from snapreg.sources.tables import FACILITY_LISTING, read_table
 from snapreg.workspace import work_dir
 
 log = logging.getLogger(__name__)
 
+OUTLINES = "current_county_outlines"
+
 
 def clean_facilities(spark: SparkSession, root: str, out: str | None = None, run_ts: datetime | None = None) -> DataFrame:
     """The cleaned newest dump, also written as a CSV table; raises NoSnapshotError when none has landed."""
@@ -70,3 +73,18 @@ def decode_boundary_archives(spark: SparkSession, root: str, out: str | None = N
     """The polygon layers of all readable archives, stored as a table; the others are named in the log."""
     out = out or work_dir(spark, "boundary_layer", fresh=True)
     return spark.read.parquet(boundaries.store_boundary_layer(spark, root, out))
+
+
+def current_county_outlines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every county's newest good outline, stored as a table that the map jobs take in place of the landed boundaries."""
+    out = (out or work_dir(spark, "boundary_layer", fresh=True)).rstrip("/")
+    replace_table(boundaries.newest_outlines(boundaries.fetched_archives(spark, root)), f"{out}/{OUTLINES}", OUTLINES)
+    return spark.table(OUTLINES)
+
+
+def repair_listing(spark: SparkSession, root: str, out: str | None = None, run_ts: datetime | None = None) -> DataFrame:
+    """The newest dump with lost ids and values restored; its clean rows and county summary are stored beside it."""
+    out = (out or work_dir(spark, "repaired_listing", fresh=True)).rstrip("/")
+    rows = spark.read.parquet(replace_table(repair.repaired_dump(read_table(spark, root, FACILITY_LISTING)), f"{out}/listing"))
+    file_branch.write_file_branch(spark, root, out, run_ts, dump=rows)
+    return rows

@@ -146,26 +146,30 @@ def decode_layer(zf: zipfile.ZipFile) -> list[tuple]:
 
 
 def _layers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive_name", *ATTRIBUTES, "rings"]
     for pdf in batches:
-        rows = []
-        for name, content in zip(pdf["archive_name"], pdf["content"]):
+        for name, fetched, content in zip(pdf["archive_name"], pdf["fetched"], pdf["content"]):
             zf = open_archive(bytes(content)) if content is not None else None
             if zf is None:
                 continue
             try:
-                rows.extend((name, *r) for r in decode_layer(zf))
+                rows = [(name, fetched, i, *r) for i, r in enumerate(decode_layer(zf))]
             except DAMAGE:
                 continue
-        yield pd.DataFrame(rows, columns=cols)
+            yield pd.DataFrame(rows, columns=["archive_name", "fetched", "record", *ATTRIBUTES, "rings"])
 
 
-def decode_archives(archives: DataFrame) -> DataFrame:
-    """Attribute and ring rows of the polygon layer in every readable archive.
+def dated_layers(archives: DataFrame) -> DataFrame:
+    """Attribute and ring rows of every readable archive's layer, with fetched_at and the record's number in its layer.
 
     Archives are hash-partitioned by name first, so many archives decode in
     parallel tasks rather than in the tasks that happened to read them.
     """
-    return (archives.select("archive_name", "content")
+    rows = (archives.select("archive_name", F.unix_micros("fetched_at").alias("fetched"), "content")
             .repartition(F.col("archive_name"))
-            .mapInPandas(_layers, LAYER_SCHEMA))
+            .mapInPandas(_layers, f"fetched bigint, record int, {LAYER_SCHEMA}"))
+    return rows.withColumn("fetched_at", F.timestamp_micros("fetched")).drop("fetched")
+
+
+def decode_archives(archives: DataFrame) -> DataFrame:
+    """Attribute and ring rows of the polygon layer in every readable archive."""
+    return dated_layers(archives).select("archive_name", *ATTRIBUTES, "rings")

@@ -24,7 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapreg.functions.text import normalize_header_col, normalized_names, null_token_to_null
+from snapreg.functions.numbers import parse_integer
+from snapreg.functions.text import normalize_header_col, normalized_names, null_token_to_null, strip_white
 from snapreg.operators.joins import join_small
 from snapreg.sources.snapshots import landing_dir
 
@@ -171,6 +172,24 @@ def typed_records(records: DataFrame, names: list[str]) -> DataFrame:
                        *[null_token_to_null(by_name[F.lit(n)]).alias(n) for n in names])
 
 
+def facility_years(lines: DataFrame) -> DataFrame:
+    """Well-formed records that state an id and a whole-number year, from files with any column order.
+
+    Columns: file_name, line_no, facility_id (without surrounding white space), year, and the text of
+    fac_type, county_name, beds_licensed, status and notes, null where the file lacks the column.
+    """
+    good = parsed_records(lines).where(~F.col("is_header") & ~F.col("malformed"))
+
+    def value(name: str) -> Column:
+        place = F.array_position("columns", name).cast("int") - 1
+        return null_token_to_null(F.get("fields", place))
+
+    return good.select(
+        "file_name", "line_no", strip_white(value("facility_id")).alias("facility_id"), parse_integer(value("year"), "int").alias("year"),
+        *[value(n).alias(n) for n in ("fac_type", "county_name", "beds_licensed", "status", "notes")]).where(
+        "facility_id != '' and year is not null")
+
+
 def malformed_records(records: DataFrame) -> DataFrame:
     """Quarantine rows: file_name, first and last line numbers, record text and reason."""
     bad = records.where(~F.col("is_header") & F.col("malformed"))
