@@ -1,111 +1,114 @@
 """Monitoring jobs over dump lines arriving as a stream.
 
-Each job drains the listing stream into per-batch partials (see
-streaming.partials) and combines them.  Lines may arrive in any order,
-late snapshots and repeated copies included: only each source file's
-earliest-landed copy counts, and that copy is chosen from all copies seen,
-after the stream has been read, so arrival order never changes a result.
+Each job is one or two running aggregations.  Their totals live in Structured
+Streaming's checkpointed state, so a restart neither loses nor repeats lines, and
+every micro-batch stores them as a new version of a table.  Totals are kept per
+landed copy: lines may arrive in any order, and only when all copies seen are
+compared does each source file's earliest-landed copy count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from snapreg.functions.text import county_key, upper_status
 from snapreg.operators.dedup import first_per_key
 from snapreg.operators.joins import join_small
 from snapreg.plans.history import flag_copies
-from snapreg.sources.sinks import replace_table
-from snapreg.streaming.partials import listing_stream, read_partial, run_partials
+from snapreg.sources.sinks import new_version, read_table_version, replace_table
+from snapreg.sources.tables import FACILITY_LISTING, read_table
 from snapreg.workspace import work_dir
 
-COPY = ["source_file", "landed_at"]
+COPY = ["source_file", "landed_at", "snapshot_date"]
 CURRENT_VALUES = ["FACNAME", "COUNTY_NAME", "LICENSED_CERTIFIED", "CAPACITY", "NPI"]
 
 
-def _copies(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("source_file", "landed_at", "snapshot_date").agg(F.count(F.lit(1)).alias("lines"))
+def listing_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """facility_listing read as a stream of its files."""
+    reader = spark.readStream.schema(read_table(spark, root, FACILITY_LISTING).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # The pattern names exactly the landed table, whether it is a file or a folder.
+    return reader.parquet(f"{root.rstrip('/')}/{FACILITY_LISTING}.parque[t]")
 
 
-COPIES_SCHEMA = "source_file string, landed_at timestamp, snapshot_date date, lines bigint"
+def start_totals(totals: dict[str, DataFrame], work: str, every: str | None = None) -> list[StreamingQuery]:
+    """Start one query per running aggregation; each stores its totals as the table ``work``/name.
+
+    By default a query ends when all landed files are read.  With ``every`` (for
+    example '10 minutes') it keeps running on that trigger.
+    """
+    def start(name: str, rows: DataFrame) -> StreamingQuery:
+        def store(batch: DataFrame, _: int) -> None:
+            batch.write.parquet(new_version(f"{work}/{name}"))
+
+        writer = rows.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", f"{work}/{name}_state")
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    return [start(name, rows) for name, rows in totals.items()]
 
 
-def _earliest(copies: DataFrame) -> DataFrame:
-    return copies.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+def final_totals(spark: SparkSession, totals: dict[str, DataFrame], work: str) -> list[DataFrame]:
+    """The stored totals once every landed file has been read."""
+    for query in start_totals(totals, work):
+        query.awaitTermination()
+    return [read_table_version(spark, f"{work}/{name}") for name in totals]
 
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
-    return work or work_dir(spark, name, fresh=True)
+    return (work or work_dir(spark, name, fresh=True)).rstrip("/")
+
+
+def _earliest(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of each source file's earliest-landed copy."""
+    firsts = copies.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    return join_small(rows, firsts, ["source_file", "landed_at"], "left_semi")
+
+
+def _copies(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*COPY).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def stream_snapshot_counts(spark: SparkSession, root: str, work: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Lines, distinct ids and licensed lines per snapshot and county, from a stream."""
-    work = _work(spark, "stream_snapshot_counts", work)
-
-    def with_county(b: DataFrame) -> DataFrame:
-        return b.withColumn("county", county_key("COUNTY_NAME")).where(F.col("county").isNotNull())
-
-    partials = {
-        "copies": _copies,
-        "counts": lambda b: with_county(b).groupBy(*COPY, "snapshot_date", "county").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.coalesce(upper_status("LICENSED_CERTIFIED") == "LICENSED", F.lit(False)))
-            .alias("licensed_lines")),
-        "ids": lambda b: with_county(b).where(F.col("FACID").isNotNull())
-        .select(*COPY, "snapshot_date", "county", "FACID").distinct(),
-    }
-    run_partials(listing_stream(spark, root, files_per_trigger), partials, work)
-    earliest = _earliest(read_partial(spark, work, "copies", COPIES_SCHEMA))
-    counts = join_small(read_partial(spark, work, "counts",
-                                     "source_file string, landed_at timestamp, snapshot_date date, "
-                                     "county string, lines bigint, licensed_lines bigint"),
-                        earliest, COPY, "left_semi")
-    ids = join_small(read_partial(spark, work, "ids",
-                                  "source_file string, landed_at timestamp, snapshot_date date, "
-                                  "county string, FACID string"), earliest, COPY, "left_semi")
-    totals = counts.groupBy("snapshot_date", "county").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.sum("licensed_lines").cast("bigint").alias("licensed_lines"))
-    distinct_ids = ids.groupBy("snapshot_date", "county").agg(F.count_distinct("FACID").alias("distinct_ids"))
-    out = totals.join(distinct_ids, ["snapshot_date", "county"], "left")
-    return out.select("snapshot_date", "county", "lines",
-                      F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"), "licensed_lines")
-
-
-FIRST_LINES_SCHEMA = ("source_file string, landed_at timestamp, snapshot_date date, FACID string, "
-                      "line_no bigint, FACNAME string, COUNTY_NAME string, LICENSED_CERTIFIED string, "
-                      "CAPACITY string, NPI string")
+    lines = listing_stream(spark, root, files_per_trigger).withColumn("county", county_key("COUNTY_NAME"))
+    by_county = [*COPY, "county"]
+    counts, ids = final_totals(spark, {
+        # Lines without a county are counted too, as they tell which copies have landed.
+        "counts": lines.groupBy(*by_county).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(upper_status("LICENSED_CERTIFIED") == "LICENSED").alias("licensed_lines")),
+        "ids": lines.where("FACID is not null and county is not null").select(*by_county, "FACID").dropDuplicates().groupBy(
+            *by_county).agg(F.count(F.lit(1)).alias("distinct_ids")),
+    }, _work(spark, "stream_snapshot_counts", work))
+    rows = _earliest(counts.where("county is not null"), counts).join(ids, by_county, "left")
+    return rows.groupBy("snapshot_date", "county").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines", "distinct_ids", "licensed_lines")])
 
 
 def stream_current_facilities(spark: SparkSession, root: str, work: str | None = None,
                               files_per_trigger: int | None = None) -> DataFrame:
     """Current-state facility table kept up to date from a stream of dump lines.
 
-    Each batch keeps, per copy and id, only its smallest line; the final
-    upsert takes per id the values of its newest snapshot, so a late older
-    snapshot never overwrites newer values and a repeated copy changes
-    nothing.  The result is stored as a new version of the current table.
+    The state holds, per source file and id, the first line of the earliest copy seen
+    with that id.  A facility takes the values of its newest snapshot, so a late older
+    one never overwrites them and a repeated copy changes nothing.
     """
     work = _work(spark, "stream_current_facilities", work)
-    cols = ["source_file", "landed_at", "snapshot_date", "FACID", "line_no", *CURRENT_VALUES]
-    partials = {
-        "copies": _copies,
-        "first_lines": lambda b: first_per_key(b.where(F.col("FACID").isNotNull()).select(*cols),
-                                               [*COPY, "snapshot_date", "FACID"]),
-    }
-    run_partials(listing_stream(spark, root, files_per_trigger), partials, work)
-    copies = read_partial(spark, work, "copies", COPIES_SCHEMA)
-    earliest = _earliest(copies)
+    lines = listing_stream(spark, root, files_per_trigger)
+    copies, firsts = final_totals(spark, {
+        "copies": _copies(lines),
+        "first_lines": lines.where("FACID is not null").groupBy("source_file", "snapshot_date", "FACID").agg(
+            F.min(F.struct("landed_at", "line_no", *CURRENT_VALUES)).alias("line")),
+    }, work)
+    rows = _earliest(firsts.select("source_file", "snapshot_date", "FACID", "line.*"), copies)
     newest = copies.agg(F.max("snapshot_date").alias("d")).first()["d"]
-    lines = join_small(read_partial(spark, work, "first_lines", FIRST_LINES_SCHEMA), earliest, COPY, "left_semi")
-    per_date = first_per_key(lines, ["snapshot_date", "FACID"])
-    state = per_date.groupBy("FACID").agg(
+    current = first_per_key(rows, ["snapshot_date", "FACID"]).groupBy(F.col("FACID").alias("facility_id")).agg(
         F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"),
-        F.max_by(F.struct(*CURRENT_VALUES), "snapshot_date").alias("_v"))
-    current = state.select(F.col("FACID").alias("facility_id"), "first_seen", "last_seen",
-                           (F.col("last_seen") == F.lit(newest)).alias("is_active"),
-                           *[F.col(f"_v.{c}").alias(c) for c in CURRENT_VALUES])
+        F.max_by(F.struct(*CURRENT_VALUES), "snapshot_date").alias("values"))
+    current = current.select("facility_id", "first_seen", "last_seen", (F.col("last_seen") == F.lit(newest)).alias("is_active"), "values.*")
     return spark.read.parquet(replace_table(current, f"{work}/current_facilities"))
 
 
@@ -117,12 +120,9 @@ def utc_day(ts: str) -> F.Column:
 def stream_daily_landings(spark: SparkSession, root: str, work: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Copies, lines and late copies landed per UTC day, from a stream of landings."""
-    work = _work(spark, "stream_daily_landings", work)
-    run_partials(listing_stream(spark, root, files_per_trigger), {"copies": _copies}, work)
-    copies = (read_partial(spark, work, "copies", COPIES_SCHEMA)
-              .groupBy("source_file", "landed_at", "snapshot_date").agg(F.sum("lines").alias("rows")))
-    flagged = flag_copies(copies)
-    return flagged.groupBy(utc_day("landed_at").alias("landing_day")).agg(
+    [copies] = final_totals(spark, {"copies": _copies(listing_stream(spark, root, files_per_trigger))},
+                            _work(spark, "stream_daily_landings", work))
+    return flag_copies(copies).groupBy(utc_day("landed_at").alias("landing_day")).agg(
         F.count(F.lit(1)).alias("copies"), F.sum("rows").cast("bigint").alias("lines"),
         F.count_if("is_late").alias("late_copies"))
 
@@ -130,30 +130,18 @@ def stream_daily_landings(spark: SparkSession, root: str, work: str | None = Non
 def stream_quality_monitor(spark: SparkSession, root: str, work: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Per landed copy, running counts of lines breaking the staging checks."""
-    work = _work(spark, "stream_quality_monitor", work)
-    partials = {
-        "counts": lambda b: b.groupBy(*COPY).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("FACID").isNull()).alias("null_id"),
-            F.count_if(F.col("FACNAME").isNull()).alias("null_name"),
-            F.count_if(F.col("COUNTY_NAME").isNull()).alias("null_county"),
-            F.count_if(F.col("LICENSED_CERTIFIED").isNull()).alias("null_status")),
-        "ids": lambda b: b.where(F.col("FACID").isNotNull()).groupBy(*COPY, "FACID").agg(
-            F.count(F.lit(1)).alias("n")),
-    }
-    run_partials(listing_stream(spark, root, files_per_trigger), partials, work)
-    counts = read_partial(spark, work, "counts", "source_file string, landed_at timestamp, lines bigint, "
-                                                 "null_id bigint, null_name bigint, null_county bigint, "
-                                                 "null_status bigint")
-    ids = read_partial(spark, work, "ids", "source_file string, landed_at timestamp, FACID string, n bigint")
-    per_copy = counts.groupBy(*COPY).agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                           ("lines", "null_id", "null_name", "null_county", "null_status")])
-    dups = (ids.groupBy(*COPY, "FACID").agg(F.sum("n").alias("n"))
-            .groupBy(*COPY).agg(F.sum(F.col("n") - 1).cast("bigint").alias("duplicate_id_lines")))
-    out = per_copy.join(dups, COPY, "left")
-    return out.select("source_file", "landed_at", "lines", "null_id",
-                      F.coalesce("duplicate_id_lines", F.lit(0)).cast("bigint").alias("duplicate_id_lines"),
-                      "null_name", "null_county", "null_status")
+    copy = ["source_file", "landed_at"]
+    lines = listing_stream(spark, root, files_per_trigger)
+    missing = {"null_id": "FACID", "null_name": "FACNAME", "null_county": "COUNTY_NAME", "null_status": "LICENSED_CERTIFIED"}
+    counts, ids = final_totals(spark, {
+        "counts": lines.groupBy(*copy).agg(
+            F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col(c).isNull()).alias(name) for name, c in missing.items()]),
+        "ids": lines.where("FACID is not null").select(*copy, "FACID").dropDuplicates().groupBy(*copy).agg(
+            F.count(F.lit(1)).alias("distinct_ids")),
+    }, _work(spark, "stream_quality_monitor", work))
+    repeated = F.col("lines") - F.col("null_id") - F.coalesce("distinct_ids", F.lit(0))
+    return counts.join(ids, copy, "left").select(
+        *copy, "lines", "null_id", repeated.alias("duplicate_id_lines"), "null_name", "null_county", "null_status")
 
 
 # Reference SQL (DuckDB): the batch answers the streams must reach.

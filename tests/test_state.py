@@ -122,21 +122,16 @@ def test_catch_up_equals_one_by_one(spark, sf001, scratch_dir):
     assert a == b
 
 
-def test_compacted_partials_read_the_same(spark, sf001, scratch_dir):
-    from snapreg.streaming import partials
-    root = _scrambled_copy(spark, sf001, n_files=4)
-    before = sorted(tuple(r) for r in monitors.stream_quality_monitor(
-        spark, root, work=scratch_dir, files_per_trigger=1).collect())
-    schema = ("source_file string, landed_at timestamp, lines bigint, null_id bigint, null_name bigint, "
-              "null_county bigint, null_status bigint")
-    summed = ["lines", "null_id", "null_name", "null_county", "null_status"]
-    folder = partials.compact_partial(
-        spark, scratch_dir, "counts", schema,
-        lambda df: df.groupBy("source_file", "landed_at").agg(*[F.sum(c).cast("bigint").alias(c) for c in summed]))
-    assert folder is not None
-    after = sorted(tuple(r) for r in monitors.stream_quality_monitor(
-        spark, root, work=scratch_dir, files_per_trigger=1).collect())
-    assert after == before
+def test_streams_take_up_files_that_land_after_a_stop(spark, sf001, scratch_dir):
+    listing, root = spark.read.parquet(f"{sf001}/facility_listing.parquet"), tempfile.mkdtemp(prefix="snapreg-landing-")
+    jobs = [(monitors.stream_snapshot_counts, monitors.STREAM_SNAPSHOT_COUNTS_SQL),
+            (monitors.stream_quality_monitor, monitors.STREAM_QUALITY_MONITOR_SQL),
+            (monitors.stream_current_facilities, monitors.STREAM_CURRENT_FACILITIES_SQL)]
+    for part in (F.col("line_no") % 3 != 1, F.col("line_no") % 3 == 1):
+        listing.where(part).write.mode("append").parquet(f"{root}/facility_listing.parquet")
+        got = [job(spark, root, work=f"{scratch_dir}/{job.__name__}") for job, _ in jobs]
+    for df, (_, sql) in zip(got, jobs):
+        assert_same(df, sf001, sql)
 
 
 def test_a_late_snapshot_changes_nothing_in_the_end(spark, sf0001, scratch_dir):
