@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapreg.llm.tokens import slices
+from snapreg.llm.worker import forget
 from snapreg.operators.components import connected_components
 from snapreg.workspace import checkpoint_root
 
@@ -41,6 +42,7 @@ SKETCH_PART = 1 << 14
 BYTES_PER_CELL = 400
 SKETCH_CELLS = (1 << 20, 1 << 24)
 MARKS = 1 << 22
+ROWS_AT_ONCE, CHARS_AT_ONCE = 500, 1_000_000
 
 
 def ngram_sets(texts: list[bytes | None], n: int) -> list[np.ndarray]:
@@ -74,10 +76,13 @@ def _set_id(grams: np.ndarray) -> int | None:
 
 
 def _each_set(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Key and n-gram set of every row; only a few texts at a time are split into words."""
+    forget()
     for batch in batches:
-        keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        for begin, end in slices(texts):
-            yield from zip(keys[begin:end], ngram_sets(texts[begin:end], n), strict=True)
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            keys, texts = (batch.column(i).slice(at, ROWS_AT_ONCE).to_pylist() for i in (0, 1))
+            for begin, end in slices(texts, CHARS_AT_ONCE):
+                yield from zip(keys[begin:end], ngram_sets(texts[begin:end], n), strict=True)
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2_000) -> Iterator[pa.RecordBatch]:
@@ -104,19 +109,13 @@ def document_sets(docs: DataFrame, n: int, cells: int) -> DataFrame:
                         ("part", pa.int32()), ("counts", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        sketch, waiting, size, seen = np.zeros(cells, np.int64), [], 0, set()
+        sketch, seen = np.zeros(cells, np.uint32), set()
         for key, grams in _each_set(batches, n):
             node = _set_id(grams)
             yield key, len(grams), node, None, None
             if node not in seen:
                 seen.add(node)
-                waiting.append(grams)
-                size += len(grams)
-            if size > 1_000_000:
-                sketch += np.bincount((np.concatenate(waiting) & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
-                waiting, size = [], 0
-        if size:
-            sketch += np.bincount((np.concatenate(waiting) & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+                np.add.at(sketch, (grams & np.uint64(cells - 1)).astype(np.intp), np.uint32(1))
         for part, counts in enumerate(sketch.reshape(-1, SKETCH_PART)):
             if counts.any():
                 yield None, None, None, part, zlib.compress(counts.astype("<u4").tobytes(), 1)
@@ -204,11 +203,6 @@ class _Comparer:
         def bound(a: pd.Series, b: pd.Series) -> pd.Series:
             return pd.Series([int(min(most_in_common(x, y), 1 << 60)) for x, y in zip(a, b, strict=True)], dtype="int64")
 
-        @F.pandas_udf("long")
-        def common(a: pd.Series, b: pd.Series) -> pd.Series:
-            return pd.Series([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), True))
-                              for x, y in zip(a, b, strict=True)], dtype="int64")
-
         def side(table: DataFrame, name: str) -> DataFrame:
             return table.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns])
 
@@ -218,7 +212,9 @@ class _Comparer:
         kept = kept.select("a", "b", "size_a", "size_b").checkpoint()
         full = self._full_sets(kept.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         both = kept.join(side(full, "a"), "a").join(side(full, "b"), "b")
-        found = both.where(similar(common("grams_a", "grams_b"), F.col("size_a"), F.col("size_b"), percent))
+        # Whole sets are compared where the join puts them; batches of them for Python would take much memory.
+        common = F.size(F.array_intersect("grams_a", "grams_b")).cast("long")
+        found = both.where(similar(common, F.col("size_a"), F.col("size_b"), percent))
         return found.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
 
     def _full_sets(self, nodes: DataFrame) -> DataFrame:
@@ -231,16 +227,16 @@ class _Comparer:
         for row in bitmaps.collect():
             marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
         marked, n = self.docs.sparkSession.sparkContext.broadcast(marks.ravel()), self.n
-        schema = pa.schema([("first_id", pa.int64()), ("node", pa.int64()), ("grams", pa.binary())])
+        schema = pa.schema([("first_id", pa.int64()), ("node", pa.int64()), ("grams", pa.list_(pa.int64()))])
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             bits = np.unpackbits(marked.value, bitorder="little").view(bool)
             wanted_rows = (b.filter(pa.array(bits[b.column(2).to_numpy()])) for b in batches)
             for key, grams in _each_set(wanted_rows, n):
-                yield key, _set_id(grams), grams.tobytes()
+                yield key, _set_id(grams), grams.view(np.int64)
 
         marked_docs = self.docs.withColumn("mark", F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).cast("int"))
-        sets = marked_docs.mapInArrow(lambda b: _batches(rows(b), schema, 500), "first_id long, node long, grams binary")
+        sets = marked_docs.mapInArrow(lambda b: _batches(rows(b), schema, 500), "first_id long, node long, grams array<long>")
         return wanted.join(sets, ["first_id", "node"]).select("node", "grams").dropDuplicates(["node"])
 
 

@@ -20,3 +20,8 @@ def keep_one(key: Hashable, make: Callable[[], Any]) -> Any:
         _kept.clear()
         _kept[key] = make()
     return _kept[key]
+
+
+def forget() -> None:
+    """Free what an earlier job left in this worker, for tasks that need the memory and keep nothing."""
+    _kept.clear()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snapreg.llm import (exact_dedup, fuse_filter, language, license_rules, main_text, ngram_join, packing, pieces,
-                         rotation_codes, token_files, tokens, warc)
+                         rotation_codes, token_files, tokens, warc, worker)
 from snapreg.llm.labelled_pages import labelled_pages
 
 # Extra columns carry names that the jobs use inside.
@@ -443,3 +443,11 @@ def test_pipeline_keeps_one_of_each_and_all_columns(spark, texts, scratch_dir):
     assert not {0, 1, 2, 3} & kept and {5, 6, 8} <= kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch_dir)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == kept
+
+
+def test_ngram_tasks_free_what_earlier_jobs_kept():
+    worker.keep_one("a model", lambda: [0] * 1000)
+    assert list(ngram_join._each_set(iter([]), 5)) == []
+    made = []
+    worker.keep_one("a model", lambda: made.append(1))
+    assert made == [1]
