@@ -15,7 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapreg.operators.joins import join_small, localize_if_small
@@ -50,31 +50,32 @@ def _stored_files(spark: SparkSession, base: str) -> set[str]:
     return out
 
 
-# Target rows per stored file; a day with more rows is spread over several files.
-ROWS_PER_FILE = 2_000_000
+# About how many rows a task stores, and so the most that a stored file holds.
+ROWS_PER_FILE = 250_000
 
 
 def land_dataset(spark: SparkSession, df: DataFrame, base: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Store every not-yet-stored kept copy, partitioned by its dated file name.
 
     All new days go out in one write job; the job's commit marker is what
-    makes them count, so a stopped write leaves nothing that counts.  Rows
-    are first clustered by file name plus a salt sized from each day's row
-    count, so every task writes into one day only: the number of files
-    stays near rows / rows_per_file instead of tasks x days.
+    makes them count, so a stopped write leaves nothing that counts.  The
+    days, in the order of their names, are first laid end to end and cut into
+    tasks of about ``rows_per_file`` rows: a large day is shared by several
+    tasks, and there are at most as many files as tasks and days together.
     """
     stored = _stored_files(spark, base)
     todo = kept_copies(df)
     if stored:
         todo = todo.where(~F.col("source_file").isin(*sorted(stored)))
-    sizes = todo.groupBy("source_file").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files"))
-    sizes, _ = localize_if_small(sizes)
-    if sizes.limit(1).count() == 0:
+    sizes = todo.where("source_file is not null").groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes, _ = localize_if_small(sizes.withColumn("_end", F.sum("_rows").over(Window.orderBy("source_file"))))
+    total = sizes.agg(F.max("_end")).first()[0]
+    if total is None:
         return
-    salted = join_small(todo, sizes, "source_file", "inner").withColumn(
-        "_salt", F.pmod(F.xxhash64("line_no"), F.col("_files")))
-    (salted.repartition("source_file", "_salt").drop("_salt", "_files")
+    # A row's place within its day comes from its values, so a repeated task sends it to the same place.
+    place = F.col("_end") - 1 - F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in todo.columns]), F.col("_rows"))
+    placed = join_small(todo, sizes, "source_file", "inner").withColumn("_task", F.floor(place / rows_per_file).cast("int"))
+    (placed.repartitionById(-(-total // rows_per_file), "_task").drop("_task", "_rows", "_end")
      .write.partitionBy("source_file").parquet(store.new_batch(base)))
 
 

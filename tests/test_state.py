@@ -158,3 +158,13 @@ def test_written_county_summary_equals_the_query(spark, data_root, scratch_dir):
     want = file_branch.county_summary(spark, root)
     got = read_csv(spark, file_branch.write_file_branch(spark, root, scratch_dir)["county_summary"], schema=want.schema)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_large_day_is_stored_by_several_tasks(spark, scratch_dir):
+    day = F.when(F.col("id") < 2000, "d_20260101.csv").otherwise(F.concat(F.lit("d_2026020"), F.col("id") % 3, F.lit(".csv")))
+    rows = spark.range(2030).select(day.alias("source_file"), F.lit(1).alias("line_no"), "id")
+    ingest.land_dataset(spark, rows, scratch_dir, rows_per_file=200)
+    stored = spark.read.parquet(*store.complete_batches(spark, scratch_dir))
+    assert stored.select(*rows.columns).exceptAll(rows).isEmpty() and stored.count() == 2030
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 300 and len(sizes) <= 15
