@@ -3,17 +3,21 @@
 Files are read as lines, so a large dump is split among many tasks although a
 quoted value may hold line breaks: lines are numbered by a prefix sum over the
 parts of their file, and the records over several lines are then put together
-like those of the history feed.
+like those of the history feed.  A very large dump may also be a folder, named
+like the file, whose part files continue one another in the order of their names.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapreg.operators.joins import join_small
+from snapreg.sources import store
 from snapreg.sources.history_feed import assemble_records, file_headers, split_fields
-from snapreg.sources.snapshots import NoSnapshotError
+from snapreg.sources.snapshots import NoSnapshotError, landing_dir
 from snapreg.workspace import checkpoint_root
 
 FACILITY_FILES = "facility_locations_[0-9][0-9][0-9][0-9][0-9][0-9][0-9][0-9].csv"
@@ -25,14 +29,18 @@ FACILITY_COLUMNS = (
 
 
 def numbered_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Lines of the files whose name matches ``pattern``: file_name, landed_at, line_no (from 1), line."""
+    """Lines of the dumps whose name matches ``pattern``: file_name, landed_at, line_no (from 1), line."""
     checkpoint_root(spark)
+    files, folders = store.matching(spark, f"{folder.rstrip('/')}/{pattern}")
+    path = F.col("_metadata.file_path")
+    found = [spark.read.text(paths, lineSep="\n").select(
+        name.alias("file_name"), F.struct(path, F.col("_metadata.file_block_start")).alias("part"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("line"))
+        for paths, name in ((files, path), (folders, landing_dir(path))) if paths]
+    if not found:
+        raise NoSnapshotError(f"no file named like {pattern} under {folder}")
     # Stored once: a second read could split the files at other places.
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("at"),
-        F.col("value").alias("line")).checkpoint()
+    lines = reduce(DataFrame.unionByName, found).withColumn("at", F.monotonically_increasing_id()).checkpoint()
     parts = lines.groupBy("file_name", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1

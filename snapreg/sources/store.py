@@ -37,6 +37,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def matching(spark: SparkSession, pattern: str) -> tuple[list[str], list[str]]:
+    """Files and folders whose path matches a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p) or []
+    return ([s.getPath().toString() for s in found if s.isFile()],
+            [s.getPath().toString() for s in found if s.isDirectory()])
+
+
 def complete_batches(spark: SparkSession, path: str) -> list[str]:
     """Committed batch folders directly under ``path``, in name order."""
     return [d for d in list_dirs(spark, path) if is_complete(spark, d)]

@@ -46,3 +46,15 @@ def test_import_feeds_the_listing_jobs(spark, scratch_dir):
         "FACID,COUNTY_NAME,FAC_TYPE_CODE,LICENSED_CERTIFIED\n1,Kern,X,LICENSED\n2,Kern,X,PENDING\n")
     assert ingest.import_dumps(spark, str(files), root).count() == 2
     assert [tuple(r) for r in file_branch.county_summary(spark, root).collect()] == [("kern", "X", 2, 1, 50.0)]
+
+
+def test_a_dump_may_be_a_folder_of_parts(spark, scratch_dir):
+    # Invented rows; only the first part has the header.
+    dump = Path(scratch_dir, "facility_locations_20260401.csv")
+    dump.mkdir()
+    (dump / "part-00000.csv").write_text('FACID,FACNAME\n1,"two\nlines"\n')
+    (dump / "part-00001.csv").write_text("2,b\n3,c\n")
+    Path(scratch_dir, "facility_locations_20260501.csv").write_text("FACID,FACNAME\n4,d\n")
+    rows = read_dumps(spark, scratch_dir).orderBy("source_file", "line_no").collect()
+    assert [(r.source_file[-8:-4], r.line_no, r.FACID, r.FACNAME) for r in rows] == [
+        ("0401", 2, "1", "two\nlines"), ("0401", 4, "2", "b"), ("0401", 5, "3", "c"), ("0501", 2, "4", "d")]
