@@ -27,13 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapreg.llm.tokens import WORD_TOKENIZER, slices, tokenizer_file, worker_encoder
+from snapreg.llm.tokens import WORD_TOKENIZER, few_texts, tokenizer_file, worker_encoder
+from snapreg.llm.worker import forget
 from snapreg.workspace import checkpoint_root
 
 CAPACITY = 4096
 END_ID = 1
 CLASSES = 128
 MOST_IN_PATTERN = 4
+# A worker remembers the ids of this many words, in about 60 MB.
+REMEMBERED_WORDS = 350_000
 
 
 def length_patterns(classes: int = CLASSES, most: int = MOST_IN_PATTERN) -> list[tuple[int, ...]]:
@@ -182,6 +185,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(n: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        forget()
         n, rank = n.to_numpy(np.int64), rank.to_numpy(np.int64)
         run = plan[np.searchsorted(plan_keys, (n << 48) + rank, side="right") - 1]
         nth, at = np.divmod(rank - run[:, 1], run[:, 2])
@@ -199,15 +203,15 @@ def token_pieces(docs: DataFrame, tokenizer_json: bytes, capacity: int = CAPACIT
     counts as empty and gives one piece of one token.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json, REMEMBERED_WORDS)
         for batch in batches:
-            keys, texts, out = batch.column(0).to_pylist(), batch.column(1).to_pylist(), []
-            for begin, end in slices(texts):
-                ids, ends = encoder.encode(texts[begin:end])
+            out = []
+            for keys, texts in few_texts(batch):
+                ids, ends = encoder.encode(texts)
                 ids = np.insert(ids, ends, end_id).astype("<u4")
                 ends = ends + np.arange(1, len(ends) + 1)
                 start = 0
-                for key, stop in zip(keys[begin:end], ends.tolist(), strict=True):
+                for key, stop in zip(keys, ends.tolist(), strict=True):
                     for piece, at in enumerate(range(start, stop, capacity)):
                         part = ids[at:min(at + capacity, stop)]
                         out.append((key, piece, at - start, len(part), zlib.crc32(part)))

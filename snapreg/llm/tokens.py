@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 
 from snapreg.llm.worker import keep_one
 
@@ -21,6 +23,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # str.split() also splits at these four, which Unicode does not count as white space.
 INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")
 WORDS_PER_CALL = 20_000
+MOST_WORDS = 700_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -39,23 +42,37 @@ class WordEncoder(dict):
     """Maps a word to its number; the ids of word ``i`` are ``pool[starts[i]:][:lengths[i]]``.
 
     At most ``most_words`` words are remembered beyond those of the current
-    texts; then the encoder starts afresh, so memory stays bounded.
+    texts; then only the most used half of them is kept, so memory stays
+    bounded and common words are encoded once.
     """
 
-    def __init__(self, tokenizer_json: bytes, most_words: int = 700_000):
+    def __init__(self, tokenizer_json: bytes, most_words: int = MOST_WORDS):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         (self.zero,) = self._ids(["0"])[0]
         self.most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.clear()
         self.new: list[str] = []
         self.pool = np.zeros(0, np.uint32)
-        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.starts = self.lengths = self.uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the most used words only, half of ``most_words``; their uses count half from then on."""
+        kept = np.zeros(len(self), bool)
+        kept[np.argsort(-self.uses, kind="stable")[:self.most_words // 2]] = True
+        words = list(compress(self, kept))
+        self.clear()
+        self.update(zip(words, range(len(words)), strict=True))
+        self.pool = self._ids_of(np.flatnonzero(kept))
+        self.lengths, self.uses = self.lengths[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _ids_of(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words with these numbers, in a row."""
+        lengths = self.lengths[at]
+        ends = np.cumsum(lengths)
+        return self.pool[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(lengths.sum())]
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -89,11 +106,12 @@ class WordEncoder(dict):
         self.pool = np.concatenate(pools)
         self.starts = np.concatenate([self.starts, starts])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids end; a null text counts as empty."""
         if len(self) > self.most_words:
-            self._forget()
+            self._forget_rare()
         words: list[str] = []
         ends = []
         for text in texts:
@@ -101,15 +119,14 @@ class WordEncoder(dict):
             ends.append(len(words))
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         self._learn()
-        lengths = self.lengths[at]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.pool[np.repeat(self.starts[at] - total[:-1], lengths) + np.arange(total[-1])]
-        return ids, total[ends]
+        self.uses += np.bincount(at, minlength=len(self))
+        total = np.concatenate([[0], np.cumsum(self.lengths[at])])
+        return self._ids_of(at), total[ends]
 
 
-def worker_encoder(tokenizer_json: bytes) -> WordEncoder:
+def worker_encoder(tokenizer_json: bytes, most_words: int = MOST_WORDS) -> WordEncoder:
     """This Python worker's encoder, kept from task to task."""
-    return keep_one(("words", hash(tokenizer_json)), lambda: WordEncoder(tokenizer_json))
+    return keep_one(("words", hash(tokenizer_json), most_words), lambda: WordEncoder(tokenizer_json, most_words))
 
 
 def slices(texts: Sequence[str | None], most_chars: int = 4_000_000):
@@ -122,3 +139,11 @@ def slices(texts: Sequence[str | None], most_chars: int = 4_000_000):
             begin, chars = i + 1, 0
     if begin < len(texts):
         yield begin, len(texts)
+
+
+def few_texts(batch: pa.RecordBatch, rows: int = 500, most_chars: int = 1_000_000) -> Iterator[tuple[list, list[str | None]]]:
+    """Keys and texts, a batch's first two columns, in runs of a few rows; only one run at a time leaves Arrow's memory."""
+    for at in range(0, len(batch), rows):
+        keys, texts = (batch.column(i).slice(at, rows).to_pylist() for i in (0, 1))
+        for begin, end in slices(texts, most_chars):
+            yield keys[begin:end], texts[begin:end]

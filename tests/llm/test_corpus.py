@@ -6,9 +6,11 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,29 @@ def test_token_files_hold_what_the_library_encodes(spark, texts, scratch_dir):
     assert token_files.read_token_files(spark, none, scratch_dir).count() == 0
 
 
+def test_encoder_keeps_common_words_when_it_forgets():
+    file = tokens.tokenizer_file(tokens.WORD_TOKENIZER)
+    encoder = tokens.WordEncoder(file, most_words=40)
+    for i in range(30):
+        # Invented words: two come in every text but the last, the others once.
+        text = " ".join([*["vorlim zantu"] * (i < 29), *[f"q{i}x{k}" for k in range(15)]])
+        ids, ends = encoder.encode([text, None])
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ends.tolist() == [len(ids)] * 2 and len(encoder) <= 40 + 17 and "vorlim" in encoder
+
+
+def test_texts_leave_a_batch_a_few_at_a_time():
+    texts = [None, "", *[f"{i} " * 400 for i in range(6_000)]]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    size, got = batch.nbytes, []
+    tracemalloc.start()
+    for keys, some in tokens.few_texts(batch):
+        got += [(k, hash(t)) for k, t in zip(keys, some, strict=True)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got == [(i, hash(t)) for i, t in enumerate(texts)] and peak < size / 2
+
+
 def test_packing_fills_sequences_without_gaps(spark, texts):
     texts = [*texts, "long " * 9_000, *texts[8:20]]  # one text of several pieces, and repeated ones
     placed = packing.pack_documents(documents(spark, texts)).toPandas().sort_values(["sequence_id", "offset"])
